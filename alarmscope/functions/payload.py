@@ -41,14 +41,18 @@ def _is_container(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), F.lit(False))
 
 
-def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """Parse a payload column into ``struct<parsed, node, alarm, event_time, *extra>``.
+def payload_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """The one JSON parse of a payload: a struct of VARIANT fields plus a corrupt marker."""
+    return F.from_json(value, payload_schema(extra_fields), _JSON_OPTIONS)
+
+
+def payload_fields(j: Column, value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """``struct<parsed, node, alarm, event_time, *extra>`` from a parsed payload ``j``.
 
     ``parsed`` is false for null, blank, non-object, single-quoted or truncated
     text and when any read field holds an object or array; then every field is
     null. Extra fields are returned as text only when they hold a JSON string.
     """
-    j = F.from_json(value, payload_schema(extra_fields), _JSON_OPTIONS)
     fields = {wire: j.getField(wire) for wire in READ_FIELDS}
     ok = (
         value.isNotNull()
@@ -69,3 +73,8 @@ def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
             F.when(ok & (F.schema_of_variant(v) == "STRING"), v.cast("string")).alias(extra)
         )
     return F.struct(*parts)
+
+
+def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """Parse a payload column into ``struct<parsed, node, alarm, event_time, *extra>``."""
+    return payload_fields(payload_json(value, extra_fields), value, extra_fields)

@@ -67,6 +67,12 @@ def instant_to_utc(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
+def utc_to_instant(utc: Column) -> Column:
+    """The instant (``TIMESTAMP``) of a UTC wall time (``TIMESTAMP_NTZ``), whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, utc))
+
+
 def hour24_label(utc: Column) -> Column:
     """'yyyy-MM-dd HH:00:00' of the hour holding a UTC ``TIMESTAMP_NTZ``."""
     return F.concat(F.substring(utc.cast("string"), 1, 13), F.lit(":00:00"))

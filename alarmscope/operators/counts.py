@@ -24,19 +24,23 @@ def _count(df: DataFrame, key: Column) -> DataFrame:
     return df.select(key.alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def alarm_key(alarm: Column = F.col("alarm")) -> Column:
+def alarm_key(alarm: Column | None = None) -> Column:
     """Key of the count by type: the alarm text when present."""
-    return alarm
+    return F.col("alarm") if alarm is None else alarm
 
 
-def node_key(node: Column = F.col("node"), alarm: Column = F.col("alarm")) -> Column:
+def node_key(node: Column | None = None, alarm: Column | None = None) -> Column:
     """Key of the count by node: the node, only when both node and alarm are present."""
+    node = F.col("node") if node is None else node
+    alarm = F.col("alarm") if alarm is None else alarm
     return F.when(alarm.isNotNull(), node)
 
 
-def hour_key(alarm: Column = F.col("alarm"), label: Column = F.col("hour12"),
+def hour_key(alarm: Column | None = None, label: Column | None = None,
              target: str = TARGET_ALARM) -> Column:
     """Key of the hourly count: the hour label of records whose alarm is exactly ``target``."""
+    alarm = F.col("alarm") if alarm is None else alarm
+    label = F.col("hour12") if label is None else label
     return F.when(alarm == F.lit(target), label)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions.payload import parse_payload
+from alarmscope.functions.payload import payload_fields, payload_json
 from alarmscope.functions.times import hour12_label, hour24_label, parse_event_time
 
 TYPED_COLUMNS = ["parsed", "node", "alarm", "event_time", "utc_time", "hour24", "hour12"]
@@ -29,8 +29,12 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
     """
     if keep is None:
         keep = [c for c in records.columns if c not in ("value", "key")]
-    p = parse_payload(F.col("value"), extra_fields)
-    parsed = records.select(*keep, F.inline(F.array(p)))
+    # Parse once in a code-generated projection, then split the fields in a
+    # generator: filters on the fields cannot be pushed below it, so the
+    # optimizer never copies the JSON parse into them.
+    staged = records.select(*keep, "value", payload_json(F.col("value"), extra_fields).alias("_j"))
+    fields = payload_fields(F.col("_j"), F.col("value"), extra_fields)
+    parsed = staged.select(*keep, F.inline(F.array(fields)))
     utc = parse_event_time(F.col("event_time"))
     out = parsed.withColumn("utc_time", utc)
     return out.select(

@@ -7,6 +7,8 @@ all alarms costs one partial row per task.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -280,3 +282,72 @@ def incident_node_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "group_id").select("node", "group_id", "size")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TYPED_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
+_TIMED = "node IS NOT NULL AND alarm IS NOT NULL AND utc_time IS NOT NULL"
+HOURLY_COUNTS_BY_TYPE_SQL = _TYPED_SQL + """
+SELECT alarm, hour24 AS hour, count(*) AS cnt FROM typed_alarms
+WHERE alarm IS NOT NULL AND hour24 IS NOT NULL GROUP BY ALL"""
+NODE_TYPE_COUNTS_SQL = _TYPED_SQL + """
+SELECT node, alarm, count(*) AS cnt FROM typed_alarms WHERE node IS NOT NULL AND alarm IS NOT NULL GROUP BY ALL"""
+DAILY_NODE_COUNTS_SQL = _TYPED_SQL + f"""
+SELECT node, CAST(utc_time AS DATE) AS day, count(*) AS cnt FROM typed_alarms WHERE {_TIMED} GROUP BY ALL"""
+TOP_NODES_PER_DAY_SQL = _TYPED_SQL + f"""
+, daily AS (SELECT node, CAST(utc_time AS DATE) AS day, count(*) AS cnt FROM typed_alarms WHERE {_TIMED} GROUP BY ALL),
+ranked AS (SELECT day, CAST(rank() OVER (PARTITION BY day ORDER BY cnt DESC) AS INT) AS rank, node, cnt FROM daily)
+SELECT * FROM ranked WHERE rank <= 10"""
+_HOURLY_SQL = _TYPED_SQL + """
+, hourly AS (
+  SELECT date_trunc('hour', utc_time) AS h, count(*) AS cnt FROM typed_alarms
+  WHERE alarm = 'ERA015' AND utc_time IS NOT NULL GROUP BY 1
+), dense AS (
+  SELECT g.h, coalesce(hourly.cnt, 0) AS cnt
+  FROM (SELECT unnest(range(min(h), max(h) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h FROM hourly) g
+  LEFT JOIN hourly USING (h)
+)
+"""
+DENSE_HOURLY_TIMELINE_SQL = _HOURLY_SQL + """
+SELECT strftime(h, '%Y-%m-%d %H:00:00') AS "key", cnt FROM dense"""
+HOURLY_COUNT_ANOMALIES_SQL = _HOURLY_SQL + """
+, stats AS (
+  SELECT h, cnt,
+    count(*) OVER w AS n, avg(cnt) OVER w AS mean, stddev_pop(cnt) OVER w AS std
+  FROM dense WINDOW w AS (ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+), scored AS (
+  SELECT *, CASE WHEN std > 0 THEN (cnt - mean) / std END AS z FROM stats WHERE n = 24
+)
+SELECT strftime(h, '%Y-%m-%d %H:00:00') AS "key", cnt, mean, std, z FROM scored WHERE z >= 3"""
+ALARM_TYPE_ACTIVITY_SQL = _TYPED_SQL + """
+SELECT alarm, count(*) AS records, count(utc_time) AS timed, min(utc_time) AS first_utc, max(utc_time) AS last_utc,
+  count(DISTINCT node) AS nodes
+FROM typed_alarms WHERE alarm IS NOT NULL GROUP BY alarm"""
+SLIDING_WINDOW_COUNTS_SQL = _TYPED_SQL + """
+, windows AS (
+  SELECT alarm, time_bucket(INTERVAL 15 MINUTE, utc_time) - k * INTERVAL 15 MINUTE AS window_start
+  FROM typed_alarms, range(4) AS r(k) WHERE alarm IS NOT NULL AND utc_time IS NOT NULL
+)
+SELECT alarm, window_start, count(*) AS cnt FROM windows GROUP BY ALL"""
+SILENT_NODES_SQL = _TYPED_SQL + f"""
+, now_ AS (SELECT max(utc_time) AS now FROM typed_alarms),
+last_ AS (SELECT node, max(utc_time) AS last_alarm FROM typed_alarms WHERE {_TIMED} GROUP BY node)
+SELECT node, last_alarm, CAST(floor((epoch_us(now) - epoch_us(last_alarm)) / 3600000000.0) AS BIGINT) AS silent_hours
+FROM last_, now_ WHERE epoch_us(now) - epoch_us(last_alarm) >= 86400000000"""
+ALARM_EPISODES_SQL = _TYPED_SQL + f"""
+, ordered AS (
+  SELECT node, alarm, utc_time,
+    lag(utc_time) OVER (PARTITION BY node ORDER BY utc_time) AS prev
+  FROM typed_alarms WHERE {_TIMED}
+), flagged AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR utc_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY node ORDER BY utc_time, prev NULLS FIRST ROWS UNBOUNDED PRECEDING) AS episode
+  FROM ordered
+)
+SELECT node, min(utc_time) AS start_utc, max(utc_time) AS end_utc, count(*) AS alarms, count(DISTINCT alarm) AS types
+FROM flagged GROUP BY node, episode"""
+TYPE_CO_OCCURRENCE_SQL = _TYPED_SQL + f"""
+, sets AS (SELECT DISTINCT node, hour24, alarm FROM typed_alarms WHERE {_TIMED})
+SELECT a.alarm AS alarm_a, b.alarm AS alarm_b, count(*) AS node_hours
+FROM sets a JOIN sets b ON a.node = b.node AND a.hour24 = b.hour24 AND a.alarm < b.alarm
+GROUP BY ALL"""

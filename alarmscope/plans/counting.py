@@ -7,6 +7,8 @@ the fixed schema before deduplication, so only narrow columns are shuffled.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,43 @@ from alarmscope.operators.running import running_count
 from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
+# DuckDB statement of the typed records; the queries' reference SQL builds on it.
+TYPED_ALARMS_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
+# Each record's entries in the three counts, in reference SQL.
+COUNT_ENTRIES_SQL = TYPED_ALARMS_SQL + """, entries AS (
+  SELECT 'alarms-count' AS topic, alarm AS "key", arrival, "partition", "offset"
+  FROM typed_alarms WHERE alarm IS NOT NULL
+  UNION ALL
+  SELECT 'nodes-alarms-count', node, arrival, "partition", "offset"
+  FROM typed_alarms WHERE node IS NOT NULL AND alarm IS NOT NULL
+  UNION ALL
+  SELECT 'hour-ERA015-count', hour12, arrival, "partition", "offset"
+  FROM typed_alarms WHERE alarm = 'ERA015' AND hour12 IS NOT NULL
+)
+"""
+ALARM_COUNTS_SQL = TYPED_ALARMS_SQL + """
+SELECT alarm AS "key", count(*) AS cnt FROM typed_alarms WHERE alarm IS NOT NULL GROUP BY alarm"""
+NODE_ALARM_COUNTS_SQL = TYPED_ALARMS_SQL + """
+SELECT node AS "key", count(*) AS cnt FROM typed_alarms
+WHERE node IS NOT NULL AND alarm IS NOT NULL GROUP BY node"""
+HOURLY_ALARM_COUNTS_12H_SQL = TYPED_ALARMS_SQL + """
+SELECT hour12 AS "key", count(*) AS cnt FROM typed_alarms
+WHERE alarm = 'ERA015' AND hour12 IS NOT NULL GROUP BY hour12"""
+HOURLY_ALARM_COUNTS_SQL = TYPED_ALARMS_SQL + """
+SELECT hour24 AS "key", count(*) AS cnt FROM typed_alarms
+WHERE alarm = 'ERA015' AND hour24 IS NOT NULL GROUP BY hour24"""
+ALL_COUNTS_SQL = COUNT_ENTRIES_SQL + """
+SELECT topic, "key", count(*) AS cnt FROM entries GROUP BY topic, "key"
+"""
+COUNT_CHANGELOG_SQL = COUNT_ENTRIES_SQL + """
+SELECT topic, "partition", "offset", "key",
+  row_number() OVER (PARTITION BY topic, "key" ORDER BY arrival, "partition", "offset") AS cnt
+FROM entries"""
+RECOUNT_ARRIVAL_WINDOW_SQL = COUNT_ENTRIES_SQL + """
+SELECT topic, "key", count(*) AS cnt FROM entries
+WHERE arrival >= TIMESTAMP '2025-02-01 00:00:00' AND arrival < TIMESTAMP '2025-02-08 00:00:00'
+GROUP BY topic, "key"
+"""
 # Arrival window the recount audits by default: the first week of February 2025, UTC.
 RECOUNT_START = "2025-02-01 00:00:00"
 RECOUNT_END = "2025-02-08 00:00:00"

@@ -99,3 +99,36 @@ def rejected_files(spark: SparkSession, tables_dir: str,
     """Loaded landing files that fail validation, with the reason."""
     return envelopes.rejected_files(files(spark, tables_dir), landing_dir)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+ENVELOPE_SQL = """
+WITH files AS (
+  SELECT path, modified_at, content,
+    starts_with(path, '/data/alarms/incoming/') AND length(path) > 22 AND NOT contains(substr(path, 23), '/') AS loaded,
+    coalesce(json_valid(content), false) AS ok_json
+  FROM landing_files
+), arrays AS (
+  SELECT *, CASE WHEN ok_json AND json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]') END AS items
+  FROM files
+), judged AS (
+  SELECT *, items IS NOT NULL AND coalesce(list_bool_and(list_transform(items, lambda e:
+      json_type(e) = 'OBJECT' AND json_keys(e) = ['metadata'] AND json_type(e, '$.metadata') = 'VARCHAR')), true) AS valid
+  FROM arrays
+), payloads AS (
+  SELECT path, loaded, CAST(p.i - 1 AS INT) AS position, json_extract_string(items[p.i], '$.metadata') AS payload
+  FROM judged, range(1, coalesce(len(items), 0) + 1) AS p(i) WHERE valid
+)
+"""
+ENVELOPE_SCAN_SQL = ENVELOPE_SQL + "SELECT path, position, payload FROM payloads"
+INGEST_LANDING_BACKFILL_SQL = ENVELOPE_SQL + "SELECT path, position, payload FROM payloads WHERE loaded"
+LANDING_DAILY_SUMMARY_SQL = ENVELOPE_SQL + """
+SELECT CAST(timezone('UTC', modified_at) AS DATE) AS day, count(*) AS files,
+  count(*) FILTER (WHERE NOT valid) AS invalid_files, coalesce(sum(CASE WHEN valid THEN len(items) END), 0) AS records
+FROM judged WHERE loaded GROUP BY day"""
+DUPLICATE_LANDING_FILES_SQL = """
+WITH ranked AS (
+  SELECT path, first_value(path) OVER (PARTITION BY content ORDER BY modified_at, path) AS original_path
+  FROM landing_files
+)
+SELECT path, original_path FROM ranked WHERE path <> original_path"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,3 +162,41 @@ def rejected_records(spark: SparkSession, tables_dir: str,
         F.col("valid") & (F.col("topic") == counts.HOUR_COUNT_TOPIC) & parse_hour_key(F.col("key")).isNull()
     ).select(F.lit("hour_key").alias("stage"), usource.alias("source"), F.col("key").alias("raw"))
     return bad_files.unionByName(bad_payloads).unionByName(bad_times).unionByName(bad_updates).unionByName(bad_hours)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TYPED_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
+PARSE_ALARMS_SQL = _TYPED_SQL + """
+SELECT "partition", "offset", parsed, node, alarm, event_time, utc_time, hour24, hour12 FROM typed_alarms"""
+PAYLOAD_QUALITY_REPORT_SQL = _TYPED_SQL + """
+SELECT parsed, node IS NOT NULL AS has_node, alarm IS NOT NULL AS has_alarm,
+  CASE WHEN utc_time IS NOT NULL THEN 'valid' WHEN event_time IS NOT NULL THEN 'invalid' ELSE 'missing' END AS time_state,
+  count(*) AS records
+FROM typed_alarms GROUP BY ALL"""
+LATE_RECORDS_SQL = _TYPED_SQL + """
+, late AS (
+  SELECT *, CAST(floor((epoch_us(arrival) - epoch_us(utc_time)) / 1000000.0) AS BIGINT) AS lateness_seconds
+  FROM typed_alarms WHERE utc_time IS NOT NULL
+)
+SELECT "partition", "offset", node, alarm, hour24, lateness_seconds FROM late WHERE lateness_seconds >= 3600"""
+ARRIVAL_VOLUME_SQL = """
+WITH per_record AS (
+  SELECT "partition", "offset", strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:00:00') AS hour,
+    (value IS NULL OR value = '') AS empty, count(*) AS n
+  FROM metadata_records GROUP BY ALL
+)
+SELECT hour, count(*) AS records, sum(n - 1) AS repeats, count(*) FILTER (WHERE empty) AS empty
+FROM per_record GROUP BY hour"""
+DISTINCT_PAYLOAD_ALARM_COUNTS_SQL = _TYPED_SQL + """
+SELECT t.alarm AS "key", count(DISTINCT r.value) AS cnt
+FROM typed_alarms t JOIN recs r USING ("partition", "offset")
+WHERE t.alarm IS NOT NULL AND r.value IS NOT NULL GROUP BY t.alarm"""
+DUPLICATE_PAYLOADS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", value, timezone('UTC', "timestamp") AS arrival
+  FROM metadata_records WHERE value IS NOT NULL
+)
+SELECT value, count(*) AS copies,
+  arg_min("partition", (arrival, "partition", "offset")) AS first_partition,
+  arg_min("offset", (arrival, "partition", "offset")) AS first_offset
+FROM recs GROUP BY value HAVING count(*) >= 2"""

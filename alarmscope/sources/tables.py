@@ -44,8 +44,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream, for jobs that consume a captured topic."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read table ``name`` as a file stream, for jobs that consume a captured topic.
+
+    The stream watches ``tables_dir`` and admits only files of that table, so
+    new files of the table dropped there later are picked up as new input.
+    """
+    reader = (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(tables_dir)
