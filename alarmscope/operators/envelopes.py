@@ -36,7 +36,7 @@ def judge(content: Column) -> Column:
     first fault found in an invalid one.
     """
     parsed = F.from_json(content, ENVELOPE_SCHEMA, _OPTIONS)
-    trimmed = F.trim(content)
+    trimmed = F.regexp_replace(content, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     framed = trimmed.startswith("[") & trimmed.endswith("]")
     faults = F.filter(
         F.transform(parsed, lambda m, i: F.when(_element_fault(m).isNotNull(),

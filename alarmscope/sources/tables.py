@@ -31,6 +31,30 @@ SCHEMAS = {
 }
 
 
+# Columns identifying one row of each table; used to spread an under-parallel scan.
+ROW_KEYS = {
+    "metadata_records": ["partition", "offset"],
+    "count_updates": ["topic", "partition", "offset"],
+    "landing_files": ["path"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a batch scan on ``keys`` when it has fewer tasks than the cluster has cores.
+
+    A large table is read as many splits and is returned unchanged. A small
+    one held in a single file is otherwise parsed by one task; spreading it by
+    its row keys lets every core parse, and the resulting layout already
+    satisfies a later de-duplication on those keys, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -40,7 +64,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df, ROW_KEYS[name]) if name in ROW_KEYS else df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
