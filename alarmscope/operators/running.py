@@ -84,7 +84,6 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], out: str = "
     base = per_chunk.select(
         _CHUNK, *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
     )
-    base = materialize(base)
     base = small_side(base.toDF("_b_chunk", *[f"_b_key{i}" for i in range(len(keys))], "_b_base"))
     cond = [F.col(_CHUNK) == F.col("_b_chunk")] + [
         F.col(k).eqNullSafe(F.col(f"_b_key{i}")) for i, k in enumerate(keys)
@@ -168,7 +167,6 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
     tails = marked.where(F.col(_LAST)).select(_CHUNK, *keys, F.col(value).alias("_tail"))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK)
     base = tails.select(_CHUNK, *keys, F.lag("_tail").over(earlier).alias("_carry"))
-    base = materialize(base)
     base = small_side(base.toDF("_b_chunk", *[f"_b_key{i}" for i in range(len(keys))], "_b_carry"))
     heads = marked.where(F.col(_FIRST))
     cond = [F.col(_CHUNK) == F.col("_b_chunk")] + [

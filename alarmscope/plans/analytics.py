@@ -16,6 +16,7 @@ from alarmscope.functions.times import instant_to_utc, utc_day
 from alarmscope.operators import counts
 from alarmscope.operators.graph import connected_components
 from alarmscope.operators.records import distinct_typed
+from alarmscope.session import materialize
 from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
@@ -98,9 +99,10 @@ def dense_timeline(hourly: DataFrame) -> DataFrame:
     """Every UTC hour from the first to the last counted hour, zeros in the gaps.
 
     The hour range comes from one aggregate row; its length is bounded by the
-    time span, not by the data.
+    time span, not by the data. The hourly counts (one row per hour) are
+    checkpointed so the range and the fill read them without recounting.
     """
-    hours = hourly.select(F.to_timestamp_ntz("key").alias("t"), "cnt")
+    hours = materialize(hourly.select(F.to_timestamp_ntz("key").alias("t"), "cnt"))
     span = hours.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     every = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("t"))
     filled = every.join(hours, "t", "left")
@@ -123,7 +125,7 @@ def hourly_count_anomalies(spark: SparkSession, tables_dir: str,
     Each hour is joined to its trailing hours by an equi-join on the shifted
     hour, so the work spreads by hour instead of running one global window.
     """
-    dense = dense_hourly_timeline(spark, tables_dir).select(F.to_timestamp_ntz("key").alias("t"), "cnt")
+    dense = materialize(dense_hourly_timeline(spark, tables_dir).select(F.to_timestamp_ntz("key").alias("t"), "cnt"))
     ahead = dense.select(
         F.col("cnt").alias("past_cnt"),
         F.explode(F.sequence(F.lit(1), F.lit(window))).alias("lag"),
@@ -166,14 +168,22 @@ def sliding_window_counts(spark: SparkSession, tables_dir: str,
 
 
 def silent_nodes(spark: SparkSession, tables_dir: str, hours: int = SILENCE_HOURS) -> DataFrame:
-    """Nodes whose latest alarm is ``hours`` or more before the latest alarm time in the data."""
+    """Nodes whose latest alarm is ``hours`` or more before the latest alarm time in the data.
+
+    One aggregate gives each node's latest alarm (records lacking a node or an
+    alarm fall in a null group that still carries the overall latest time);
+    it is checkpointed, being one row per node, and the latest time of all is
+    read from it as a single value.
+    """
     t = _typed(spark, tables_dir, ["node", "alarm", "utc_time"]).where(F.col("utc_time").isNotNull())
-    now = t.agg(F.max("utc_time")).first()[0]
-    if now is None:
-        return t.select(F.col("node"), F.col("utc_time").alias("last_alarm"), F.lit(0).cast("bigint").alias("silent_hours")).limit(0)
-    last = t.where(F.col("node").isNotNull() & F.col("alarm").isNotNull()).groupBy("node").agg(
+    counted = F.col("node").isNotNull() & F.col("alarm").isNotNull()
+    per_node = materialize(t.groupBy(F.when(counted, F.col("node")).alias("node")).agg(
         F.max("utc_time").alias("last_alarm")
-    )
+    ))
+    now = per_node.agg(F.max("last_alarm")).first()[0]
+    last = per_node.where(F.col("node").isNotNull())
+    if now is None:
+        return last.select("node", "last_alarm", F.lit(0).cast("bigint").alias("silent_hours")).limit(0)
     quiet_us = F.timestamp_diff("MICROSECOND", F.col("last_alarm"), F.lit(now))
     return last.select(
         "node", "last_alarm", F.floor(quiet_us / F.lit(3_600_000_000)).cast("bigint").alias("silent_hours")
@@ -187,7 +197,9 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPIS
     more than a gap apart, so an episode can only start at the first alarm of
     a bucket, and it does when the previous non-empty bucket of the node ended
     more than a gap earlier. Everything runs on per-(node, bucket) aggregates,
-    whose count is bounded by nodes times the time span, never by alarm rate.
+    whose count is bounded by nodes times the time span, never by alarm rate;
+    each bucket carries its set of alarm types (bounded by the type count), so
+    the records are parsed and shuffled once.
     """
     gap_us = gap_minutes * _US_PER_MINUTE
     t = _timed(spark, tables_dir, ["node", "alarm", "utc_time"]).select(
@@ -196,19 +208,19 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPIS
     buckets = t.groupBy("node", "_bucket").agg(
         F.min("_us").alias("_lo"), F.max("_us").alias("_hi"), F.count(F.lit(1)).alias("_n"),
         F.min("utc_time").alias("_start"), F.max("utc_time").alias("_end"),
+        F.collect_set("alarm").alias("_types"),
     )
     w = Window.partitionBy("node").orderBy("_bucket")
     starts = buckets.withColumn("_prev_hi", F.lag("_hi").over(w)).withColumn(
         "_starts", (F.col("_prev_hi").isNull() | (F.col("_lo") - F.col("_prev_hi") > gap_us)).cast("int")
     ).withColumn("_episode", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    episodes = starts.groupBy("node", "_episode").agg(
-        F.min("_start").alias("start_utc"), F.max("_end").alias("end_utc"), F.sum("_n").cast("bigint").alias("alarms"),
-    )
-    bucket_types = t.select("node", "_bucket", "alarm").distinct()
-    types = bucket_types.join(starts.select("node", "_bucket", "_episode"), ["node", "_bucket"]).select(
-        "node", "_episode", "alarm"
-    ).distinct().groupBy("node", "_episode").agg(F.count(F.lit(1)).alias("types"))
-    return episodes.join(types, ["node", "_episode"]).select("node", "start_utc", "end_utc", "alarms", "types")
+    # One row per (bucket, type); bucket totals ride on the first type only.
+    flat = starts.select("node", "_episode", "_start", "_end", "_n", F.posexplode("_types").alias("_pos", "alarm"))
+    return flat.groupBy("node", "_episode").agg(
+        F.min("_start").alias("start_utc"), F.max("_end").alias("end_utc"),
+        F.sum(F.when(F.col("_pos") == 0, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("alarms"),
+        F.countDistinct("alarm").alias("types"),
+    ).select("node", "start_utc", "end_utc", "alarms", "types")
 
 
 def type_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,10 +255,11 @@ def heavy_hitter_nodes(spark: SparkSession, tables_dir: str, share: float = HEAV
     """Nodes raising at least ``share`` of all counted alarms, with their counts.
 
     Counts are exact: per-node partial aggregates spill rather than grow
-    without bound, so memory per task stays bounded, and the total is one
-    scalar brought to the driver.
+    without bound, so memory per task stays bounded. The per-node counts are
+    checkpointed (one row per node) and the total is one scalar brought to
+    the driver.
     """
-    per_node = counts.node_alarm_counts(_typed(spark, tables_dir, ["node", "alarm"]))
+    per_node = materialize(counts.node_alarm_counts(_typed(spark, tables_dir, ["node", "alarm"])))
     total = per_node.agg(F.sum("cnt")).first()[0] or 0
     return per_node.where(F.col("cnt") >= F.lit(share * total)).select(
         F.col("key").alias("node"), F.col("cnt").cast("double").alias("est_cnt")

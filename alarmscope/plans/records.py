@@ -139,20 +139,17 @@ def rejected_records(spark: SparkSession, tables_dir: str,
         F.lit("file").alias("stage"), F.col("path").alias("source"), F.col("content").alias("raw")
     )
     recs = _records(spark, tables_dir)
-    # Keep raw text only on rejected rows so the deduplicating shuffle stays narrow.
-    typed = typed_alarms(recs, keep=["partition", "offset", "value"]).select(
-        "partition", "offset", "parsed",
-        F.when(~F.col("parsed"), F.col("value")).alias("bad_value"),
-        F.when(F.col("event_time").isNotNull() & F.col("utc_time").isNull(), F.col("event_time")).alias("bad_time"),
+    # One row per rejected record (a record is unparsable or has a bad time, never both),
+    # keeping raw text only on those rows so the de-duplicating shuffle stays narrow.
+    typed = typed_alarms(recs, keep=["partition", "offset", "value"])
+    stage = F.when(~F.col("parsed"), F.lit("payload")).when(
+        F.col("event_time").isNotNull() & F.col("utc_time").isNull(), F.lit("event_time")
     )
-    typed = distinct_records(typed)
+    raw = F.when(~F.col("parsed"), F.col("value")).otherwise(F.col("event_time"))
     source = F.concat(F.lit("metadata/"), F.col("partition").cast("string"), F.lit("/"), F.col("offset").cast("string"))
-    bad_payloads = typed.where(~F.col("parsed")).select(
-        F.lit("payload").alias("stage"), source.alias("source"), F.col("bad_value").alias("raw")
-    )
-    bad_times = typed.where(F.col("parsed") & F.col("bad_time").isNotNull()).select(
-        F.lit("event_time").alias("stage"), source.alias("source"), F.col("bad_time").alias("raw")
-    )
+    bad_records = distinct_records(
+        typed.select("partition", "offset", stage.alias("stage"), raw.alias("raw")).where(F.col("stage").isNotNull())
+    ).select("stage", source.alias("source"), "raw")
     dec = series.decoded_updates(read_table(spark, tables_dir, "count_updates"))
     usource = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     bad_updates = dec.where(~F.col("valid")).select(
@@ -161,7 +158,7 @@ def rejected_records(spark: SparkSession, tables_dir: str,
     bad_hours = dec.where(
         F.col("valid") & (F.col("topic") == counts.HOUR_COUNT_TOPIC) & parse_hour_key(F.col("key")).isNull()
     ).select(F.lit("hour_key").alias("stage"), usource.alias("source"), F.col("key").alias("raw"))
-    return bad_files.unionByName(bad_payloads).unionByName(bad_times).unionByName(bad_updates).unionByName(bad_hours)
+    return bad_files.unionByName(bad_records).unionByName(bad_updates).unionByName(bad_hours)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
@@ -200,3 +197,39 @@ SELECT value, count(*) AS copies,
   arg_min("partition", (arrival, "partition", "offset")) AS first_partition,
   arg_min("offset", (arrival, "partition", "offset")) AS first_offset
 FROM recs GROUP BY value HAVING count(*) >= 2"""
+REJECTED_RECORDS_SQL = _TYPED_SQL + """
+, files AS (
+  SELECT path, content,
+    coalesce(json_valid(content), false) AS ok_json
+  FROM landing_files
+  WHERE starts_with(path, '/data/alarms/incoming/') AND length(path) > 22 AND NOT contains(substr(path, 23), '/')
+), judged AS (
+  SELECT path, content,
+    CASE WHEN ok_json AND json_type(content) = 'ARRAY' THEN coalesce(list_bool_and(list_transform(
+      json_extract(content, '$[*]'), lambda e: json_type(e) = 'OBJECT' AND json_keys(e) = ['metadata']
+        AND json_type(e, '$.metadata') = 'VARCHAR')), true) ELSE false END AS valid
+  FROM files
+), updates AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", value FROM count_updates
+)
+SELECT 'file' AS stage, path AS source, content AS raw FROM judged WHERE NOT valid
+UNION ALL
+SELECT 'payload', 'metadata/' || "partition" || '/' || "offset", r.value
+FROM typed_alarms t JOIN recs r USING ("partition", "offset") WHERE NOT t.parsed
+UNION ALL
+SELECT 'event_time', 'metadata/' || "partition" || '/' || "offset", event_time
+FROM typed_alarms WHERE parsed AND event_time IS NOT NULL AND utc_time IS NULL
+UNION ALL
+SELECT 'update', topic || '/' || "partition" || '/' || "offset", CASE WHEN "key" IS NOT NULL THEN decode("key") END
+FROM updates WHERE "key" IS NULL OR value IS NULL OR octet_length(value) <> 8
+UNION ALL
+SELECT 'hour_key', topic || '/' || "partition" || '/' || "offset", decode("key")
+FROM updates
+WHERE topic = 'hour-ERA015-count' AND "key" IS NOT NULL AND octet_length(value) = 8
+  AND NOT (regexp_full_match(decode("key"), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+    AND TRY_CAST(substr(decode("key"), 6, 2) AS INT) BETWEEN 1 AND 12
+    AND TRY_CAST(substr(decode("key"), 9, 2) AS INT) BETWEEN 1 AND 31
+    AND TRY_CAST(substr(decode("key"), 12, 2) AS INT) < 24
+    AND TRY_CAST(substr(decode("key"), 15, 2) AS INT) < 60
+    AND TRY_CAST(substr(decode("key"), 18, 2) AS INT) < 60)
+"""
