@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from alarmscope.functions.times import instant_to_utc, utc_day
 from alarmscope.operators import counts
+from alarmscope.operators.forecast import seasonal_forecast
 from alarmscope.operators.graph import connected_components
+from alarmscope.operators.profiles import cluster_nodes
 from alarmscope.operators.records import distinct_typed
 from alarmscope.session import materialize
 from alarmscope.sources.tables import read_table
@@ -297,6 +299,33 @@ def incident_node_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def hourly_type_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(alarm, t, cnt): records per alarm type and UTC hour start, valid event times only."""
+    t = _typed(spark, tables_dir, ["alarm", "hour24"]).where(F.col("alarm").isNotNull() & F.col("hour24").isNotNull())
+    return t.groupBy("alarm", F.to_timestamp_ntz("hour24").alias("t")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def alarm_count_forecast(spark: SparkSession, tables_dir: str, last_day=None) -> DataFrame:
+    """Forecast each alarm type's hourly counts for the day after ``last_day``.
+
+    By default ``last_day`` is the UTC day of the latest valid event time.
+    The hourly series is checkpointed (one row per type and hour) so the
+    latest day and the profile read it once.
+    """
+    hourly = materialize(hourly_type_series(spark, tables_dir))
+    if last_day is None:
+        latest = hourly.agg(F.max("t")).first()[0]
+        if latest is None:
+            return hourly.select("alarm", F.lit("").alias("hour"), F.lit(0.0).alias("forecast")).limit(0)
+        last_day = latest.date()
+    return seasonal_forecast(hourly, last_day)
+
+
+def node_alarm_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes clustered by the mix of alarm types they raise: node, cluster, records, dominant type."""
+    return cluster_nodes(node_type_counts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _TYPED_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
 _TIMED = "node IS NOT NULL AND alarm IS NOT NULL AND utc_time IS NOT NULL"
