@@ -31,14 +31,28 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
     """Write typed alarms partitioned by the UTC day of utc_time; null times get their own partition."""
-    (typed.withColumn("utc_day", utc_day(F.col("utc_time")))
-     .write.mode("overwrite").partitionBy("utc_day").parquet(path))
+    typed.write.mode("overwrite").partitionBy("utc_day").parquet(path)
+
+
+def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per position, range-partitioned by (utc_day, partition, offset).
+
+    Each task then holds a contiguous run of days, so writing by day opens
+    about one file per task instead of one per task and day, and a busy day
+    is split by position. The range layout also serves the de-duplication on
+    position, so it costs no shuffle beyond the one de-duplication needs.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset"]).select(
+        *TYPED_OUTPUT, utc_day(F.col("utc_time")).alias("utc_day")
+    )
+    return typed.repartitionByRange(n, "utc_day", "partition", "offset").distinct()
 
 
 def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Parse every raw record once into the typed alarm table and read it back."""
+    """Parse every raw record once into the day-partitioned typed alarm table and read it back."""
     path = output or work_dir(spark, "typed-alarms")
-    write_typed_table(typed_records(spark, tables_dir), path)
+    write_typed_table(day_ordered_typed(spark, tables_dir), path)
     return spark.read.parquet(path).select(*TYPED_OUTPUT)
 
 

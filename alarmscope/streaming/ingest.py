@@ -52,6 +52,31 @@ def ingest_batch(files: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFra
     return payloads, quarantine
 
 
+def backfill_landing(spark, landing_dir: str, publish: PayloadPublisher, quarantine_path: str,
+                     run_id: int = 0) -> None:
+    """Load every file already directly in ``landing_dir`` once, as one batch.
+
+    Files in subfolders are listed (recursive listing keeps a ``name=value``
+    subfolder from switching on partition discovery and hiding the top-level
+    files) and then left out. Invalid files are quarantined whole with a
+    reason; valid files publish their payloads in array order.
+    """
+    from alarmscope.sources.landing import read_landing
+
+    files = read_landing(spark, landing_dir)
+    payloads, quarantine = ingest_batch(files, qualified(spark, landing_dir))
+    publish(payloads, run_id)
+    quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={run_id}")
+
+
+def qualified(spark, directory: str) -> str:
+    """``directory`` as the fully qualified URI Spark reports in ``_metadata.file_path``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(path).toString()).rstrip("/")
+
+
 def start_landing_ingest(files: DataFrame, landing_dir: str, publish: PayloadPublisher,
                          quarantine_path: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:

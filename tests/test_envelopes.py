@@ -55,3 +55,23 @@ def test_only_files_directly_in_the_landing_folder_are_loaded(spark):
     df = _files(spark, [(p, good) for p in paths])
     loaded = {r.path: r.loaded for r in envelopes.validate(df, LANDING).collect()}
     assert [loaded[p] for p in paths] == [True, True, True, True, False, False, False, False]
+
+
+def test_backfill_reads_a_real_folder_and_ignores_subfolders(spark, tmp_path):
+    from alarmscope.streaming import ingest
+
+    landing = tmp_path / "incoming"
+    (landing / "archive").mkdir(parents=True)
+    (landing / "day=20250302").mkdir()
+    (landing / "a.json").write_text('[{"metadata":"p1"},{"metadata":"p2"}]')
+    (landing / "noext").write_text('[{"metadata":"p3"}]')
+    (landing / "bad.json").write_text('[{"metadata":"p4"},{"metadata":null}]')
+    (landing / "archive" / "old.json").write_text('[{"metadata":"x"}]')
+    (landing / "day=20250302" / "part.json").write_text('[{"metadata":"y"}]')
+    out = tmp_path / "out"
+    ingest.backfill_landing(spark, str(landing), ingest.folder_payloads(str(out / "records")), str(out / "quarantine"))
+    got = sorted((r.path.rsplit("/", 1)[1], r.position, r.value)
+                 for r in spark.read.parquet(str(out / "records")).collect())
+    assert got == [("a.json", 0, "p1"), ("a.json", 1, "p2"), ("noext", 0, "p3")]
+    bad = [r.path.rsplit("/", 1)[1] for r in spark.read.parquet(str(out / "quarantine")).collect()]
+    assert bad == ["bad.json"]
