@@ -49,6 +49,8 @@ def test_count_job_equals_batch_across_splits_restarts_and_redeliveries(spark, d
     got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
     want = counting.all_counts(spark, tables).toPandas()
     assert diff(got[["topic", "key", "cnt"]], want) == ""
+    saved = count_job.saved_totals(spark, f"{root}/ckpt").toPandas()
+    assert diff(saved[["topic", "key", "cnt"]], want) == ""
     published = read_published(spark, f"{root}/topics")
     assert published.where(F.col("cnt") < 1).count() == 0
     assert published.select("batch_id").distinct().count() > 1
