@@ -151,3 +151,25 @@ def test_watermarked_hours_close_and_drop_records_later_than_the_allowance(spark
     q.awaitTermination()
     got = sorted((r.key, r.cnt) for r in spark.read.parquet(f"{root}/hours").collect())
     assert got == [("2025-01-01 10:00:00", 1), ("2025-01-01 11:00:00", 1)]
+
+
+def test_resumed_count_job_adds_new_records_to_saved_totals(spark, data_root):
+    from alarmscope.plans import topic_health
+    from alarmscope.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="resume-src-")
+    root = tempfile.mkdtemp(prefix="resume-out-")
+    _chunks(f"{tables}/metadata_records.parquet", src, 3, "timestamp")
+    resume = topic_health.resume_points(spark, tables)
+    store = read_table(spark, tables, "count_store")
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    q = count_job.start_counts(count_job.records_after(stream, resume),
+                               count_job.resumed(folder_publisher(f"{root}/topics"), store),
+                               f"{root}/ckpt", available_now=True)
+    q.awaitTermination()
+    got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
+    want = topic_health.count_job_restart(spark, tables).toPandas()
+    touched = want.merge(got[["topic", "key"]], on=["topic", "key"])
+    assert len(got) > 0 and diff(got[["topic", "key", "cnt"]], touched) == ""
+    assert count_job.starting_offsets(resume, "metadata").startswith('{"metadata": {')
