@@ -3,7 +3,10 @@
 Every non-empty micro-batch (empty ones are skipped, so no series exists
 before the first update):
 
-1. stores its decoded updates under ``updates/batch_id=N`` (the audit table);
+1. stores its decoded updates under ``updates/batch_id=N`` (the audit table),
+   leaving out re-delivered ones: offsets rise within a topic partition, so an
+   update at or below the highest offset already stored for its (topic,
+   partition) was seen before; those marks are one row per topic partition;
 2. merges them into the totals of the previous batch, kept in two alternating
    slots so the previous version is never overwritten while it is read; the
    merge keeps each key's latest update by topic order, so a replay or any
@@ -36,6 +39,18 @@ def _previous_totals(spark, root: str, batch_id: int) -> DataFrame | None:
     return slots.where(F.col("batch_id") == latest).drop("batch_id", "slot")
 
 
+def _previous_marks(spark, root: str, batch_id: int) -> dict:
+    try:
+        slots = spark.read.parquet(f"{root}/marks").where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return {}
+    latest = slots.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return {}
+    rows = slots.where(F.col("batch_id") == latest).collect()
+    return {(r["topic"], r["partition"]): r["high_offset"] for r in rows}
+
+
 def refresh_batch(root: str, topics: list[str] = COUNT_TOPICS):
     """foreachBatch body of the serve job, writing under ``root``."""
 
@@ -43,9 +58,19 @@ def refresh_batch(root: str, topics: list[str] = COUNT_TOPICS):
         if batch.isEmpty():
             return
         spark = batch.sparkSession
+        marks = _previous_marks(spark, root, batch_id)
         decoded = series.decoded_updates(batch)
+        if marks:
+            seen = spark.createDataFrame(
+                [(t, p, o) for (t, p), o in marks.items()], "topic STRING, partition INT, _mark BIGINT"
+            )
+            decoded = decoded.join(F.broadcast(seen), ["topic", "partition"], "left").where(
+                F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
+            ).drop("_mark")
         decoded.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
         stored = spark.read.parquet(f"{root}/updates/batch_id={batch_id}")
+        for r in stored.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect():
+            marks[(r["topic"], r["partition"])] = max(r["o"], marks.get((r["topic"], r["partition"]), r["o"]))
         totals = series.merge_updates(_previous_totals(spark, root, batch_id), stored)
         slot = batch_id % 2
         (totals.withColumn("batch_id", F.lit(batch_id))
@@ -53,6 +78,10 @@ def refresh_batch(root: str, topics: list[str] = COUNT_TOPICS):
         current = spark.read.parquet(f"{root}/totals/slot={slot}").drop("batch_id", "slot")
         served = series.series_from_totals(current, topics)
         served.write.mode("overwrite").partitionBy("series").parquet(f"{root}/series")
+        (spark.createDataFrame([(t, p, o) for (t, p), o in sorted(marks.items())],
+                               "topic STRING, partition INT, high_offset BIGINT")
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{root}/marks/slot={slot}"))
 
     return run
 
@@ -75,4 +104,4 @@ def read_audit(spark, root: str) -> DataFrame:
     """Every consumed update once: (topic, partition, offset, key, cnt, valid, timestamp)."""
     return spark.read.parquet(f"{root}/updates").select(
         "topic", "partition", "offset", "key", "cnt", "valid", "timestamp"
-    ).distinct()
+    )

@@ -108,7 +108,9 @@ def test_series_refresh_equals_batch_series(spark, data_root):
     tables = f"{data_root}/sf0.001"
     src = tempfile.mkdtemp(prefix="updates-src-")
     root = tempfile.mkdtemp(prefix="series-out-")
-    _chunks(f"{tables}/count_updates.parquet", src, 5, "offset")
+    _chunks(f"{tables}/count_updates.parquet", src, 5, "timestamp")
+    # A whole earlier file is delivered again after the rest.
+    pq.write_table(pq.read_table(os.path.join(src, "part-0001.parquet")), os.path.join(src, "part-0009-again.parquet"))
     stream = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     serve_job.start_series_refresh(stream, f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
     got = serve_job.read_series(spark, f"{root}/out").toPandas()
