@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from alarmscope.operators.graph import connected_components
 from alarmscope.operators.running import running_count, with_previous
