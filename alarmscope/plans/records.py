@@ -30,8 +30,11 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
-    """Write typed alarms partitioned by the UTC day of utc_time; null times get their own partition."""
-    typed.write.mode("overwrite").partitionBy("utc_day").parquet(path)
+    """Write typed alarms partitioned by the UTC day of utc_time; null times get their own partition.
+
+    The write fails if ``path`` exists: an existing table is never replaced.
+    """
+    typed.write.mode("errorifexists").partitionBy("utc_day").parquet(path)
 
 
 def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
