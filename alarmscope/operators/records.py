@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions.payload import payload_fields, payload_json
+from alarmscope.functions.payload import READ_FIELDS, payload_fields, payload_json
 from alarmscope.functions.times import hour12_label, hour24_label, parse_event_time
 
 TYPED_COLUMNS = ["parsed", "node", "alarm", "event_time", "utc_time", "hour24", "hour12"]
@@ -24,8 +24,8 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
     """Parse ``value`` once per row and add the typed alarm columns.
 
     ``keep`` lists input columns carried through (default: every input column
-    except ``value`` and ``key``). The payload is parsed inside a one-row
-    generator so the optimizer cannot copy the JSON parse into later filters.
+    except ``value`` and ``key``); ``extra_fields`` are further payload fields
+    returned as text under their wire names.
     """
     if keep is None:
         keep = [c for c in records.columns if c not in ("value", "key")]
@@ -41,7 +41,7 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
         *keep, "parsed", "node", "alarm", "event_time", "utc_time",
         hour24_label(F.col("utc_time")).alias("hour24"),
         hour12_label(F.col("utc_time")).alias("hour12"),
-        *[F.col(f) for f in extra_fields if f not in ("affectedNode", "vnocAlarmID", "alarmEventTime")],
+        *[F.col(f) for f in extra_fields if f not in READ_FIELDS],
     )
 
 

@@ -1,9 +1,12 @@
-"""Running counts (1, 2, 3, ... per key in a given order) that tolerate hot keys.
+"""Running counts and predecessors per key in a given order, tolerant of hot keys.
+
+``running_count`` numbers rows 1, 2, 3, ... per key; ``with_previous`` gives
+each row the value of the row before it in its key (a ``lag``).
 
 A window ``count(*) over (partition by key order by ...)`` sends every row of a
 key to one task, and the busiest alarm type can hold a third of all records.
 Instead the rows are range-partitioned on (key, order), which splits a hot key
-across many tasks, and counted in three steps:
+across many tasks, and handled in three steps (shown for the count):
 
 1. each task numbers its rows per key in order (a sorted, Arrow-batched pass);
 2. a small table gives, per (chunk, key), how many rows earlier chunks hold;

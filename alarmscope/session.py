@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived side table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a derived side table may have to be broadcast to every task. The
+# tables broadcast here are narrow (keys plus one or two numbers), so this is tens of MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
