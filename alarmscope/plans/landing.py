@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,3 +134,38 @@ WITH ranked AS (
   FROM landing_files
 )
 SELECT path, original_path FROM ranked WHERE path <> original_path"""
+# The typed-record statement, reading the ingested payloads instead of the record topic.
+_TYPED_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
+_TOPIC_RECORDS = (
+    'WITH recs AS (\n  SELECT DISTINCT "partition", "offset", value, timezone(\'UTC\', "timestamp") AS arrival'
+    " FROM metadata_records\n)"
+)
+_LANDING_RECORDS = (
+    ', recs AS (\n  SELECT path AS "partition", position AS "offset", payload AS value,'
+    " CAST(NULL AS TIMESTAMP) AS arrival FROM payloads WHERE loaded\n)"
+)
+LANDING_TO_SERIES_SQL = ENVELOPE_SQL + _TYPED_SQL.replace(_TOPIC_RECORDS, _LANDING_RECORDS) + """
+, entries AS (
+  SELECT 'alarms-count' AS series, alarm AS "key" FROM typed_alarms WHERE alarm IS NOT NULL
+  UNION ALL SELECT 'nodes-alarms-count', node FROM typed_alarms WHERE node IS NOT NULL AND alarm IS NOT NULL
+  UNION ALL SELECT 'hour-ERA015-count', hour12 FROM typed_alarms WHERE alarm = 'ERA015' AND hour12 IS NOT NULL
+), totals AS (
+  SELECT series, "key", count(*) AS cnt FROM entries GROUP BY ALL
+), hours AS (
+  SELECT "key", cnt, CAST("key" AS TIMESTAMP) AS t FROM totals WHERE series = 'hour-ERA015-count'
+), padded AS (
+  SELECT "key", cnt, true AS real FROM hours
+  UNION ALL SELECT strftime(t - INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S'), 0, false FROM hours
+  UNION ALL SELECT strftime(t + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S'), 0, false FROM hours
+), served AS (
+  SELECT series, "key", cnt FROM totals WHERE series <> 'hour-ERA015-count'
+  UNION ALL
+  SELECT 'hour-ERA015-count', "key", coalesce(max(CASE WHEN real THEN cnt END), 0) FROM padded GROUP BY "key"
+), seeded AS (
+  SELECT * FROM served
+  UNION ALL
+  SELECT s.series, '', 0 FROM (VALUES ('alarms-count'), ('nodes-alarms-count'), ('hour-ERA015-count')) s(series)
+  WHERE NOT EXISTS (SELECT 1 FROM served x WHERE x.series = s.series AND x."key" = '')
+)
+SELECT series, CAST(row_number() OVER (PARTITION BY series ORDER BY "key") AS INT) AS position, "key", cnt
+FROM seeded"""
