@@ -49,8 +49,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot see the split count.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
