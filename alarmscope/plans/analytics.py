@@ -17,9 +17,8 @@ from alarmscope.operators import counts
 from alarmscope.operators.forecast import seasonal_forecast
 from alarmscope.operators.graph import connected_components
 from alarmscope.operators.profiles import cluster_nodes
-from alarmscope.operators.records import distinct_typed
+from alarmscope.plans.common import typed_rows
 from alarmscope.session import materialize
-from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
 # Alarm episodes: a quiet gap longer than this ends an episode.
@@ -51,7 +50,7 @@ def _epoch() -> F.Column:
 
 def _typed(spark: SparkSession, tables_dir: str, columns: list[str],
            extra_fields: tuple[str, ...] = ()) -> DataFrame:
-    return distinct_typed(read_table(spark, tables_dir, RECORDS), columns, extra_fields)
+    return typed_rows(spark, tables_dir, columns, extra_fields)
 
 
 def _timed(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.operators import counts
-from alarmscope.operators.records import distinct_typed
+from alarmscope.plans.common import typed_rows
 from alarmscope.operators.running import running_count
-from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
 # DuckDB statement of the typed records; the queries' reference SQL builds on it.
@@ -60,37 +59,33 @@ RECOUNT_START = "2025-02-01 00:00:00"
 RECOUNT_END = "2025-02-08 00:00:00"
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RECORDS)
-
-
 def alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time number of records per alarm type."""
-    typed = distinct_typed(records(spark, tables_dir), ["alarm"])
+    typed = typed_rows(spark, tables_dir, ["alarm"])
     return counts.alarm_counts(typed)
 
 
 def node_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time number of records per node, among records naming a node and an alarm."""
-    typed = distinct_typed(records(spark, tables_dir), ["node", "alarm"])
+    typed = typed_rows(spark, tables_dir, ["node", "alarm"])
     return counts.node_alarm_counts(typed)
 
 
 def hourly_alarm_counts_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERA015 records per hour label on the 12-hour clock the published topic uses."""
-    typed = distinct_typed(records(spark, tables_dir), ["alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["alarm", "hour12"])
     return counts.hourly_alarm_counts(typed, clock="12h")
 
 
 def hourly_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ERA015 records per real UTC hour, late records included."""
-    typed = distinct_typed(records(spark, tables_dir), ["alarm", "hour24"])
+    typed = typed_rows(spark, tables_dir, ["alarm", "hour24"])
     return counts.hourly_alarm_counts(typed, clock="24h")
 
 
 def all_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three counts from one scan: (topic, key, cnt)."""
-    typed = distinct_typed(records(spark, tables_dir), ["node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"])
     return counts.all_counts(typed)
 
 
@@ -101,7 +96,7 @@ def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     record's total in a count is the number of records with its key up to and
     including itself.
     """
-    typed = distinct_typed(records(spark, tables_dir), ["timestamp", "node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"])
     entries = counts.count_keys(typed).select("topic", "key", "timestamp", "partition", "offset")
     logged = running_count(entries, ["topic", "key"], ["timestamp", "partition", "offset"])
     return logged.select("topic", "partition", "offset", "key", "cnt")
@@ -116,7 +111,6 @@ def recount_arrival_window(spark: SparkSession, tables_dir: str,
     """
     start_ts = F.lit(f"{start}Z").cast("timestamp")
     end_ts = F.lit(f"{end}Z").cast("timestamp")
-    raw = records(spark, tables_dir)
-    window = raw.where((F.col("timestamp") >= start_ts) & (F.col("timestamp") < end_ts))
-    typed = distinct_typed(window, ["node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"])
+    typed = typed.where((F.col("timestamp") >= start_ts) & (F.col("timestamp") < end_ts))
     return counts.all_counts(typed)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from alarmscope.functions.times import hour24_label, instant_to_utc, parse_hour_key, utc_day
 from alarmscope.operators import counts, envelopes, series
-from alarmscope.operators.records import distinct_records, distinct_typed, typed_alarms
+from alarmscope.operators.records import distinct_records, typed_alarms
+from alarmscope.plans.common import typed_rows
 from alarmscope.plans.landing import DEFAULT_LANDING_DIR
 from alarmscope.session import small_side, work_dir
 from alarmscope.sources.tables import read_table
@@ -26,7 +27,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed alarm row per distinct (partition, offset)."""
-    return distinct_typed(_records(spark, tables_dir), TYPED_OUTPUT)
+    return typed_rows(spark, tables_dir, TYPED_OUTPUT)
 
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
@@ -46,14 +47,18 @@ def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     position, so it costs no shuffle beyond the one de-duplication needs.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset"]).select(
-        *TYPED_OUTPUT, utc_day(F.col("utc_time")).alias("utc_day")
+    typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset", "timestamp"]).select(
+        *TYPED_OUTPUT, "timestamp", utc_day(F.col("utc_time")).alias("utc_day")
     )
     return typed.repartitionByRange(n, "utc_day", "partition", "offset").distinct()
 
 
 def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Parse every raw record once into the day-partitioned typed alarm table and read it back."""
+    """Parse every raw record once into the day-partitioned typed alarm table and read it back.
+
+    The stored table also keeps each record's arrival ``timestamp``, so record
+    plans can read it instead of parsing again (see ``plans.common``).
+    """
     path = output or work_dir(spark, "typed-alarms")
     write_typed_table(day_ordered_typed(spark, tables_dir), path)
     return spark.read.parquet(path).select(*TYPED_OUTPUT)
@@ -61,7 +66,7 @@ def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None
 
 def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records counted by parse outcome, node and alarm presence, and event-time state."""
-    typed = distinct_typed(_records(spark, tables_dir), ["parsed", "node", "alarm", "event_time", "utc_time"])
+    typed = typed_rows(spark, tables_dir, ["parsed", "node", "alarm", "event_time", "utc_time"])
     state = (
         F.when(F.col("utc_time").isNotNull(), "valid")
         .when(F.col("event_time").isNotNull(), "invalid")
@@ -78,7 +83,7 @@ def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, tables_dir: str,
                  threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
     """Records that reached the topic ``threshold_seconds`` or more after their event."""
-    typed = distinct_typed(_records(spark, tables_dir), ["timestamp", "node", "alarm", "hour24", "utc_time"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour24", "utc_time"])
     late_us = F.timestamp_diff("MICROSECOND", F.col("utc_time"), instant_to_utc(F.col("timestamp")))
     out = typed.where(F.col("utc_time").isNotNull()).withColumn(
         "lateness_seconds", F.floor(late_us / F.lit(1_000_000)).cast("bigint")

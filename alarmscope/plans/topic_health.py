@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.operators import counts, series
-from alarmscope.operators.records import distinct_typed
+from alarmscope.plans.common import typed_rows
 from alarmscope.operators.running import with_previous
 from alarmscope.session import small_side
 from alarmscope.sources.tables import read_table
@@ -59,12 +59,12 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals after a restart: saved totals plus the records at or after each resume point."""
-    raw = read_table(spark, tables_dir, "metadata_records")
+    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"])
     resume = small_side(resume_points(spark, tables_dir))
-    fresh = raw.join(resume, "partition", "left").where(
+    fresh = typed.join(resume, "partition", "left").where(
         F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     ).drop("committed_offset")
-    new_totals = counts.all_counts(distinct_typed(fresh, ["node", "alarm", "hour12"]))
+    new_totals = counts.all_counts(fresh)
     store = read_table(spark, tables_dir, "count_store").distinct().withColumnRenamed("cnt", "stored")
     merged = store.join(new_totals, ["topic", "key"], "full")
     return merged.select(
@@ -76,8 +76,7 @@ def count_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose published total differs from a fresh recount of the raw records."""
     published = series.latest_values(series.decoded_updates(read_table(spark, tables_dir, "count_updates")))
-    recount = counts.all_counts(distinct_typed(read_table(spark, tables_dir, "metadata_records"),
-                                               ["node", "alarm", "hour12"]))
+    recount = counts.all_counts(typed_rows(spark, tables_dir, ["node", "alarm", "hour12"]))
     both = published.withColumnRenamed("cnt", "published").join(
         recount.withColumnRenamed("cnt", "recounted"), ["topic", "key"], "full"
     )
