@@ -175,3 +175,18 @@ def test_resumed_count_job_adds_new_records_to_saved_totals(spark, data_root):
     touched = want.merge(got[["topic", "key"]], on=["topic", "key"])
     assert len(got) > 0 and diff(got[["topic", "key", "cnt"]], touched) == ""
     assert count_job.starting_offsets(resume, "metadata").startswith('{"metadata": {')
+
+
+def test_changelog_stream_equals_the_batch_changelog(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="changelog-src-")
+    root = tempfile.mkdtemp(prefix="changelog-out-")
+    _chunks(f"{tables}/metadata_records.parquet", src, 4, "timestamp")
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (count_job.changelog_stream(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", f"{root}/log").option("checkpointLocation", f"{root}/ckpt")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{root}/log").toPandas()
+    want = counting.count_changelog(spark, tables).toPandas()
+    assert diff(got[["topic", "partition", "offset", "key", "cnt"]], want) == ""
