@@ -20,7 +20,6 @@ from alarmscope.operators.profiles import cluster_nodes
 from alarmscope.plans.common import typed_rows
 from alarmscope.session import materialize
 
-RECORDS = "metadata_records"
 # Alarm episodes: a quiet gap longer than this ends an episode.
 EPISODE_GAP_MINUTES = 30
 # Sliding windows: length and slide, in minutes.
