@@ -6,7 +6,8 @@ spreads the smallest label through links (a partial ``min`` aggregate, so a
 link shared by many vertices costs one row per task), then lets every vertex
 jump to its label's own label, which roughly halves the remaining distance.
 Labels are checkpointed each round, so lineage stays short and a lost
-executor redoes only the current round.
+executor redoes only the current round. The label lookup of the jump is
+broadcast only when the vertex count, counted once, is small.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.session import materialize, small_side
+from alarmscope.session import BROADCAST_ROW_LIMIT, materialize
 
 # Upper bound on propagation rounds; each round at least halves path lengths in practice.
 MAX_ROUNDS = 64
@@ -24,15 +25,20 @@ def connected_components(edges: DataFrame, vertex: str, link: str, max_rounds: i
     """(vertex, group_id) for every vertex in ``edges``; group_id is the component's smallest vertex."""
     e = materialize(edges.select(F.col(vertex).alias("v"), F.col(link).alias("l")).distinct())
     labels = materialize(e.select("v").distinct().select("v", F.col("v").alias("label")))
+    # The vertex set never changes, so one count decides whether label lookups are broadcast.
+    broadcast_labels = labels.count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_rounds):
         link_min = e.join(labels, "v").groupBy("l").agg(F.min("label").alias("lm"))
-        spread = e.join(link_min, "l").groupBy("v").agg(F.min("lm").alias("label"))
-        spread = materialize(spread)
-        targets = small_side(spread.select(F.col("v").alias("t"), F.col("label").alias("t_label")))
+        # Cached, not checkpointed: it is read twice within the round and its lineage is short.
+        spread = e.join(link_min, "l").groupBy("v").agg(F.min("lm").alias("label")).persist()
+        targets = spread.select(F.col("v").alias("t"), F.col("label").alias("t_label"))
+        if broadcast_labels:
+            targets = F.broadcast(targets)
         jumped = spread.join(targets, spread["label"] == targets["t"], "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
         )
         jumped = materialize(jumped)
+        spread.unpersist()
         changed = jumped.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
         if changed == 0:
