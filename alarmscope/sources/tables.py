@@ -73,16 +73,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df, ROW_KEYS[name]) if name in ROW_KEYS else df
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written as part files) rather than one file."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        return True
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream, for jobs that consume a captured topic.
 
-    The stream watches ``tables_dir`` and admits only files of that table, so
-    new files of the table dropped there later are picked up as new input.
+    A table written as a folder of part files is streamed from that folder, so
+    part files added later arrive as new input. A table held in one file is
+    streamed from ``tables_dir`` with only that file name admitted.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +77,17 @@ def folder_publisher(path: str) -> Publisher:
     return publish
 
 
+# Layout of the records ``folder_publisher`` writes, with the batch folder as a column.
+PUBLISHED_SCHEMA = "topic STRING, key BINARY, value BINARY, batch_id BIGINT"
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded (topic, key, cnt, batch_id) records written by ``folder_publisher``."""
-    return decode_totals(spark.read.parquet(path))
+    """Decoded (topic, key, cnt, batch_id) records written by ``folder_publisher``; empty if none."""
+    try:
+        published = spark.read.parquet(path)
+    except AnalysisException:
+        published = spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return decode_totals(published)
 
 
 def final_totals(published: DataFrame) -> DataFrame:
