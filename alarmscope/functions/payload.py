@@ -46,25 +46,33 @@ def payload_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     return F.from_json(value, payload_schema(extra_fields), _JSON_OPTIONS)
 
 
-def payload_fields(j: Column, value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """``struct<parsed, node, alarm, event_time, *extra>`` from a parsed payload ``j``.
+def payload_ok(j: Column, value: Column) -> Column:
+    """Whether a parsed payload ``j`` is usable: one JSON object, no container in a read field.
 
-    ``parsed`` is false for null, blank, non-object, single-quoted or truncated
-    text and when any read field holds an object or array; then every field is
-    null. Extra fields are returned as text only when they hold a JSON string.
+    False for null, blank, non-object, single-quoted or truncated text, and
+    when any read field holds an object or array.
     """
-    fields = {wire: j.getField(wire) for wire in READ_FIELDS}
     ok = (
         value.isNotNull()
         & (F.trim(value) != "")
         & j.isNotNull()
         & j.getField(_CORRUPT).isNull()
     )
-    for v in fields.values():
-        ok = ok & ~_is_container(v)
+    for wire in READ_FIELDS:
+        ok = ok & ~_is_container(j.getField(wire))
+    return ok
+
+
+def payload_fields(j: Column, ok: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """``struct<parsed, node, alarm, event_time, *extra>`` from a parsed payload ``j``.
+
+    ``ok`` is the payload's ``payload_ok`` flag; when false every field is
+    null. Numbers and booleans become their JSON text. Extra fields are
+    returned as text only when they hold a JSON string.
+    """
     parts = [ok.alias("parsed")]
     for wire, name in READ_FIELDS.items():
-        parts.append(F.when(ok, fields[wire].cast("string")).alias(name))
+        parts.append(F.when(ok, j.getField(wire).cast("string")).alias(name))
     for extra in extra_fields:
         if extra in READ_FIELDS:
             continue
@@ -77,4 +85,5 @@ def payload_fields(j: Column, value: Column, extra_fields: tuple[str, ...] = ())
 
 def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     """Parse a payload column into ``struct<parsed, node, alarm, event_time, *extra>``."""
-    return payload_fields(payload_json(value, extra_fields), value, extra_fields)
+    j = payload_json(value, extra_fields)
+    return payload_fields(j, payload_ok(j, value), extra_fields)

@@ -8,7 +8,7 @@ rendered with ``cast(... as string)``, never with ``date_format`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An ISO-8601 date-time that must carry an offset: date, 'T', hours and minutes,
@@ -26,39 +26,68 @@ def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
+def event_time_parts(text: Column) -> dict[str, Column]:
+    """The fields of an offset date-time text, read by position: shape flag, date and
+    time parts, fraction in microseconds and offset in minutes (nulls where absent)."""
+    t = text
+    n = F.length(t)
+    zulu = t.endswith("Z") | t.endswith("z")
+    has_seconds = F.substring(t, 17, 1) == ":"
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    frac_len = F.when(has_seconds & (F.substring(t, 20, 1) == "."), n - zone_len - 20).otherwise(F.lit(0))
+    sign = F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return {
+        "_et_shaped": F.coalesce(t.rlike(EVENT_TIME_PATTERN), F.lit(False)),
+        "_et_y": _int(F.substring(t, 1, 4)),
+        "_et_mo": _int(F.substring(t, 6, 2)),
+        "_et_d": _int(F.substring(t, 9, 2)),
+        "_et_h": _int(F.substring(t, 12, 2)),
+        "_et_mi": _int(F.substring(t, 15, 2)),
+        "_et_s": F.when(has_seconds, _int(F.substring(t, 18, 2))).otherwise(F.lit(0)),
+        # rpad both pads and truncates, so the fraction becomes exactly six digits.
+        "_et_us": F.when(frac_len > 0, _int(F.rpad(t.substr(F.lit(21), frac_len), 6, "0"))).otherwise(F.lit(0)),
+        "_et_oh": F.when(zulu, F.lit(0)).otherwise(_int(F.substring(t, -5, 2))),
+        "_et_om": F.when(zulu, F.lit(0)).otherwise(_int(F.substring(t, -2, 2))),
+        "_et_sign": F.when(zulu, F.lit(1)).otherwise(sign),
+    }
+
+
+def event_time_from_parts(p: dict[str, Column]) -> Column:
+    """UTC instant from ``event_time_parts``: whole-second local time, then integer shifts."""
+    offset_minutes = p["_et_sign"] * (p["_et_oh"] * 60 + p["_et_om"])
+    valid = (
+        p["_et_shaped"] & (p["_et_h"] < 24) & (p["_et_mi"] < 60) & (p["_et_s"] < 60)
+        & (p["_et_om"] < 60) & (p["_et_oh"] * 60 + p["_et_om"] <= MAX_OFFSET_MINUTES)
+    )
+    local = F.try_make_timestamp_ntz(p["_et_y"], p["_et_mo"], p["_et_d"], p["_et_h"], p["_et_mi"], F.lit(0))
+    shift_us = p["_et_s"].cast("bigint") * 1_000_000 + p["_et_us"] - offset_minutes.cast("bigint") * 60_000_000
+    return F.when(valid, F.timestamp_add("MICROSECOND", shift_us, local))
+
+
 def parse_event_time(text: Column) -> Column:
     """UTC instant (``TIMESTAMP_NTZ``) of an offset date-time text, or null if invalid.
 
     The fraction is truncated to microseconds; the calendar date must exist.
+    Fields are read by position once the pattern has matched and the instant
+    is built with integer arithmetic, keeping decimals off the per-row path.
+    On large inputs prefer ``with_event_time``, which runs the same steps as
+    two projections.
     """
-    t = F.upper(text)
-    shaped = F.coalesce(t.rlike(EVENT_TIME_PATTERN), F.lit(False))
-    has_seconds = F.substring(t, 17, 1) == ":"
-    seconds = F.when(has_seconds, F.substring(t, 18, 2)).otherwise(F.lit("00"))
-    fraction = F.rpad(F.regexp_extract(t, r"\.(\d+)", 1), 6, "0").substr(1, 6)
-    sec_value = F.concat(seconds, F.lit("."), fraction).try_cast("decimal(8,6)")
-    zulu = t.endswith("Z")
-    off_sign = F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = _int(F.substring(t, -5, 2))
-    off_m = _int(F.substring(t, -2, 2))
-    offset_minutes = F.when(zulu, F.lit(0)).otherwise(off_sign * (off_h * 60 + off_m))
-    offset_ok = zulu | ((off_m < 60) & (off_h * 60 + off_m <= MAX_OFFSET_MINUTES))
-    local = F.try_make_timestamp_ntz(
-        _int(F.substring(t, 1, 4)),
-        _int(F.substring(t, 6, 2)),
-        _int(F.substring(t, 9, 2)),
-        _int(F.substring(t, 12, 2)),
-        _int(F.substring(t, 15, 2)),
-        sec_value,
-    )
-    in_range = (
-        (_int(F.substring(t, 12, 2)) < 24)
-        & (_int(F.substring(t, 15, 2)) < 60)
-        & (_int(seconds) < 60)
-        & offset_ok
-    )
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(shaped & in_range, utc)
+    return event_time_from_parts(event_time_parts(text))
+
+
+def with_event_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` = ``parse_event_time(text)``, as two projections.
+
+    One expression tree for the whole parse compiles to a method too large for
+    the JVM to compile to native code; reading the fields in one projection
+    and assembling the instant in the next keeps both small, which makes the
+    parse several times faster.
+    """
+    parts = event_time_parts(F.col(text))
+    staged = df.select("*", *[c.alias(name) for name, c in parts.items()])
+    assembled = event_time_from_parts({name: F.col(name) for name in parts})
+    return staged.select(*df.columns, assembled.alias(out))
 
 
 def instant_to_utc(ts: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions.payload import READ_FIELDS, payload_fields, payload_json
-from alarmscope.functions.times import hour12_label, hour24_label, parse_event_time
+from alarmscope.functions.payload import READ_FIELDS, payload_fields, payload_json, payload_ok
+from alarmscope.functions.times import hour12_label, hour24_label, with_event_time
 
 TYPED_COLUMNS = ["parsed", "node", "alarm", "event_time", "utc_time", "hour24", "hour12"]
 POSITION = ["partition", "offset"]
@@ -29,14 +29,15 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
     """
     if keep is None:
         keep = [c for c in records.columns if c not in ("value", "key")]
-    # Parse once in a code-generated projection, then split the fields in a
-    # generator: filters on the fields cannot be pushed below it, so the
-    # optimizer never copies the JSON parse into them.
+    # Parse once and judge the payload once, in code-generated projections; then
+    # split the fields in a generator, which only copies columns. Filters on the
+    # fields cannot be pushed below the generator, so the optimizer never copies
+    # the JSON parse into them.
     staged = records.select(*keep, "value", payload_json(F.col("value"), extra_fields).alias("_j"))
-    fields = payload_fields(F.col("_j"), F.col("value"), extra_fields)
-    parsed = staged.select(*keep, F.inline(F.array(fields)))
-    utc = parse_event_time(F.col("event_time"))
-    out = parsed.withColumn("utc_time", utc)
+    checked = staged.select(*keep, "_j", payload_ok(F.col("_j"), F.col("value")).alias("_ok"))
+    fields = payload_fields(F.col("_j"), F.col("_ok"), extra_fields)
+    parsed = checked.select(*keep, F.inline(F.array(fields)))
+    out = with_event_time(parsed, "event_time", "utc_time")
     return out.select(
         *keep, "parsed", "node", "alarm", "event_time", "utc_time",
         hour24_label(F.col("utc_time")).alias("hour24"),
