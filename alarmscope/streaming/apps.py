@@ -20,6 +20,21 @@ from alarmscope.streaming import counting, ingest, serving
 from alarmscope.streaming.topics import kafka_publisher, kafka_records, kafka_stream
 
 
+# State store for long-running applications: state lives on local disk, not the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_OPTION = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the deployment already chose a state store.
+
+    Must run before a query first starts; a query keeps its provider across restarts.
+    """
+    if not spark.conf.get(STATE_PROVIDER_OPTION, None):
+        spark.conf.set(STATE_PROVIDER_OPTION, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_counting(spark: SparkSession, servers: str, root: str) -> list[StreamingQuery]:
     """The counting application: three running counts published to their topics, plus a reject log.
 
@@ -57,6 +72,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--landing", help="landing folder watched by the ingest application")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"alarmscope-{args.app}").getOrCreate()
+    use_rocksdb_state(spark)
     if args.app == "count":
         queries = run_counting(spark, args.servers, args.root)
     elif args.app == "serve":

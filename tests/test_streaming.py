@@ -190,3 +190,24 @@ def test_changelog_stream_equals_the_batch_changelog(spark, data_root):
     got = spark.read.parquet(f"{root}/log").toPandas()
     want = counting.count_changelog(spark, tables).toPandas()
     assert diff(got[["topic", "partition", "offset", "key", "cnt"]], want) == ""
+
+
+def test_count_job_on_the_rocksdb_state_store(spark, data_root):
+    from alarmscope.streaming.apps import STATE_PROVIDER_OPTION, use_rocksdb_state
+
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="rocks-src-")
+    root = tempfile.mkdtemp(prefix="rocks-out-")
+    _chunks(f"{tables}/metadata_records.parquet", src, 2, "timestamp")
+    before = spark.conf.get(STATE_PROVIDER_OPTION, None)
+    use_rocksdb_state(spark)
+    try:
+        assert "RocksDB" in spark.conf.get(STATE_PROVIDER_OPTION)
+        _run_counts(spark, src, root)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_OPTION)
+        else:
+            spark.conf.set(STATE_PROVIDER_OPTION, before)
+    got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
+    assert diff(got[["topic", "key", "cnt"]], counting.all_counts(spark, tables).toPandas()) == ""
