@@ -87,3 +87,13 @@ def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     """Parse a payload column into ``struct<parsed, node, alarm, event_time, *extra>``."""
     j = payload_json(value, extra_fields)
     return payload_fields(j, payload_ok(j, value), extra_fields)
+
+
+# The payload field that carries the incident an alarm belongs to.
+GROUP_FIELD = "alarmGroup"
+
+
+def incident_id(group: Column) -> Column:
+    """Incident id: the alarm group up to, not including, its second '-'; null with fewer than two."""
+    dashes = F.length(group) - F.length(F.regexp_replace(group, "-", ""))
+    return F.when(dashes >= 2, F.substring_index(group, "-", 2))

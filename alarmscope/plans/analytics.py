@@ -279,18 +279,12 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
                                            F.col("v").alias("lateness_seconds"))))
 
 
-def incident_id(group: F.Column) -> F.Column:
-    """Incident id: the alarm group up to, not including, its second '-'; null with fewer than two."""
-    dashes = F.length(group) - F.length(F.regexp_replace(group, "-", ""))
-    return F.when(dashes >= 2, F.substring_index(group, "-", 2))
-
-
 def incident_node_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes linked transitively through shared incidents: component id and size per node."""
-    t = _typed(spark, tables_dir, ["parsed", "node", "alarmGroup"], extra_fields=("alarmGroup",))
+    t = _typed(spark, tables_dir, ["parsed", "node", "incident"])
     edges = t.where(
-        F.col("parsed") & F.col("node").isNotNull() & ~F.col("node").rlike(r"^\s*$")
-    ).select("node", incident_id(F.col("alarmGroup")).alias("incident")).where(F.col("incident").isNotNull()).distinct()
+        F.col("parsed") & F.col("node").isNotNull() & ~F.col("node").rlike(r"^\s*$") & F.col("incident").isNotNull()
+    ).select("node", "incident").distinct()
     labels = connected_components(edges, "node", "incident")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "group_id").select("node", "group_id", "size")

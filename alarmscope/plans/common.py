@@ -4,15 +4,17 @@ By default every plan parses the raw record topic (one parse per record,
 de-duplicated by position). A team running many analytics parses once with
 ``parse_alarms`` into a day-partitioned typed table and sets the session
 option ``spark.alarmscope.typedTable`` to its path; the plans then read the
-typed columns they need from that table instead of parsing again. Plans that
-need the raw payload text (rejects, copies, arrival volume) always read the
-topic.
+typed columns they need from that table instead of parsing again (a table
+lacking a column they need is passed over). Plans that need the raw payload
+text (rejects, copies, arrival volume) always read the topic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from alarmscope.functions.payload import GROUP_FIELD, incident_id
 from alarmscope.operators.records import POSITION, distinct_typed
 from alarmscope.sources.tables import read_table
 
@@ -23,9 +25,18 @@ TYPED_TABLE_OPTION = "spark.alarmscope.typedTable"
 
 def typed_rows(spark: SparkSession, tables_dir: str, columns: list[str],
                extra_fields: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per (partition, offset) with ``columns`` (plus the position)."""
+    """One typed row per (partition, offset) with ``columns`` (plus the position).
+
+    ``columns`` may include ``incident``, derived from the payload's alarm group.
+    """
     stored = spark.conf.get(TYPED_TABLE_OPTION, None)
     wanted = list(dict.fromkeys(POSITION + columns))
     if stored and not extra_fields:
-        return spark.read.parquet(stored).select(*wanted)
+        table = spark.read.parquet(stored)
+        if set(wanted) <= set(table.columns):
+            return table.select(*wanted)
+    if "incident" in columns:
+        parsed_cols = [c for c in columns if c != "incident"] + [GROUP_FIELD]
+        rows = distinct_typed(read_table(spark, tables_dir, RECORDS), parsed_cols, extra_fields + (GROUP_FIELD,))
+        return rows.select(*[incident_id(F.col(GROUP_FIELD)).alias(c) if c == "incident" else c for c in wanted])
     return distinct_typed(read_table(spark, tables_dir, RECORDS), columns, extra_fields)

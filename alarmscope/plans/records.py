@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmscope.functions.payload import GROUP_FIELD, incident_id
 from alarmscope.functions.times import hour24_label, instant_to_utc, parse_hour_key, utc_day
 from alarmscope.operators import counts, envelopes, series
 from alarmscope.operators.records import distinct_records, typed_alarms
@@ -47,8 +48,10 @@ def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     position, so it costs no shuffle beyond the one de-duplication needs.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset", "timestamp"]).select(
-        *TYPED_OUTPUT, "timestamp", utc_day(F.col("utc_time")).alias("utc_day")
+    typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset", "timestamp"],
+                         extra_fields=(GROUP_FIELD,)).select(
+        *TYPED_OUTPUT, "timestamp", incident_id(F.col(GROUP_FIELD)).alias("incident"),
+        utc_day(F.col("utc_time")).alias("utc_day"),
     )
     return typed.repartitionByRange(n, "utc_day", "partition", "offset").distinct()
 
@@ -56,8 +59,9 @@ def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Parse every raw record once into the day-partitioned typed alarm table and read it back.
 
-    The stored table also keeps each record's arrival ``timestamp``, so record
-    plans can read it instead of parsing again (see ``plans.common``).
+    The stored table also keeps each record's arrival ``timestamp`` and its
+    incident id, so record plans can read it instead of parsing again (see
+    ``plans.common``).
     """
     path = output or work_dir(spark, "typed-alarms")
     write_typed_table(day_ordered_typed(spark, tables_dir), path)
