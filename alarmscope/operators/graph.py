@@ -1,13 +1,13 @@
-"""Connected components of a bipartite vertex-link graph, as iterated DataFrame joins.
-
-Vertices sharing a link (here: nodes sharing an incident) are connected, and
-the component id is the smallest vertex text in code-point order. Each round
-spreads the smallest label through links (a partial ``min`` aggregate, so a
-link shared by many vertices costs one row per task), then lets every vertex
-jump to its label's own label, which roughly halves the remaining distance.
-Labels are checkpointed each round, so lineage stays short and a lost
-executor redoes only the current round. The label lookup of the jump is
-broadcast only when the vertex count, counted once, is small.
+"""Connected components as iterated DataFrame joins, in a logarithmic number of rounds.
+
+Each round takes a large-star and a small-star step (Kiveris et al., 2014):
+every vertex links its larger neighbours, then its smaller ones, to the
+smallest vertex it sees. The edges shrink towards one star per component,
+centred on the smallest vertex, also for long chains. A vertex with very many
+neighbours costs one partial ``min`` row per task, and its edges are joined
+with a minimum per vertex, which adaptive execution can split. Edges are
+checkpointed each round, so lineage stays short and a lost executor redoes
+only the current round.
 """
 
 from __future__ import annotations
@@ -15,34 +15,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.session import BROADCAST_ROW_LIMIT, materialize
+from alarmscope.session import materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
+    both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
+        edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("high").agg(F.min("low").alias("m"))
+    others = edges.join(smallest, "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+    return others.unionAll(smallest.select("high", F.col("m").alias("low"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Count and hash sum of the edge set, to see whether a round changed it."""
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+    return tuple(row)
+
+
+def edge_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(vertex, component) for every vertex that has an edge to another one.
+
+    ``component`` is the smallest vertex reachable. Edges with a null end, and
+    from a vertex to itself, link nothing and are ignored.
+    """
+    ends = [F.col(left), F.col(right)]
+    stars = materialize(
+        edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct())
+    before, now = None, _signature(stars)
+    while now != before and now[0]:
+        stars = materialize(_small_star(_large_star(stars)))
+        before, now = now, _signature(stars)
+    centres = stars.select(F.col("low").alias("vertex"), F.col("low").alias("component")).distinct()
+    return stars.select(F.col("high").alias("vertex"), F.col("low").alias("component")).unionAll(centres)
 
-# Upper bound on propagation rounds; each round at least halves path lengths in practice.
-MAX_ROUNDS = 64
 
+def connected_components(edges: DataFrame, vertex: str, link: str) -> DataFrame:
+    """(vertex, group_id) for every vertex in ``edges``, where vertices sharing a ``link`` are connected.
 
-def connected_components(edges: DataFrame, vertex: str, link: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, group_id) for every vertex in ``edges``; group_id is the component's smallest vertex."""
+    Each link ties its vertices to the smallest of them, so a link shared by
+    many vertices gives one edge per vertex. ``group_id`` is the component's
+    smallest vertex, in code-point order for texts.
+    """
     e = materialize(edges.select(F.col(vertex).alias("v"), F.col(link).alias("l")).distinct())
-    labels = materialize(e.select("v").distinct().select("v", F.col("v").alias("label")))
-    # The vertex set never changes, so one count decides whether label lookups are broadcast.
-    broadcast_labels = labels.count() <= BROADCAST_ROW_LIMIT
-    for _ in range(max_rounds):
-        link_min = e.join(labels, "v").groupBy("l").agg(F.min("label").alias("lm"))
-        # Cached, not checkpointed: it is read twice within the round and its lineage is short.
-        spread = e.join(link_min, "l").groupBy("v").agg(F.min("lm").alias("label")).persist()
-        targets = spread.select(F.col("v").alias("t"), F.col("label").alias("t_label"))
-        if broadcast_labels:
-            targets = F.broadcast(targets)
-        jumped = spread.join(targets, spread["label"] == targets["t"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped)
-        spread.unpersist()
-        changed = jumped.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("group_id"))
+    smallest = e.groupBy("l").agg(F.min("v").alias("m"))
+    found = edge_components(e.join(smallest, "l"), "v", "m")
+    return e.select("v").distinct().join(found, F.col("v") == F.col("vertex"), "left").select(
+        F.col("v").alias(vertex), F.coalesce("component", "v").alias("group_id"))
