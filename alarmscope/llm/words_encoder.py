@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered by a worker before it starts anew; about 150 MB.
-MAX_WORDS = 800_000
+# Words remembered by a worker before it starts anew; about 100 MB.
+MAX_WORDS = 500_000
 # Bytes of text encoded at a time.
 BLOCK_BYTES = 8_000_000
 # A single word made of these letters only is one piece for the tokenizer's splitter.
