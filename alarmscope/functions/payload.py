@@ -20,21 +20,38 @@ EVENT_TIME_FIELD = "alarmEventTime"
 READ_FIELDS = {NODE_FIELD: "node", ALARM_FIELD: "alarm", EVENT_TIME_FIELD: "event_time"}
 
 _CORRUPT = "_corrupt_record"
+_BODY, _END = "body", "end"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
 def payload_schema(extra_fields: tuple[str, ...] = ()) -> str:
-    """DDL of the fixed payload schema: each read field as VARIANT plus a corrupt marker.
+    """DDL of a framed payload: each read field as VARIANT, the end mark and a corrupt marker.
 
     VARIANT keeps the JSON type of each field so objects and arrays can be told
     apart from scalars without a second parse.
     """
     names = list(READ_FIELDS) + [f for f in extra_fields if f not in READ_FIELDS]
-    return ", ".join(f"`{n}` VARIANT" for n in names) + f", `{_CORRUPT}` STRING"
+    fields = ", ".join(f"`{n}`: VARIANT" for n in names)
+    return f"`{_BODY}` STRUCT<{fields}>, `{_END}` INT, `{_CORRUPT}` STRING"
+
+
+def framed(value: Column) -> Column:
+    """``value`` as the first field of a JSON object whose last field is its length.
+
+    The parser stops at the end of the first JSON value it reads and would accept any text
+    after it. Within the frame, such text is a fault or hides the length.
+    """
+    return F.concat(F.lit(f'{{"{_BODY}":'), value, F.lit(f',"{_END}":'), F.length(value).cast("string"), F.lit("}"))
+
+
+def whole(j: Column, value: Column) -> Column:
+    """Whether a framed text was one JSON value and nothing else."""
+    return F.coalesce(j.getField(_BODY).isNotNull() & (j.getField(_END) == F.length(value)), F.lit(False))
 
 
 def _is_container(v: Column) -> Column:
@@ -42,28 +59,34 @@ def _is_container(v: Column) -> Column:
 
 
 def payload_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """The one JSON parse of a payload: a struct of VARIANT fields plus a corrupt marker."""
-    return F.from_json(value, payload_schema(extra_fields), _JSON_OPTIONS)
+    """The one JSON parse of a payload: its fields as VARIANT, the end mark and a corrupt marker."""
+    return F.from_json(framed(value), payload_schema(extra_fields), _JSON_OPTIONS)
 
 
 def payload_ok(j: Column, value: Column) -> Column:
     """Whether a parsed payload ``j`` is usable: one JSON object, no container in a read field.
 
-    False for null, blank, non-object, single-quoted or truncated text, and
-    when any read field holds an object or array.
+    False for null, blank, non-object, single-quoted or truncated text, for text
+    after the object, and when any read field holds an object or array.
     """
     ok = (
-        value.isNotNull()
-        & (F.trim(value) != "")
-        & j.isNotNull()
+        whole(j, value)
         & j.getField(_CORRUPT).isNull()
     )
     for wire in READ_FIELDS:
-        ok = ok & ~_is_container(j.getField(wire))
+        ok = ok & ~_is_container(j.getField(_BODY).getField(wire))
     return ok
 
 
-def payload_fields(j: Column, ok: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+def _field_text(j: Column, value: Column, wire: str) -> Column:
+    """A scalar field as text. Fractions and exponents are taken as written in the payload, where the parser normalises them."""
+    field = j.getField(_BODY).getField(wire)
+    written = F.regexp_extract_all(value, F.lit(rf'"{wire}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    fraction = F.schema_of_variant(field).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(fraction, F.element_at(written, -1)).otherwise(field.cast("string"))
+
+
+def payload_fields(j: Column, ok: Column, value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     """``struct<parsed, node, alarm, event_time, *extra>`` from a parsed payload ``j``.
 
     ``ok`` is the payload's ``payload_ok`` flag; when false every field is
@@ -72,11 +95,11 @@ def payload_fields(j: Column, ok: Column, extra_fields: tuple[str, ...] = ()) ->
     """
     parts = [ok.alias("parsed")]
     for wire, name in READ_FIELDS.items():
-        parts.append(F.when(ok, j.getField(wire).cast("string")).alias(name))
+        parts.append(F.when(ok, _field_text(j, value, wire)).alias(name))
     for extra in extra_fields:
         if extra in READ_FIELDS:
             continue
-        v = j.getField(extra)
+        v = j.getField(_BODY).getField(extra)
         parts.append(
             F.when(ok & (F.schema_of_variant(v) == "STRING"), v.cast("string")).alias(extra)
         )
@@ -86,7 +109,7 @@ def payload_fields(j: Column, ok: Column, extra_fields: tuple[str, ...] = ()) ->
 def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     """Parse a payload column into ``struct<parsed, node, alarm, event_time, *extra>``."""
     j = payload_json(value, extra_fields)
-    return payload_fields(j, payload_ok(j, value), extra_fields)
+    return payload_fields(j, payload_ok(j, value), value, extra_fields)
 
 
 # The payload field that carries the incident an alarm belongs to.

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # An ISO-8601 date-time that must carry an offset: date, 'T', hours and minutes,
 # optional seconds with 1 to 9 fraction digits, then 'Z' or +-HH:MM. Letters in any case.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}:\d{2})$"
+    r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}:\d{2})\z"
 )
 # The key format of the hour count topic and of every served time series.
-HOUR_KEY_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+HOUR_KEY_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Largest UTC offset an ISO-8601 zone offset may carry, in minutes (18 hours).
 MAX_OFFSET_MINUTES = 18 * 60
 

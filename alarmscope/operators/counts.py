@@ -9,6 +9,8 @@ task rather than one shuffled row per record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +70,13 @@ def hourly_alarm_counts(typed: DataFrame, clock: str = "24h", target: str = TARG
     return _count(rows, F.col(label))
 
 
-def count_keys(typed: DataFrame, target: str = TARGET_ALARM, clock: str = "12h") -> DataFrame:
+def count_keys(typed: DataFrame, target: str = TARGET_ALARM, clock: str = "12h",
+               more: Sequence[Column] = ()) -> DataFrame:
     """Each record's (topic, key) entries in the three counts, with its other columns.
 
     One record yields up to three rows, one per count it enters, so all counts
-    come from a single scan and a single shuffle.
+    come from a single scan and a single shuffle. ``more`` adds further
+    (topic, key) structs of a record.
     """
     label = F.col({"24h": "hour24", "12h": "hour12"}[clock])
     others = [c for c in typed.columns]
@@ -80,6 +84,7 @@ def count_keys(typed: DataFrame, target: str = TARGET_ALARM, clock: str = "12h")
         F.struct(F.lit(ALARMS_COUNT_TOPIC).alias("topic"), alarm_key().alias("key")),
         F.struct(F.lit(NODES_ALARMS_COUNT_TOPIC).alias("topic"), node_key().alias("key")),
         F.struct(F.lit(HOUR_COUNT_TOPIC).alias("topic"), hour_key(label=label, target=target).alias("key")),
+        *more,
     )
     return (
         typed.select(*others, F.inline(entries))

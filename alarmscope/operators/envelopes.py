@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alarmscope.functions.payload import framed, whole
+
 # Fixed envelope schema: every element a map, so extra or missing properties stay visible.
-ENVELOPE_SCHEMA = "array<map<string,variant>>"
+ENVELOPE_SCHEMA = "body array<map<string,variant>>, end int"
 ENVELOPE_PROPERTY = "metadata"
-_OPTIONS = {"allowSingleQuotes": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _element_fault(m: Column) -> Column:
@@ -35,9 +37,8 @@ def judge(content: Column) -> Column:
     ``items`` holds the element maps of a valid file; ``reason`` names the
     first fault found in an invalid one.
     """
-    parsed = F.from_json(content, ENVELOPE_SCHEMA, _OPTIONS)
-    trimmed = F.regexp_replace(content, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    framed = trimmed.startswith("[") & trimmed.endswith("]")
+    read = F.from_json(framed(content), ENVELOPE_SCHEMA, _OPTIONS)
+    parsed = read["body"]
     faults = F.filter(
         F.transform(parsed, lambda m, i: F.when(_element_fault(m).isNotNull(),
                                                F.concat(F.lit("element "), i.cast("string"), F.lit(": "), _element_fault(m)))),
@@ -45,7 +46,7 @@ def judge(content: Column) -> Column:
     )
     reason = (
         F.when(content.isNull(), F.lit("no content"))
-        .when(parsed.isNull() | ~framed, F.lit("not a strict JSON array"))
+        .when(~whole(read, content), F.lit("not a strict JSON array"))
         .when(F.size(faults) > 0, faults[0])
     )
     valid = reason.isNull()

@@ -1,51 +1,43 @@
 """Cluster nodes by the mix of alarm types they raise (Spark ML k-means).
 
-Each node becomes a vector of the shares of the ``top_types`` busiest alarm
-types among its records, plus one share for all other types, so the vector
-length is fixed however many odd type texts the data holds. K-means runs
-distributed (k-means|| initialisation, fixed seed) over one row per node.
+Each node becomes a vector of the shares of all alarm types among its records. Types
+are hashed to a fixed number of places, so every type counts and the vector keeps its
+length however many odd type texts the data holds; two types that share a place count as one.
+K-means runs distributed (k-means|| initialisation, fixed seed) over one row per node.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Busiest alarm types given their own feature, and clusters sought.
-TOP_TYPES = 12
+from alarmscope.session import materialize
+
+PLACES = 256
 CLUSTERS = 4
 SEED = 7
 
 
-def type_mix(node_type_counts: DataFrame, top_types: int = TOP_TYPES) -> tuple[DataFrame, list[str]]:
-    """(node, records, share_0..share_n, share_other) rows and the feature type names."""
-    busiest = (node_type_counts.groupBy("alarm").agg(F.sum("cnt").alias("n"))
-               .orderBy(F.col("n").desc(), F.col("alarm")).limit(top_types))
-    names = [r.alarm for r in busiest.collect()]
-    slot = F.coalesce(*[F.when(F.col("alarm") == F.lit(a), F.lit(i)) for i, a in enumerate(names)], F.lit(len(names)))
-    per_slot = node_type_counts.groupBy("node").agg(
-        F.sum("cnt").alias("records"),
-        *[F.sum(F.when(slot == i, F.col("cnt")).otherwise(F.lit(0))).alias(f"_c{i}") for i in range(len(names) + 1)],
-    )
-    shares = per_slot.select(
-        "node", "records",
-        *[(F.col(f"_c{i}") / F.col("records")).alias(f"share_{i}") for i in range(len(names) + 1)],
-    )
-    return shares, names
-
-
-def cluster_nodes(node_type_counts: DataFrame, k: int = CLUSTERS, top_types: int = TOP_TYPES,
-                  seed: int = SEED) -> DataFrame:
+def type_mix(node_type_counts: DataFrame, places: int = PLACES) -> DataFrame:
+    """(node, records, dominant_alarm, features) per node; ``features`` are shares that sum to 1.
+
+    ``dominant_alarm`` is the most frequent type, the first in code-point order of several.
+    """
+    place = F.pmod(F.xxhash64("alarm"), F.lit(places)).cast("int")
+    per_place = node_type_counts.groupBy("node", place.alias("place")).agg(
+        F.sum("cnt").alias("n"), F.min(F.struct((-F.col("cnt")).alias("less"), "alarm")).alias("top"))
+    nodes = per_place.groupBy("node").agg(
+        F.sum("n").alias("records"), F.min("top").getField("alarm").alias("dominant_alarm"),
+        F.map_from_entries(F.collect_list(F.struct("place", F.col("n").cast("double")))).alias("counts"))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(places - 1)),
+                         lambda i: F.coalesce(F.col("counts")[i], F.lit(0.0)) / F.col("records"))
+    return nodes.select("node", "records", "dominant_alarm", array_to_vector(shares).alias("features"))
+
+
+def cluster_nodes(node_type_counts: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """(node, cluster, records, dominant_alarm) for every node with counted alarms."""
-    shares, names = type_mix(node_type_counts, top_types)
-    features = [f"share_{i}" for i in range(len(names) + 1)]
-    vec = VectorAssembler(inputCols=features, outputCol="features").transform(shares)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    labelled = model.transform(vec)
-    labels = names + ["(other)"]
-    best = F.greatest(*[F.col(c) for c in features])
-    dominant = F.coalesce(*[F.when(F.col(c) == best, F.lit(labels[i])) for i, c in enumerate(features)])
-    return labelled.select("node", F.col("cluster").cast("int").alias("cluster"), "records",
-                           dominant.alias("dominant_alarm"))
+    mixes = type_mix(materialize(node_type_counts))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(mixes)
+    return model.transform(mixes).select("node", F.col("cluster").cast("int").alias("cluster"), "records", "dominant_alarm")

@@ -33,9 +33,11 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
     # split the fields in a generator, which only copies columns. Filters on the
     # fields cannot be pushed below the generator, so the optimizer never copies
     # the JSON parse into them.
-    staged = records.select(*keep, "value", payload_json(F.col("value"), extra_fields).alias("_j"))
-    checked = staged.select(*keep, "_j", payload_ok(F.col("_j"), F.col("value")).alias("_ok"))
-    fields = payload_fields(F.col("_j"), F.col("_ok"), extra_fields)
+    staged = records.select(*keep, *({"value"} - {*keep}), payload_json(F.col("value"), extra_fields).alias("_j"))
+    value = "value" if "value" in keep else "_value"
+    staged = staged.withColumnRenamed("value", value) if value != "value" else staged
+    checked = staged.select(*keep, *({value} - {*keep}), "_j", payload_ok(F.col("_j"), F.col(value)).alias("_ok"))
+    fields = payload_fields(F.col("_j"), F.col("_ok"), F.col(value), extra_fields)
     parsed = checked.select(*keep, F.inline(F.array(fields)))
     out = with_event_time(parsed, "event_time", "utc_time")
     return out.select(

@@ -121,7 +121,8 @@ def _mark_previous(keys: list[str], value: str, out: str):
             starts = (k.ne(prev_k) & ~(k.isna() & prev_k.isna())).any(axis=1).to_numpy()
             first = tuple(None if pd.isna(v) else v for v in k.iloc[0])
             starts[0] = first != last_key
-            prev = pdf[value].shift().astype(object)
+            # As objects: a shifted column of longs would become floats and round large values.
+            prev = pdf[value].astype(object).shift()
             if not starts[0]:
                 prev.iloc[0] = last_value
             prev[starts] = None

@@ -48,50 +48,50 @@ def _epoch() -> F.Column:
 
 
 def _typed(spark: SparkSession, tables_dir: str, columns: list[str],
-           extra_fields: tuple[str, ...] = ()) -> DataFrame:
-    return typed_rows(spark, tables_dir, columns, extra_fields)
+           extra_fields: tuple[str, ...] = (), typed_table: str | None = None) -> DataFrame:
+    return typed_rows(spark, tables_dir, columns, extra_fields, typed_table=typed_table)
 
 
-def _timed(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def _timed(spark: SparkSession, tables_dir: str, columns: list[str], typed_table: str | None = None) -> DataFrame:
     """Records with node, alarm and a valid event time."""
-    t = _typed(spark, tables_dir, columns)
+    t = _typed(spark, tables_dir, columns, typed_table=typed_table)
     return t.where(F.col("node").isNotNull() & F.col("alarm").isNotNull() & F.col("utc_time").isNotNull())
 
 
-def hourly_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_counts_by_type(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Records per alarm type and real UTC hour, late records in their own hour."""
-    t = _typed(spark, tables_dir, ["alarm", "hour24"])
+    t = _typed(spark, tables_dir, ["alarm", "hour24"], typed_table=typed_table)
     t = t.where(F.col("alarm").isNotNull() & F.col("hour24").isNotNull())
     return t.groupBy("alarm", F.col("hour24").alias("hour")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def node_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def node_type_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Records per (node, alarm type): the matrix behind both histograms."""
-    t = _typed(spark, tables_dir, ["node", "alarm"])
+    t = _typed(spark, tables_dir, ["node", "alarm"], typed_table=typed_table)
     t = t.where(F.col("node").isNotNull() & F.col("alarm").isNotNull())
     return t.groupBy("node", "alarm").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def daily_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_node_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Records per node and UTC day of the alarm."""
-    t = _timed(spark, tables_dir, ["node", "alarm", "utc_time"])
+    t = _timed(spark, tables_dir, ["node", "alarm", "utc_time"], typed_table=typed_table)
     return t.groupBy("node", utc_day(F.col("utc_time")).alias("day")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def top_nodes_per_day(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+def top_nodes_per_day(spark: SparkSession, tables_dir: str, k: int = TOP_K, typed_table: str | None = None) -> DataFrame:
     """The k busiest nodes of each UTC day; nodes tied at the last rank are all kept.
 
     The rank window holds one row per node active that day, so its size is
     bounded by the node count, not by the number of alarms.
     """
-    daily = daily_node_counts(spark, tables_dir)
+    daily = daily_node_counts(spark, tables_dir, typed_table=typed_table)
     w = Window.partitionBy("day").orderBy(F.col("cnt").desc())
     ranked = daily.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("day", "rank", "node", "cnt")
 
 
-def _hourly_era015(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _typed(spark, tables_dir, ["alarm", "hour24"])
+def _hourly_era015(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
+    t = _typed(spark, tables_dir, ["alarm", "hour24"], typed_table=typed_table)
     return counts.hourly_alarm_counts(t, clock="24h")
 
 
@@ -112,20 +112,20 @@ def dense_timeline(hourly: DataFrame) -> DataFrame:
     )
 
 
-def dense_hourly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dense_hourly_timeline(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """ERA015 counts for every UTC hour between the first and last counted hour."""
-    return dense_timeline(_hourly_era015(spark, tables_dir))
+    return dense_timeline(_hourly_era015(spark, tables_dir, typed_table=typed_table))
 
 
 def hourly_count_anomalies(spark: SparkSession, tables_dir: str,
-                           window: int = ANOMALY_WINDOW_HOURS, threshold: float = ANOMALY_Z) -> DataFrame:
+                           window: int = ANOMALY_WINDOW_HOURS, threshold: float = ANOMALY_Z, typed_table: str | None = None) -> DataFrame:
     """Hours whose ERA015 count is ``threshold`` or more population standard
     deviations above the mean of the ``window`` preceding hours.
 
     Each hour is joined to its trailing hours by an equi-join on the shifted
     hour, so the work spreads by hour instead of running one global window.
     """
-    dense = materialize(dense_hourly_timeline(spark, tables_dir).select(F.to_timestamp_ntz("key").alias("t"), "cnt"))
+    dense = materialize(dense_hourly_timeline(spark, tables_dir, typed_table=typed_table).select(F.to_timestamp_ntz("key").alias("t"), "cnt"))
     ahead = dense.select(
         F.col("cnt").alias("past_cnt"),
         F.explode(F.sequence(F.lit(1), F.lit(window))).alias("lag"),
@@ -144,9 +144,9 @@ def hourly_count_anomalies(spark: SparkSession, tables_dir: str,
     )
 
 
-def alarm_type_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alarm_type_activity(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Per alarm type: records, timed records, first and last UTC time, distinct nodes."""
-    t = _typed(spark, tables_dir, ["node", "alarm", "utc_time"]).where(F.col("alarm").isNotNull())
+    t = _typed(spark, tables_dir, ["node", "alarm", "utc_time"], typed_table=typed_table).where(F.col("alarm").isNotNull())
     return t.groupBy("alarm").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("utc_time").alias("timed"),
@@ -157,9 +157,9 @@ def alarm_type_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_window_counts(spark: SparkSession, tables_dir: str,
-                          length: int = WINDOW_MINUTES, slide: int = SLIDE_MINUTES) -> DataFrame:
+                          length: int = WINDOW_MINUTES, slide: int = SLIDE_MINUTES, typed_table: str | None = None) -> DataFrame:
     """Records per alarm type in event-time windows of ``length`` minutes every ``slide`` minutes."""
-    t = _typed(spark, tables_dir, ["alarm", "utc_time"])
+    t = _typed(spark, tables_dir, ["alarm", "utc_time"], typed_table=typed_table)
     t = t.where(F.col("alarm").isNotNull() & F.col("utc_time").isNotNull())
     w = F.window("utc_time", f"{length} minutes", f"{slide} minutes")
     return t.groupBy("alarm", w.alias("w")).agg(F.count(F.lit(1)).alias("cnt")).select(
@@ -167,7 +167,7 @@ def sliding_window_counts(spark: SparkSession, tables_dir: str,
     )
 
 
-def silent_nodes(spark: SparkSession, tables_dir: str, hours: int = SILENCE_HOURS) -> DataFrame:
+def silent_nodes(spark: SparkSession, tables_dir: str, hours: int = SILENCE_HOURS, typed_table: str | None = None) -> DataFrame:
     """Nodes whose latest alarm is ``hours`` or more before the latest alarm time in the data.
 
     One aggregate gives each node's latest alarm (records lacking a node or an
@@ -175,7 +175,7 @@ def silent_nodes(spark: SparkSession, tables_dir: str, hours: int = SILENCE_HOUR
     it is checkpointed, being one row per node, and the latest time of all is
     read from it as a single value.
     """
-    t = _typed(spark, tables_dir, ["node", "alarm", "utc_time"]).where(F.col("utc_time").isNotNull())
+    t = _typed(spark, tables_dir, ["node", "alarm", "utc_time"], typed_table=typed_table).where(F.col("utc_time").isNotNull())
     counted = F.col("node").isNotNull() & F.col("alarm").isNotNull()
     per_node = materialize(t.groupBy(F.when(counted, F.col("node")).alias("node")).agg(
         F.max("utc_time").alias("last_alarm")
@@ -190,7 +190,7 @@ def silent_nodes(spark: SparkSession, tables_dir: str, hours: int = SILENCE_HOUR
     ).where(F.col("silent_hours") >= hours)
 
 
-def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
+def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPISODE_GAP_MINUTES, typed_table: str | None = None) -> DataFrame:
     """Each node's alarms grouped into episodes split by quiet gaps longer than ``gap_minutes``.
 
     Time is cut into buckets one gap wide. Two alarms in one bucket are never
@@ -202,7 +202,7 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPIS
     the records are parsed and shuffled once.
     """
     gap_us = gap_minutes * _US_PER_MINUTE
-    t = _timed(spark, tables_dir, ["node", "alarm", "utc_time"]).select(
+    t = _timed(spark, tables_dir, ["node", "alarm", "utc_time"], typed_table=typed_table).select(
         "node", "alarm", "utc_time", F.timestamp_diff("MICROSECOND", _epoch(), F.col("utc_time")).alias("_us")
     ).withColumn("_bucket", F.floor(F.col("_us") / F.lit(gap_us)))
     buckets = t.groupBy("node", "_bucket").agg(
@@ -223,14 +223,14 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, gap_minutes: int = EPIS
     ).select("node", "start_utc", "end_utc", "alarms", "types")
 
 
-def type_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def type_co_occurrence(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Pairs of alarm types seen on one node within one UTC hour, with node-hours shared.
 
     Node-hours are first reduced to their sorted set of types and counted per
     distinct set; pairs are expanded once per distinct set, weighted by how
     many node-hours hold it, so no per-node-hour pairing is ever shuffled.
     """
-    t = _timed(spark, tables_dir, ["node", "alarm", "hour24", "utc_time"])
+    t = _timed(spark, tables_dir, ["node", "alarm", "hour24", "utc_time"], typed_table=typed_table)
     sets = t.groupBy("node", "hour24").agg(F.array_sort(F.collect_set("alarm")).alias("types"))
     weighted = sets.where(F.size("types") >= 2).groupBy("types").agg(F.count(F.lit(1)).alias("w"))
     pairs = weighted.select(
@@ -245,13 +245,13 @@ def type_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("alarm_a", "alarm_b").agg(F.sum("w").cast("bigint").alias("node_hours"))
 
 
-def approx_distinct_nodes_per_type(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_nodes_per_type(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD, typed_table: str | None = None) -> DataFrame:
     """HyperLogLog++ estimate of distinct nodes per alarm type (mergeable, partial-aggregated)."""
-    t = _typed(spark, tables_dir, ["node", "alarm"]).where(F.col("node").isNotNull() & F.col("alarm").isNotNull())
+    t = _typed(spark, tables_dir, ["node", "alarm"], typed_table=typed_table).where(F.col("node").isNotNull() & F.col("alarm").isNotNull())
     return t.groupBy("alarm").agg(F.approx_count_distinct("node", rsd).cast("double").alias("est_nodes"))
 
 
-def heavy_hitter_nodes(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_hitter_nodes(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE, typed_table: str | None = None) -> DataFrame:
     """Nodes raising at least ``share`` of all counted alarms, with their counts.
 
     Counts are exact: per-node partial aggregates spill rather than grow
@@ -259,7 +259,7 @@ def heavy_hitter_nodes(spark: SparkSession, tables_dir: str, share: float = HEAV
     checkpointed (one row per node) and the total is one scalar brought to
     the driver.
     """
-    per_node = materialize(counts.node_alarm_counts(_typed(spark, tables_dir, ["node", "alarm"])))
+    per_node = materialize(counts.node_alarm_counts(_typed(spark, tables_dir, ["node", "alarm"], typed_table=typed_table)))
     total = per_node.agg(F.sum("cnt")).first()[0] or 0
     return per_node.where(F.col("cnt") >= F.lit(share * total)).select(
         F.col("key").alias("node"), F.col("cnt").cast("double").alias("est_cnt")
@@ -268,9 +268,9 @@ def heavy_hitter_nodes(spark: SparkSession, tables_dir: str, share: float = HEAV
 
 def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
                               quantiles: list[float] = LATENESS_QUANTILES,
-                              accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+                              accuracy: int = QUANTILE_ACCURACY, typed_table: str | None = None) -> DataFrame:
     """Quantiles of arrival lateness (arrival minus event time, seconds) from a mergeable sketch."""
-    t = _typed(spark, tables_dir, ["timestamp", "utc_time"]).where(F.col("utc_time").isNotNull())
+    t = _typed(spark, tables_dir, ["timestamp", "utc_time"], typed_table=typed_table).where(F.col("utc_time").isNotNull())
     late = F.timestamp_diff("MICROSECOND", F.col("utc_time"), instant_to_utc(F.col("timestamp"))) / F.lit(1e6)
     qs = t.select(late.alias("s")).agg(
         F.percentile_approx("s", quantiles, accuracy).alias("v")
@@ -279,9 +279,9 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
                                            F.col("v").alias("lateness_seconds"))))
 
 
-def incident_node_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incident_node_groups(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Nodes linked transitively through shared incidents: component id and size per node."""
-    t = _typed(spark, tables_dir, ["parsed", "node", "incident"])
+    t = _typed(spark, tables_dir, ["parsed", "node", "incident"], typed_table=typed_table)
     edges = t.where(
         F.col("parsed") & F.col("node").isNotNull() & ~F.col("node").rlike(r"^\s*$") & F.col("incident").isNotNull()
     ).select("node", "incident").distinct()
@@ -291,20 +291,20 @@ def incident_node_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def hourly_type_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_type_series(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """(alarm, t, cnt): records per alarm type and UTC hour start, valid event times only."""
-    t = _typed(spark, tables_dir, ["alarm", "hour24"]).where(F.col("alarm").isNotNull() & F.col("hour24").isNotNull())
+    t = _typed(spark, tables_dir, ["alarm", "hour24"], typed_table=typed_table).where(F.col("alarm").isNotNull() & F.col("hour24").isNotNull())
     return t.groupBy("alarm", F.to_timestamp_ntz("hour24").alias("t")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def alarm_count_forecast(spark: SparkSession, tables_dir: str, last_day=None) -> DataFrame:
+def alarm_count_forecast(spark: SparkSession, tables_dir: str, last_day=None, typed_table: str | None = None) -> DataFrame:
     """Forecast each alarm type's hourly counts for the day after ``last_day``.
 
     By default ``last_day`` is the UTC day of the latest valid event time.
     The hourly series is checkpointed (one row per type and hour) so the
     latest day and the profile read it once.
     """
-    hourly = materialize(hourly_type_series(spark, tables_dir))
+    hourly = materialize(hourly_type_series(spark, tables_dir, typed_table=typed_table))
     if last_day is None:
         latest = hourly.agg(F.max("t")).first()[0]
         if latest is None:
@@ -313,9 +313,9 @@ def alarm_count_forecast(spark: SparkSession, tables_dir: str, last_day=None) ->
     return seasonal_forecast(hourly, last_day)
 
 
-def node_alarm_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def node_alarm_profile_clusters(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Nodes clustered by the mix of alarm types they raise: node, cluster, records, dominant type."""
-    return cluster_nodes(node_type_counts(spark, tables_dir))
+    return cluster_nodes(node_type_counts(spark, tables_dir, typed_table=typed_table))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

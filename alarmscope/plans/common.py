@@ -2,10 +2,9 @@
 
 By default every plan parses the raw record topic (one parse per record,
 de-duplicated by position). A team running many analytics parses once with
-``parse_alarms`` into a day-partitioned typed table and sets the session
-option ``spark.alarmscope.typedTable`` to its path; the plans then read the
-typed columns they need from that table instead of parsing again (a table
-lacking a column they need is passed over). Plans that need the raw payload
+``parse_alarms`` into a day-partitioned typed table and passes its path as
+``typed_table``; a plan then reads the typed columns it needs from that table
+instead of parsing again (a table lacking a column it needs is passed over). Plans that need the raw payload
 text (rejects, copies, arrival volume) always read the topic.
 """
 
@@ -19,20 +18,17 @@ from alarmscope.operators.records import POSITION, distinct_typed
 from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
-# Session option naming a typed table written by ``parse_alarms``.
-TYPED_TABLE_OPTION = "spark.alarmscope.typedTable"
 
 
 def typed_rows(spark: SparkSession, tables_dir: str, columns: list[str],
-               extra_fields: tuple[str, ...] = ()) -> DataFrame:
+               extra_fields: tuple[str, ...] = (), typed_table: str | None = None) -> DataFrame:
     """One typed row per (partition, offset) with ``columns`` (plus the position).
 
     ``columns`` may include ``incident``, derived from the payload's alarm group.
     """
-    stored = spark.conf.get(TYPED_TABLE_OPTION, None)
     wanted = list(dict.fromkeys(POSITION + columns))
-    if stored and not extra_fields:
-        table = spark.read.parquet(stored)
+    if typed_table and not extra_fields:
+        table = spark.read.parquet(typed_table)
         if set(wanted) <= set(table.columns):
             return table.select(*wanted)
     if "incident" in columns:

@@ -59,51 +59,51 @@ RECOUNT_START = "2025-02-01 00:00:00"
 RECOUNT_END = "2025-02-08 00:00:00"
 
 
-def alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alarm_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """All-time number of records per alarm type."""
-    typed = typed_rows(spark, tables_dir, ["alarm"])
+    typed = typed_rows(spark, tables_dir, ["alarm"], typed_table=typed_table)
     return counts.alarm_counts(typed)
 
 
-def node_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def node_alarm_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """All-time number of records per node, among records naming a node and an alarm."""
-    typed = typed_rows(spark, tables_dir, ["node", "alarm"])
+    typed = typed_rows(spark, tables_dir, ["node", "alarm"], typed_table=typed_table)
     return counts.node_alarm_counts(typed)
 
 
-def hourly_alarm_counts_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_alarm_counts_12h(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """ERA015 records per hour label on the 12-hour clock the published topic uses."""
-    typed = typed_rows(spark, tables_dir, ["alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["alarm", "hour12"], typed_table=typed_table)
     return counts.hourly_alarm_counts(typed, clock="12h")
 
 
-def hourly_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_alarm_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """ERA015 records per real UTC hour, late records included."""
-    typed = typed_rows(spark, tables_dir, ["alarm", "hour24"])
+    typed = typed_rows(spark, tables_dir, ["alarm", "hour24"], typed_table=typed_table)
     return counts.hourly_alarm_counts(typed, clock="24h")
 
 
-def all_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_counts(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """The three counts from one scan: (topic, key, cnt)."""
-    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"], typed_table=typed_table)
     return counts.all_counts(typed)
 
 
-def count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_changelog(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """The running total each record publishes in each count it enters.
 
     Records are taken in arrival order (timestamp, partition, offset); a
     record's total in a count is the number of records with its key up to and
     including itself.
     """
-    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"], typed_table=typed_table)
     entries = counts.count_keys(typed).select("topic", "key", "timestamp", "partition", "offset")
     logged = running_count(entries, ["topic", "key"], ["timestamp", "partition", "offset"])
     return logged.select("topic", "partition", "offset", "key", "cnt")
 
 
 def recount_arrival_window(spark: SparkSession, tables_dir: str,
-                           start: str = RECOUNT_START, end: str = RECOUNT_END) -> DataFrame:
+                           start: str = RECOUNT_START, end: str = RECOUNT_END, typed_table: str | None = None) -> DataFrame:
     """The three counts over only the records that arrived in [start, end) UTC.
 
     The arrival filter is a plain range on ``timestamp`` so it reaches the
@@ -111,6 +111,6 @@ def recount_arrival_window(spark: SparkSession, tables_dir: str,
     """
     start_ts = F.lit(f"{start}Z").cast("timestamp")
     end_ts = F.lit(f"{end}Z").cast("timestamp")
-    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour12"], typed_table=typed_table)
     typed = typed.where((F.col("timestamp") >= start_ts) & (F.col("timestamp") < end_ts))
     return counts.all_counts(typed)

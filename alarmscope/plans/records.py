@@ -26,9 +26,9 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RECORDS)
 
 
-def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_records(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """One typed alarm row per distinct (partition, offset)."""
-    return typed_rows(spark, tables_dir, TYPED_OUTPUT)
+    return typed_rows(spark, tables_dir, TYPED_OUTPUT, typed_table=typed_table)
 
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
@@ -68,9 +68,9 @@ def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None
     return spark.read.parquet(path).select(*TYPED_OUTPUT)
 
 
-def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payload_quality_report(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Records counted by parse outcome, node and alarm presence, and event-time state."""
-    typed = typed_rows(spark, tables_dir, ["parsed", "node", "alarm", "event_time", "utc_time"])
+    typed = typed_rows(spark, tables_dir, ["parsed", "node", "alarm", "event_time", "utc_time"], typed_table=typed_table)
     state = (
         F.when(F.col("utc_time").isNotNull(), "valid")
         .when(F.col("event_time").isNotNull(), "invalid")
@@ -85,9 +85,9 @@ def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, tables_dir: str,
-                 threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
+                 threshold_seconds: int = LATE_THRESHOLD_SECONDS, typed_table: str | None = None) -> DataFrame:
     """Records that reached the topic ``threshold_seconds`` or more after their event."""
-    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour24", "utc_time"])
+    typed = typed_rows(spark, tables_dir, ["timestamp", "node", "alarm", "hour24", "utc_time"], typed_table=typed_table)
     late_us = F.timestamp_diff("MICROSECOND", F.col("utc_time"), instant_to_utc(F.col("timestamp")))
     out = typed.where(F.col("utc_time").isNotNull()).withColumn(
         "lateness_seconds", F.floor(late_us / F.lit(1_000_000)).cast("bigint")

@@ -57,9 +57,9 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def count_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_job_restart(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Totals after a restart: saved totals plus the records at or after each resume point."""
-    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"])
+    typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"], typed_table=typed_table)
     resume = small_side(resume_points(spark, tables_dir))
     fresh = typed.join(resume, "partition", "left").where(
         F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
@@ -73,10 +73,10 @@ def count_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_reconciliation(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Keys whose published total differs from a fresh recount of the raw records."""
     published = series.latest_values(series.decoded_updates(read_table(spark, tables_dir, "count_updates")))
-    recount = counts.all_counts(typed_rows(spark, tables_dir, ["node", "alarm", "hour12"]))
+    recount = counts.all_counts(typed_rows(spark, tables_dir, ["node", "alarm", "hour12"], typed_table=typed_table))
     both = published.withColumnRenamed("cnt", "published").join(
         recount.withColumnRenamed("cnt", "recounted"), ["topic", "key"], "full"
     )

@@ -35,17 +35,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def run_counting(spark: SparkSession, servers: str, root: str) -> list[StreamingQuery]:
-    """The counting application: three running counts published to their topics, plus a reject log.
+def run_counting(spark: SparkSession, servers: str, root: str) -> StreamingQuery:
+    """The counting application: three running counts published to their topics, and a table of rejected records.
 
-    A live subscription never repeats a position, so no arrival-time de-duplication is needed.
+    A live subscription never repeats a position, so none need be remembered.
     """
     records = kafka_records(spark, servers)
-    counts_q = counting.start_counts(records, kafka_publisher(servers), f"{root}/{counting.JOB_NAME}",
-                                     dedupe_delay=None)
-    rejects_q = counting.start_reject_log(records, f"{root}/rejects", f"{root}/rejects-checkpoint",
-                                          dedupe_delay=None)
-    return [counts_q, rejects_q]
+    return counting.start_counts(records, kafka_publisher(servers), f"{root}/{counting.JOB_NAME}",
+                                 deduplicate=False, rejects=f"{root}/rejects")
 
 
 def run_serving(spark: SparkSession, servers: str, root: str) -> StreamingQuery:
@@ -74,15 +71,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"alarmscope-{args.app}").getOrCreate()
     use_rocksdb_state(spark)
     if args.app == "count":
-        queries = run_counting(spark, args.servers, args.root)
+        query = run_counting(spark, args.servers, args.root)
     elif args.app == "serve":
-        queries = [run_serving(spark, args.servers, args.root)]
+        query = run_serving(spark, args.servers, args.root)
     else:
         if not args.landing:
             parser.error("ingest needs --landing")
-        queries = [run_ingest(spark, args.servers, args.root, args.landing)]
-    for q in queries:
-        q.awaitTermination()
+        query = run_ingest(spark, args.servers, args.root, args.landing)
+    query.awaitTermination()
 
 
 if __name__ == "__main__":

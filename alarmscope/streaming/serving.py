@@ -1,17 +1,19 @@
 """Streaming serve job: count-topic updates in, three key-sorted series tables out.
 
 Every non-empty micro-batch (empty ones are skipped, so no series exists
-before the first update):
-
-1. stores its decoded updates under ``updates/batch_id=N`` (the audit table),
-   leaving out re-delivered ones: offsets rise within a topic partition, so an
-   update at or below the highest offset already stored for its (topic,
-   partition) was seen before; those marks are one row per topic partition;
-2. merges them into the totals of the previous batch, kept in two alternating
-   slots so the previous version is never overwritten while it is read; the
-   merge keeps each key's latest update by topic order, so a replay or any
-   batch split gives the same totals;
-3. rewrites the served series (types, nodes, padded hours) from the totals.
+before the first update) writes under the job's folder:
+
+1. ``updates/batch_id=N``: its decoded updates, the audit table;
+2. ``totals/batch_id=N``: the totals of the last finished batch merged with
+   them. The merge keeps each key's latest update by topic order, so updates that
+   come twice or out of order give the same totals;
+3. ``series/batch_id=N``: the served series (types, nodes, padded hours);
+4. ``finished/batch_id=N``: a marker, written last.
+
+Nothing is ever overwritten but the folders of a batch that failed half way.
+Readers take the newest finished batch, so they never meet a missing or half-written
+table, and a restart goes on from it. Once a batch is finished, the
+totals and series of the one before the last are removed, if this run wrote them.
 
 Totals hold one row per key, so each batch costs work in proportion to keys
 and to the batch, never to the whole history.
@@ -19,69 +21,46 @@ and to the batch, never to the whole history.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.operators import series
 from alarmscope.operators.counts import COUNT_TOPICS
+from alarmscope.session import hadoop_path
 
 
-def _previous_totals(spark, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        slots = spark.read.parquet(f"{root}/totals").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return None
-    latest = slots.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return slots.where(F.col("batch_id") == latest).drop("batch_id", "slot")
-
-
-def _previous_marks(spark, root: str, batch_id: int) -> dict:
-    try:
-        slots = spark.read.parquet(f"{root}/marks").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return {}
-    latest = slots.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return {}
-    rows = slots.where(F.col("batch_id") == latest).collect()
-    return {(r["topic"], r["partition"]): r["high_offset"] for r in rows}
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches whose tables are complete, in order."""
+    fs, path = hadoop_path(spark, f"{root}/finished")
+    if not fs.exists(path):
+        return []
+    return sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path) if "=" in s.getPath().getName())
 
 
 def refresh_batch(root: str, topics: list[str] = COUNT_TOPICS):
     """foreachBatch body of the serve job, writing under ``root``."""
+    written: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        marks = _previous_marks(spark, root, batch_id)
-        decoded = series.decoded_updates(batch)
-        if marks:
-            seen = spark.createDataFrame(
-                [(t, p, o) for (t, p), o in marks.items()], "topic STRING, partition INT, _mark BIGINT"
-            )
-            decoded = decoded.join(F.broadcast(seen), ["topic", "partition"], "left").where(
-                F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
-            ).drop("_mark")
-        decoded.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        earlier = [b for b in finished_batches(spark, root) if b < batch_id]
+        previous = spark.read.parquet(f"{root}/totals/batch_id={earlier[-1]}") if earlier else None
+        series.decoded_updates(batch).write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
         stored = spark.read.parquet(f"{root}/updates/batch_id={batch_id}")
-        for r in stored.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect():
-            marks[(r["topic"], r["partition"])] = max(r["o"], marks.get((r["topic"], r["partition"]), r["o"]))
-        totals = series.merge_updates(_previous_totals(spark, root, batch_id), stored)
-        slot = batch_id % 2
-        (totals.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{root}/totals/slot={slot}"))
-        current = spark.read.parquet(f"{root}/totals/slot={slot}").drop("batch_id", "slot")
-        served = series.series_from_totals(current, topics)
-        served.write.mode("overwrite").partitionBy("series").parquet(f"{root}/series")
-        (spark.createDataFrame([(t, p, o) for (t, p), o in sorted(marks.items())],
-                               "topic STRING, partition INT, high_offset BIGINT")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{root}/marks/slot={slot}"))
+        series.merge_updates(previous, stored).write.mode("overwrite").parquet(f"{root}/totals/batch_id={batch_id}")
+        totals = spark.read.parquet(f"{root}/totals/batch_id={batch_id}")
+        series.series_from_totals(totals, topics).write.mode("overwrite").parquet(f"{root}/series/batch_id={batch_id}")
+        fs, marker = hadoop_path(spark, f"{root}/finished/batch_id={batch_id}")
+        fs.mkdirs(marker)
+        written.append(batch_id)
+        # The last two stay: a reader may just have begun on the one before.
+        while len(written) > 2:
+            old = written.pop(0)
+            for table in ("totals", "series"):
+                fs.delete(hadoop_path(spark, f"{root}/{table}/batch_id={old}")[1], True)
 
     return run
 
@@ -95,13 +74,16 @@ def start_series_refresh(updates: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
-def read_series(spark, root: str) -> DataFrame:
-    """The served series as (series, position, key, cnt)."""
-    return spark.read.parquet(f"{root}/series").select("series", "position", "key", "cnt")
+def read_series(spark: SparkSession, root: str) -> DataFrame:
+    """The served series of the newest finished batch as (series, position, key, cnt)."""
+    found = finished_batches(spark, root)
+    if not found:
+        return spark.createDataFrame([], "series STRING, position INT, key STRING, cnt BIGINT")
+    return spark.read.parquet(f"{root}/series/batch_id={found[-1]}").select("series", "position", "key", "cnt")
 
 
-def read_audit(spark, root: str) -> DataFrame:
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every consumed update once: (topic, partition, offset, key, cnt, valid, timestamp)."""
     return spark.read.parquet(f"{root}/updates").select(
         "topic", "partition", "offset", "key", "cnt", "valid", "timestamp"
-    )
+    ).dropDuplicates(["topic", "partition", "offset"])

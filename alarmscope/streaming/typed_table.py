@@ -1,99 +1,31 @@
 """Streaming job that keeps the typed alarm table current.
 
-Each micro-batch is parsed once and appended to a Parquet table partitioned
-by UTC day. Within a topic partition, offsets rise with arrival, so a row at
-or below the highest offset already stored for its partition is a
-re-delivery: the job keeps that high-water mark per partition (one row per
-topic partition) and drops such rows, then de-duplicates the rest within the
-batch. The mark is kept in two alternating slots tagged with the batch id, so
-a replayed batch reads the mark its predecessor left, never its own.
-
-A batch commits its files atomically. If it fails after its files commit but
-before its mark does, the replay finds those rows above the old mark and
-would append them again; an anti-join against the rows the same batch id
-already wrote (found by its ``batch_id`` column) closes that gap cheaply.
+Each new record is parsed once and appended to a Parquet table partitioned by UTC
+day. The stream remembers every position it has taken, so records that arrive out
+of order are kept and re-delivered ones are dropped, whatever the batch split. The
+file sink commits each batch exactly once; readers through Spark see committed
+files only.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.functions.times import utc_day
-from alarmscope.operators.records import TYPED_COLUMNS, distinct_records, typed_alarms
-from alarmscope.session import small_side
+from alarmscope.operators.records import POSITION, TYPED_COLUMNS, typed_alarms
 
 # Day partition value of rows without a valid event time.
 NO_DAY = "none"
 
 
-def _day_key(utc: F.Column) -> F.Column:
-    return F.coalesce(utc_day(utc).cast("string"), F.lit(NO_DAY))
-
-
-def typed_batch(records: DataFrame) -> DataFrame:
-    """Typed rows of one batch of raw records, one per position, with their day key."""
-    typed = typed_alarms(records, keep=["partition", "offset"]).select("partition", "offset", *TYPED_COLUMNS)
-    return distinct_records(typed).withColumn("day", _day_key(F.col("utc_time")))
-
-
-def _read(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _previous_marks(spark, marks: str, batch_id: int) -> DataFrame | None:
-    slots = _read(spark, marks)
-    if slots is None:
-        return None
-    slots = slots.where(F.col("batch_id") < batch_id)
-    latest = slots.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return slots.where(F.col("batch_id") == latest).select("partition", "high_offset")
-
-
-def append_new(table: str, marks: str):
-    """foreachBatch body: append the batch's new positions to ``table``; keep marks in ``marks``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = typed_batch(batch)
-        prev = _previous_marks(spark, marks, batch_id)
-        if prev is not None:
-            rows = rows.join(small_side(prev), "partition", "left").where(
-                F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))
-            ).drop("high_offset")
-        stored = _read(spark, table)
-        if stored is not None and "batch_id" in stored.columns:
-            mine = stored.where(F.col("batch_id") == batch_id).select("partition", "offset")
-            rows = rows.join(mine, ["partition", "offset"], "left_anti")
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            # Marks are one row per topic partition: fixed on the driver before the
-            # write, so nothing re-reads the batch after its own rows are stored.
-            marks_now = {r["partition"]: r["high_offset"] for r in (prev.collect() if prev is not None else [])}
-            for r in rows.groupBy("partition").agg(F.max("offset").alias("high_offset")).collect():
-                marks_now[r["partition"]] = max(r["high_offset"], marks_now.get(r["partition"], r["high_offset"]))
-            rows.write.mode("append").partitionBy("day").parquet(table)
-            (spark.createDataFrame(sorted(marks_now.items()), "partition INT, high_offset BIGINT")
-             .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").parquet(f"{marks}/slot={batch_id % 2}"))
-        finally:
-            rows.unpersist()
-
-    return run
-
-
-def start_typed_table(records: DataFrame, table: str, checkpoint: str, marks: str | None = None,
-                      available_now: bool = False) -> StreamingQuery:
+def start_typed_table(records: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the job that parses each new raw record once into ``table``."""
-    marks = marks or f"{checkpoint}/offset-marks"
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_new(table, marks))
+    typed = typed_alarms(records, keep=POSITION).select(*POSITION, *TYPED_COLUMNS).dropDuplicates(POSITION)
+    rows = typed.withColumn("day", F.coalesce(utc_day(F.col("utc_time")).cast("string"), F.lit(NO_DAY)))
+    writer = (rows.writeStream.format("parquet").partitionBy("day").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

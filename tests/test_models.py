@@ -6,15 +6,15 @@ import datetime as dt
 
 import pandas as pd
 
-from alarmscope.operators.forecast import DECAY, HISTORY_DAYS, seasonal_forecast
+from alarmscope.operators.forecast import DECAY, seasonal_forecast
 from alarmscope.operators.profiles import cluster_nodes
 from alarmscope.plans import analytics
 
 
 def _brute_force(hourly: pd.DataFrame, last_day: dt.date) -> dict:
-    total = sum(DECAY**a for a in range(HISTORY_DAYS))
     hourly = hourly.assign(day=hourly.t.dt.date, hod=hourly.t.dt.hour)
-    recent = hourly[(hourly.day <= last_day) & (hourly.day > last_day - dt.timedelta(days=HISTORY_DAYS))]
+    recent = hourly[hourly.day <= last_day]
+    total = sum(DECAY**a for a in range((last_day - recent.day.min()).days + 1))
     out = {}
     for alarm in recent.alarm.unique():
         for hod in range(24):
@@ -26,7 +26,7 @@ def _brute_force(hourly: pd.DataFrame, last_day: dt.date) -> dict:
 
 def test_forecast_matches_brute_force_and_beats_naive_on_held_out_day(spark, data_root):
     """The forecast is an expected count, so it is scored by squared error (which a
-    mean minimises) on the last complete day, against predicting no alarms."""
+    mean minimises) on the last complete day, against no alarms and against repeating the day before."""
     tables = f"{data_root}/sf0.01"
     hourly = analytics.hourly_type_series(spark, tables)
     pdf = hourly.toPandas()
@@ -42,7 +42,9 @@ def test_forecast_matches_brute_force_and_beats_naive_on_held_out_day(spark, dat
     keys = set(got) | set(actual)
     mse = sum((got.get(k, 0.0) - actual.get(k, 0)) ** 2 for k in keys) / len(keys)
     mse_zero = sum(actual.get(k, 0) ** 2 for k in keys) / len(keys)
-    assert mse < mse_zero
+    before = {(r.alarm, r.t.hour): r.cnt for r in pdf[pdf.t.dt.date == train_end].itertuples()}
+    mse_repeat = sum((before.get(k, 0) - actual.get(k, 0)) ** 2 for k in keys | set(before)) / len(keys | set(before))
+    assert mse < mse_zero and mse < mse_repeat
 
 
 def test_clusters_separate_distinct_profiles(spark):

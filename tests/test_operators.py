@@ -76,3 +76,19 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node STRING, incident STRING")
     got = {r.node: r.group_id for r in connected_components(df, "node", "incident").collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain_in_random_order_settle_in_few_rounds(spark, monkeypatch):
+    import random
+
+    from alarmscope.operators import graph
+
+    rounds = []
+    small_star = graph._small_star
+    monkeypatch.setattr(graph, "_small_star", lambda e: rounds.append(1) or small_star(e))
+    nodes = list(range(10_000))
+    random.Random(1).shuffle(nodes)
+    edges = spark.createDataFrame(list(zip(nodes[:-1], nodes[1:])) + [(20_000, 20_001), (5, 5)], "a long, b long")
+    found = {r.vertex: r.component for r in graph.edge_components(edges, "a", "b").collect()}
+    assert found == {n: 0 for n in nodes} | {20_000: 20_000, 20_001: 20_000}
+    assert len(rounds) <= 20

@@ -25,6 +25,11 @@ PAYLOADS = [
     ("{'vnocAlarmID':'ERA015'}", False, False, False),
     ('[{"vnocAlarmID":"ERA015"}]', False, False, False),
     ('{"vnocAlarmID":"ERA015",', False, False, False),
+    ('{"vnocAlarmID":"ERA015"} trailing', False, False, False),
+    ('{"vnocAlarmID":"ERA015"}{"vnocAlarmID":"ERA015"}', False, False, False),
+    ('{"vnocAlarmID":"ERA015"} }', False, False, False),
+    ('{"vnocAlarmID":"ERA015","x":NaN}', False, False, False),
+    (' {"vnocAlarmID":"ERA015"} \n', True, False, False),
     ("", False, False, False),
     (None, False, False, False),
 ]
@@ -46,6 +51,9 @@ def test_numbers_keep_their_json_text_and_strings_stay_untrimmed(spark):
     df = spark.createDataFrame([('{"vnocAlarmID":15,"affectedNode":" RB1 "}',)], "value STRING")
     row = typed_alarms(df, keep=[]).first()
     assert row.alarm == "15" and row.node == " RB1 " and row.parsed
+    texts = ["1.50", "1e3", "-0.10", "12345678901234567890"]
+    df = spark.createDataFrame([('{"x":1.5,"vnocAlarmID": %s}' % t,) for t in texts], "value STRING")
+    assert [r.alarm for r in typed_alarms(df, keep=[]).collect()] == texts
 
 
 # (event time text, 24-hour label, 12-hour label)
@@ -96,7 +104,7 @@ def test_fraction_is_truncated_to_microseconds(spark):
 
 def test_hour_keys_clamp_the_day_and_reject_bad_shapes(spark):
     keys = ["2025-02-30 10:00:00", "2020-01-01 00:00:00", "junk", "2025-01-01T10:00:00",
-            "2025-01-01 10:00", "", "2025-13-01 10:00:00", "2025-01-01 10:00:00 "]
+            "2025-01-01 10:00", "", "2025-13-01 10:00:00", "2025-01-01 10:00:00 ", "2025-01-01 10:00:00\n"]
     df = spark.createDataFrame([(k,) for k in keys], "k STRING")
     t = parse_hour_key(F.col("k"))
     got = {r.k: (r.t, r.prev, r.next) for r in df.select(

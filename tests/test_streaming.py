@@ -17,6 +17,11 @@ from alarmscope.streaming.topics import final_totals, folder_publisher, read_pub
 from tests.compare import diff
 
 
+def _set_age(path: str, order: int) -> None:
+    """A file stream takes files by modification time, so each gets a time of its own."""
+    os.utime(path, (1_700_000_000 + order,) * 2)
+
+
 def _chunks(table_path: str, out_dir: str, parts: int, order: str, first: int = 0, last: int | None = None):
     """Write a captured table as ``parts`` files in ``order``, keeping files first..last."""
     t = pq.read_table(table_path).sort_by([(order, "ascending")])
@@ -25,6 +30,7 @@ def _chunks(table_path: str, out_dir: str, parts: int, order: str, first: int =
     for i in range(parts)[first:last]:
         path = os.path.join(out_dir, f"part-{i:04d}.parquet")
         pq.write_table(t.slice(i * step, step), path)
+        _set_age(path, i)
         written.append(path)
     return written
 
@@ -140,6 +146,7 @@ def test_watermarked_hours_close_and_drop_records_later_than_the_allowance(spark
             "timestamp": pa.array([arrival] * len(rows), pa.timestamp("us", tz="UTC")),
         })
         pq.write_table(table, os.path.join(src, name))
+        _set_age(os.path.join(src, name), int(name[5]))
 
     write("part-0.parquet", [(0, "2025-01-01T10:05:00Z"), (1, "2025-01-01T11:05:00Z"), (2, "2025-01-01T20:30:00Z")])
     write("part-1.parquet", [(4, "2025-01-01T21:30:00Z")])
@@ -211,3 +218,57 @@ def test_count_job_on_the_rocksdb_state_store(spark, data_root):
             spark.conf.set(STATE_PROVIDER_OPTION, before)
     got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
     assert diff(got[["topic", "key", "cnt"]], counting.all_counts(spark, tables).toPandas()) == ""
+
+
+def test_count_job_and_typed_table_keep_records_that_arrive_out_of_order(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="shuffled-src-")
+    root = tempfile.mkdtemp(prefix="shuffled-out-")
+    for order, path in enumerate(reversed(_chunks(f"{tables}/metadata_records.parquet", src, 5, "timestamp"))):
+        _set_age(path, order)
+    _run_counts(spark, src, root)
+    got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
+    assert diff(got[["topic", "key", "cnt"]], counting.all_counts(spark, tables).toPandas()) == ""
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    typed_table.start_typed_table(stream, f"{root}/table", f"{root}/typed-ckpt", available_now=True).awaitTermination()
+    got = typed_table.read_typed_table(spark, f"{root}/table").toPandas()
+    assert diff(got, records.typed_records(spark, tables).toPandas()) == ""
+
+
+def test_count_job_sets_rejected_records_aside_once(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="rejects-src-")
+    root = tempfile.mkdtemp(prefix="rejects-out-")
+    _chunks(f"{tables}/metadata_records.parquet", src, 3, "timestamp")
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    count_job.start_counts(stream, folder_publisher(f"{root}/topics"), f"{root}/ckpt", available_now=True,
+                           rejects=f"{root}/rejects").awaitTermination()
+    got = spark.read.parquet(f"{root}/rejects").select("stage", "source", "raw").toPandas()
+    want = records.rejected_records(spark, tables).where(F.col("stage").isin("payload", "event_time"))
+    assert diff(got, want.select("stage", "source", "raw").toPandas()) == ""
+
+
+def test_series_refresh_survives_empty_batches_and_a_failed_write(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="refresh-out-")
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(f"{tables}/count_updates.parquet")
+    parts = [updates.where(F.pmod(F.xxhash64("partition", "offset"), F.lit(3)) == i) for i in range(3)]
+    serve_job.refresh_batch(root)(parts[0], 0)
+    serve_job.refresh_batch(root)(parts[0].limit(0), 1)
+    # Batch 2 stopped after its totals were half written; nothing marks it as finished.
+    parts[1].limit(1).write.parquet(f"{root}/totals/batch_id=2")
+    assert serve_job.finished_batches(spark, root) == [0]
+    restarted = serve_job.refresh_batch(root)
+    for batch_id, part in ((2, parts[1]), (3, parts[2]), (4, parts[0]), (5, parts[1])):
+        restarted(part, batch_id)
+    assert diff(serve_job.read_series(spark, root).toPandas(), serving.served_series(spark, tables).toPandas()) == ""
+
+
+def test_late_records_are_dropped_by_the_registered_hourly_run(spark, data_root):
+    from alarmscope.plans import streaming_runs
+
+    tables = f"{data_root}/sf0.01"
+    got = {r.key: r.cnt for r in streaming_runs.watermarked_hourly_counts(spark, tables).collect()}
+    full = {r.key: r.cnt for r in counting.hourly_alarm_counts(spark, tables).collect()}
+    assert got and all(n <= full[k] for k, n in got.items())
+    assert any(n < full[k] for k, n in got.items()) and any(n == full[k] for k, n in got.items())

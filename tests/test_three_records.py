@@ -1,7 +1,6 @@
 """Three sample alarms in order: the update sequence each count publishes, on both clocks.
 
-The records are made-up sample alarms (all eleven string fields of the payload),
-sent one after another with no key.
+The records are made up for this test and sent one after another with no key.
 """
 
 from __future__ import annotations
@@ -21,29 +20,24 @@ from alarmscope.sources.tables import RECORD_SCHEMA
 from alarmscope.streaming import counting as count_job
 from alarmscope.streaming.topics import folder_publisher, read_published
 
-MO = "SubNetwork=Osijek,MeContext=LX000228,ManagedElement=LX000228,ENodeBFunction=1,NbIotCell=gracani"
 
 
 def _payload(node, alarm, time):
-    return json.dumps({
-        "affectedNode": node, "affectedSite": "LX000228", "alarmCategory": "FAULT",
-        "alarmGroup": f"003--936265541-{MO}-1469856", "alarmCSN": "1469856", "alarmID": "9175114",
-        "alarmMO": MO, "alarmNotificationType": "Major", "alarmLastSeqNo": "1469856",
-        "alarmEventTime": time, "vnocAlarmID": alarm,
-    }, separators=(",", ":"))
+    return json.dumps({"affectedNode": node, "vnocAlarmID": alarm, "alarmEventTime": time, "alarmNotificationType": "Minor"})
 
 
+# Alarms, nodes and times made up for this test.
 RECORDS = [
-    _payload("LX000228", "ERA015", "2020-01-21T22:47:28+02:00"),
-    _payload("LX000220", "ERA010", "2020-01-21T22:50:28+02:00"),
-    _payload("LX000220", "ERA015", "2020-01-21T22:57:28+02:00"),
+    _payload("TEST-NODE-7", "ERA015", "2023-06-04T19:05:00-03:00"),
+    _payload("TEST-NODE-3", "ERA002", "2023-06-04T22:20:00Z"),
+    _payload("TEST-NODE-3", "ERA015", "2023-06-05T00:55:00+02:00"),
 ]
 EXPECTED = {
-    counts.ALARMS_COUNT_TOPIC: [("ERA015", 1), ("ERA010", 1), ("ERA015", 2)],
-    counts.NODES_ALARMS_COUNT_TOPIC: [("LX000228", 1), ("LX000220", 1), ("LX000220", 2)],
+    counts.ALARMS_COUNT_TOPIC: [("ERA015", 1), ("ERA002", 1), ("ERA015", 2)],
+    counts.NODES_ALARMS_COUNT_TOPIC: [("TEST-NODE-7", 1), ("TEST-NODE-3", 1), ("TEST-NODE-3", 2)],
 }
-HOUR_12H = "2020-01-21 08:00:00"
-HOUR_24H = "2020-01-21 20:00:00"
+HOUR_12H = "2023-06-04 10:00:00"
+HOUR_24H = "2023-06-04 22:00:00"
 
 
 def test_batch_changelog_gives_the_update_sequence(spark):
@@ -71,7 +65,9 @@ def test_stream_publishes_one_update_per_record_when_fed_one_record_per_batch(sp
             "key": pa.array([None], pa.binary()), "value": [value],
             "timestamp": pa.array([dt.datetime(2020, 1, 21, 21, i, tzinfo=dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
         })
-        pq.write_table(table, os.path.join(src, f"part-{i}.parquet"))
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # the stream takes files by age
     stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     count_job.start_counts(stream, folder_publisher(f"{root}/topics"), f"{root}/ckpt",
                            available_now=True).awaitTermination()

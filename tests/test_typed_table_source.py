@@ -7,7 +7,6 @@ import tempfile
 import pytest
 
 from alarmscope.plans import analytics, counting, records, topic_health
-from alarmscope.plans.common import TYPED_TABLE_OPTION
 from tests.compare import diff
 
 PLANS = [
@@ -29,11 +28,7 @@ def typed_table(spark, data_root):
 def test_plans_read_the_stored_typed_table(spark, data_root, typed_table, plan):
     tables = f"{data_root}/odd"
     parsed = plan(spark, tables).toPandas()
-    spark.conf.set(TYPED_TABLE_OPTION, typed_table)
-    try:
-        stored = plan(spark, tables).toPandas()
-    finally:
-        spark.conf.unset(TYPED_TABLE_OPTION)
+    stored = plan(spark, tables, typed_table=typed_table).toPandas()
     assert diff(stored, parsed) == ""
 
 
@@ -43,10 +38,6 @@ def test_parse_alarms_refuses_to_replace_a_table(spark, data_root, typed_table):
 
 
 def test_no_json_parse_when_reading_the_stored_table(spark, data_root, typed_table):
-    spark.conf.set(TYPED_TABLE_OPTION, typed_table)
-    try:
-        df = counting.hourly_alarm_counts(spark, f"{data_root}/odd")
-        text = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset(TYPED_TABLE_OPTION)
+    df = counting.hourly_alarm_counts(spark, f"{data_root}/odd", typed_table=typed_table)
+    text = df._jdf.queryExecution().executedPlan().toString()
     assert "from_json" not in text and "metadata_records" not in text
