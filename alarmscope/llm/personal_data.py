@@ -76,6 +76,17 @@ def regular_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _plausible(kind: str, found: str) -> bool:
+    """Whether a span that the model proposes passes the checks of its kind."""
+    digits = re.sub("[^0-9]", "", found)
+    least, most = DIGITS[kind]
+    if not least <= len(digits) <= most:
+        return False
+    if kind == "ip":
+        return ":" in found or bool(IP.fullmatch(found)) and all(map(_is_byte, found.split(".")))
+    return "@" in found if kind == "email" else kind == "phone" or _luhn(digits)
+
+
 def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
     """Spans of the words around digits and @, as runs of neighbouring words within a line."""
     for line in re.finditer(r"[^\n]+", text):
@@ -95,7 +106,7 @@ def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _merged(text: str, words: list[tuple[int, int]], labels) -> Iterator[tuple[str, int, int]]:
-    """Neighbouring words of one label as a span, without outer marks, if it has as many digits as its kind may."""
+    """Neighbouring words of one label as a span, without outer marks, if it passes the checks of its kind."""
     i = 0
     while i < len(words):
         j = i + 1
@@ -107,8 +118,7 @@ def _merged(text: str, words: list[tuple[int, int]], labels) -> Iterator[tuple[s
             start += len(piece) - len(piece.lstrip(EDGES.replace("(", "")))
             end -= len(piece) - len(piece.rstrip(EDGES))
             kind = KINDS[labels[i] - 1]
-            least, most = DIGITS[kind]
-            if start < end and least <= len(re.findall("[0-9]", text[start:end])) <= most and (kind != "email" or "@" in text[start:end]):
+            if start < end and _plausible(kind, text[start:end]):
                 yield kind, start, end
         i = j
 
