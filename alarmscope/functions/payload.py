@@ -19,6 +19,9 @@ ALARM_FIELD = "vnocAlarmID"
 EVENT_TIME_FIELD = "alarmEventTime"
 READ_FIELDS = {NODE_FIELD: "node", ALARM_FIELD: "alarm", EVENT_TIME_FIELD: "event_time"}
 
+# The site an alarm affects; read where a query asks for it.
+SITE_FIELD = "affectedSite"
+
 _CORRUPT = "_corrupt_record"
 _BODY, _END = "body", "end"
 _JSON_OPTIONS = {
@@ -91,7 +94,7 @@ def payload_fields(j: Column, ok: Column, value: Column, extra_fields: tuple[str
 
     ``ok`` is the payload's ``payload_ok`` flag; when false every field is
     null. Numbers and booleans become their JSON text. Extra fields are
-    returned as text only when they hold a JSON string.
+    returned as text only when they hold a JSON string; the site also when it is a number or boolean.
     """
     parts = [ok.alias("parsed")]
     for wire, name in READ_FIELDS.items():
@@ -100,6 +103,9 @@ def payload_fields(j: Column, ok: Column, value: Column, extra_fields: tuple[str
         if extra in READ_FIELDS:
             continue
         v = j.getField(_BODY).getField(extra)
+        if extra == SITE_FIELD:
+            parts.append(F.when(ok & ~_is_container(v), _field_text(j, value, extra)).alias(extra))
+            continue
         parts.append(
             F.when(ok & (F.schema_of_variant(v) == "STRING"), v.cast("string")).alias(extra)
         )

@@ -16,6 +16,7 @@ from alarmscope.functions.codecs import decode_key, decode_long
 from alarmscope.functions.times import hour_key, parse_hour_key
 from alarmscope.operators.counts import COUNT_TOPICS, HOUR_COUNT_TOPIC
 from alarmscope.operators.running import running_count
+from alarmscope.session import materialize
 
 # Default ordering of updates when choosing a key's last value.
 UPDATE_ORDER = ["offset", "timestamp", "partition"]
@@ -101,7 +102,7 @@ def merge_updates(totals: DataFrame | None, decoded: DataFrame, order: list[str]
 
 def served_series(decoded: DataFrame, topics: list[str] = COUNT_TOPICS) -> DataFrame:
     """The served series: latest totals, the hour topic padded, '' seeded, then positioned."""
-    return series_from_totals(latest_values(decoded), topics)
+    return series_from_totals(materialize(latest_values(decoded)), topics)
 
 
 def series_from_totals(totals: DataFrame, topics: list[str] = COUNT_TOPICS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alarmscope.functions.times import instant_to_utc, utc_day
 from alarmscope.operators import counts, envelopes, series
 from alarmscope.operators.records import typed_alarms
+from alarmscope.session import materialize
 from alarmscope.sources.tables import read_table
 
 LANDING = "landing_files"
@@ -87,13 +88,7 @@ def landing_to_series(spark: SparkSession, tables_dir: str,
     """
     recs = landing_records(spark, tables_dir, landing_dir)
     typed = typed_alarms(recs, keep=["path", "position"]).select("node", "alarm", "hour12")
-    totals = counts.all_counts(typed)
-    plain = totals.where(F.col("topic") != counts.HOUR_COUNT_TOPIC).select(
-        F.col("topic").alias("series"), "key", "cnt"
-    )
-    hours = series.padded_hours(totals.where(F.col("topic") == counts.HOUR_COUNT_TOPIC).select("key", "cnt"))
-    parts = plain.unionByName(hours.select(F.lit(counts.HOUR_COUNT_TOPIC).alias("series"), "key", "cnt"))
-    return series.positioned(series.with_empty_key(parts, counts.COUNT_TOPICS))
+    return series.series_from_totals(materialize(counts.all_counts(typed)))
 
 
 def rejected_files(spark: SparkSession, tables_dir: str,

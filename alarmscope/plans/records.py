@@ -39,21 +39,24 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
     typed.write.mode("errorifexists").partitionBy("utc_day").parquet(path)
 
 
+# Tasks among which the records of one day are dealt.
+DAY_BUCKETS = 16
+
+
 def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per position, range-partitioned by (utc_day, partition, offset).
+    """One typed row per position, hash-partitioned by day and a bucket of the position.
 
-    Each task then holds a contiguous run of days, so writing by day opens
-    about one file per task instead of one per task and day, and a busy day
-    is split by position. The range layout also serves the de-duplication on
-    position, so it costs no shuffle beyond the one de-duplication needs.
+    Each day then lies in at most ``DAY_BUCKETS`` tasks, so writing by day opens few
+    files, and a busy day is split by position. Copies of a position share both,
+    so the de-duplication needs no further shuffle.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(DAY_BUCKETS)).cast("int")
     typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset", "timestamp"],
                          extra_fields=(GROUP_FIELD,)).select(
         *TYPED_OUTPUT, "timestamp", incident_id(F.col(GROUP_FIELD)).alias("incident"),
         utc_day(F.col("utc_time")).alias("utc_day"),
     )
-    return typed.repartitionByRange(n, "utc_day", "partition", "offset").distinct()
+    return typed.withColumn("_bucket", bucket).repartition("utc_day", "_bucket").distinct().drop("_bucket")
 
 
 def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
