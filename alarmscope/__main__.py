@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from alarmscope.plans import analytics, counting, landing, records, serving, topic_health
+from alarmscope.plans import analytics, counting, incidents, landing, records, serving, topic_health
 
 # Batch queries by name; each takes (spark, tables_dir).
 BATCH_QUERIES = {
@@ -42,6 +42,8 @@ BATCH_QUERIES = {
     "ingest_landing_backfill": landing.ingest_landing_backfill,
     "landing_daily_summary": landing.landing_daily_summary,
     "landing_to_series": landing.landing_to_series,
+    "affected_site_counts": incidents.affected_site_counts,
+    "incident_report": incidents.incident_report,
     "hourly_counts_by_type": analytics.hourly_counts_by_type,
     "node_type_counts": analytics.node_type_counts,
     "daily_node_counts": analytics.daily_node_counts,
