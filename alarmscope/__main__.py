@@ -39,6 +39,7 @@ BATCH_QUERIES = {
     "envelope_scan": landing.envelope_scan,
     "envelope_validate": landing.envelope_validate,
     "duplicate_landing_files": landing.duplicate_landing_files,
+    "topic_replay_export": landing.topic_replay_export,
     "ingest_landing_backfill": landing.ingest_landing_backfill,
     "landing_daily_summary": landing.landing_daily_summary,
     "landing_to_series": landing.landing_to_series,

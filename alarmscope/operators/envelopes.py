@@ -31,31 +31,34 @@ def _element_fault(m: Column) -> Column:
     )
 
 
-def judge(content: Column) -> Column:
-    """``struct<valid, elements, reason, items>`` for a file's text.
+def judged(files: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and ``content`` of each file with (valid, elements, reason, payloads).
 
-    ``items`` holds the element maps of a valid file; ``reason`` names the
-    first fault found in an invalid one.
+    ``payloads`` holds the strings of a valid file in array order; ``reason``
+    names the first fault of an invalid one. The parse and the search for faults
+    are projections of their own and the verdict comes from a generator, so a
+    later filter on it never repeats them.
     """
-    read = F.from_json(framed(content), ENVELOPE_SCHEMA, _OPTIONS)
-    parsed = read["body"]
+    content, body = F.col("content"), F.col("_read.body")
+    read = files.select(*keep, "content", F.from_json(framed(content), ENVELOPE_SCHEMA, _OPTIONS).alias("_read"))
     faults = F.filter(
-        F.transform(parsed, lambda m, i: F.when(_element_fault(m).isNotNull(),
-                                               F.concat(F.lit("element "), i.cast("string"), F.lit(": "), _element_fault(m)))),
+        F.transform(body, lambda m, i: F.concat(F.lit("element "), i.cast("string"), F.lit(": "), _element_fault(m))),
         lambda r: r.isNotNull(),
     )
     reason = (
         F.when(content.isNull(), F.lit("no content"))
-        .when(~whole(read, content), F.lit("not a strict JSON array"))
-        .when(F.size(faults) > 0, faults[0])
+        .when(~whole(F.col("_read"), content), F.lit("not a strict JSON array"))
+        .otherwise(F.get(faults, F.lit(0)))
     )
-    valid = reason.isNull()
-    return F.struct(
+    found = read.select(*keep, "content", "_read", reason.alias("_reason"))
+    valid = F.col("_reason").isNull()
+    verdict = F.struct(
         valid.alias("valid"),
-        F.when(valid, F.size(parsed)).alias("elements"),
-        reason.alias("reason"),
-        F.when(valid, parsed).alias("items"),
+        F.when(valid, F.size(body)).alias("elements"),
+        F.col("_reason").alias("reason"),
+        F.when(valid, F.transform(body, lambda m: m[ENVELOPE_PROPERTY].cast("string"))).alias("payloads"),
     )
+    return found.select(*keep, "content", F.inline(F.array(verdict)))
 
 
 def directly_in(path: Column, directory: str) -> Column:
@@ -67,26 +70,21 @@ def directly_in(path: Column, directory: str) -> Column:
 
 def validate(files: DataFrame, landing_dir: str) -> DataFrame:
     """Per file: path, loaded (directly in the landing folder), valid, elements, reason."""
-    return files.select(
-        "path", directly_in(F.col("path"), landing_dir).alias("loaded"), judge(F.col("content")).alias("_j")
-    ).select("path", "loaded", "_j.valid", "_j.elements", "_j.reason")
+    loaded = directly_in(F.col("path"), landing_dir).alias("loaded")
+    return judged(files, ["path"]).select("path", loaded, "valid", "elements", "reason")
 
 
-def unwrap(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def payload_rows(found: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` with (position, payload) for every element of the valid files in a ``judged`` table."""
+    return found.where("valid").select(*keep, F.posexplode("payloads").alias("position", "payload"))
+
+
+def unwrap(files: DataFrame) -> DataFrame:
     """(path, position, payload) for every element of every valid file in ``files``."""
-    keep = keep or []
-    judged = files.select("path", *keep, judge(F.col("content")).alias("_j")).where("_j.valid")
-    exploded = judged.select("path", *keep, F.posexplode("_j.items").alias("position", "_m"))
-    return exploded.select(
-        "path", *keep, F.col("position").cast("int").alias("position"),
-        F.col("_m")[ENVELOPE_PROPERTY].cast("string").alias("payload"),
-    )
+    return payload_rows(judged(files, ["path"]), ["path"])
 
 
 def rejected_files(files: DataFrame, landing_dir: str) -> DataFrame:
     """Loaded files that are not valid envelopes, with the reason, for quarantine."""
-    v = files.select(
-        "path", "content", directly_in(F.col("path"), landing_dir).alias("loaded"),
-        judge(F.col("content")).alias("_j"),
-    )
-    return v.where(F.col("loaded") & ~F.col("_j.valid")).select("path", "content", F.col("_j.reason").alias("reason"))
+    loaded = files.where(directly_in(F.col("path"), landing_dir))
+    return judged(loaded, ["path"]).where("not valid").select("path", "content", "reason")

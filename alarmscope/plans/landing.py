@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from alarmscope.functions.times import instant_to_utc, utc_day
 from alarmscope.operators import counts, envelopes, series
 from alarmscope.operators.records import typed_alarms
-from alarmscope.session import materialize
+from alarmscope.session import work_dir
+from alarmscope.sources.landing import read_landing, write_landing
 from alarmscope.sources.tables import read_table
+from alarmscope.streaming import ingest
 
 LANDING = "landing_files"
 # The folder the ingest service watches; files in its subfolders are not loaded.
@@ -35,24 +37,30 @@ def envelope_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_landing_backfill(spark: SparkSession, tables_dir: str,
                             landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
-    """Payloads the ingest publishes: valid files directly in the landing folder only."""
-    f = files(spark, tables_dir)
-    loaded = f.where(envelopes.directly_in(F.col("path"), landing_dir))
-    return envelopes.unwrap(loaded)
+    """Payloads the ingest publishes: valid files directly in the landing folder only.
+
+    Runs the ingest over the captured files as one batch: payloads go to the record
+    topic with their lineage, invalid files to quarantine with a reason.
+    """
+    return _ingested(spark, tables_dir, landing_dir, work_dir(spark, "landing-backfill"))
+
+
+def _ingested(spark: SparkSession, tables_dir: str, landing_dir: str, root: str) -> DataFrame:
+    """Load the landing files into ``root``; the published payloads."""
+    ingest.ingest_batch(files(spark, tables_dir), landing_dir, ingest.folder_payloads(f"{root}/records"),
+                        f"{root}/quarantine", 0)
+    return ingest.read_payloads(spark, f"{root}/records")
 
 
 def landing_daily_summary(spark: SparkSession, tables_dir: str,
                           landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
     """Per UTC arrival day: loaded files, invalid ones, and payloads emitted."""
     f = files(spark, tables_dir).where(envelopes.directly_in(F.col("path"), landing_dir))
-    judged = f.select(
-        utc_day(instant_to_utc(F.col("modified_at"))).alias("day"),
-        envelopes.judge(F.col("content")).alias("_j"),
-    )
-    return judged.groupBy("day").agg(
+    found = envelopes.judged(f, ["modified_at"])
+    return found.groupBy(utc_day(instant_to_utc(F.col("modified_at"))).alias("day")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.count(F.when(~F.col("_j.valid"), 1)).alias("invalid_files"),
-        F.coalesce(F.sum("_j.elements"), F.lit(0)).cast("bigint").alias("records"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid_files"),
+        F.coalesce(F.sum("elements"), F.lit(0)).cast("bigint").alias("records"),
     )
 
 
@@ -73,22 +81,25 @@ def duplicate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.where(F.col("path") != F.col("original_path")).select("path", "original_path")
 
 
-def landing_records(spark: SparkSession, tables_dir: str,
-                    landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
-    """Ingested payloads as raw records with file lineage (path, position, value)."""
-    return ingest_landing_backfill(spark, tables_dir, landing_dir).withColumnRenamed("payload", "value")
-
-
-def landing_to_series(spark: SparkSession, tables_dir: str,
-                      landing_dir: str = DEFAULT_LANDING_DIR) -> DataFrame:
+def landing_to_series(spark: SparkSession, tables_dir: str, landing_dir: str = DEFAULT_LANDING_DIR,
+                      output: str | None = None) -> DataFrame:
     """End to end: landing files to records, the three counts, and the three served series.
 
+    Every step is stored under ``output`` and read again by the next: ``records``
+    with their file and position, ``quarantine``, ``counts`` with a folder for each
+    topic, and ``series`` with one for each series.
+
     Hour labels stay on the 12-hour clock the counting job publishes; the hour
     series pads each label one hour either side as the serving side reads it.
     """
-    recs = landing_records(spark, tables_dir, landing_dir)
-    typed = typed_alarms(recs, keep=["path", "position"]).select("node", "alarm", "hour12")
-    return series.series_from_totals(materialize(counts.all_counts(typed)))
+    root = output or work_dir(spark, "landing-run")
+    records = _ingested(spark, tables_dir, landing_dir, root).withColumnRenamed("payload", "value")
+    typed = typed_alarms(records, keep=["path", "position"]).select("node", "alarm", "hour12")
+    counts.all_counts(typed).write.partitionBy("topic").parquet(f"{root}/counts")
+    totals = spark.read.schema("key STRING, cnt BIGINT, topic STRING").parquet(f"{root}/counts")
+    series.series_from_totals(totals).write.partitionBy("series").parquet(f"{root}/series")
+    served = spark.read.schema("position INT, key STRING, cnt BIGINT, series STRING").parquet(f"{root}/series")
+    return served.select("series", "position", "key", "cnt")
 
 
 def rejected_files(spark: SparkSession, tables_dir: str,
@@ -97,6 +108,19 @@ def rejected_files(spark: SparkSession, tables_dir: str,
     return envelopes.rejected_files(files(spark, tables_dir), landing_dir)
 
 
+def topic_replay_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the captured record topic back as landing files, one per arrival hour, and read them: (hour, position, payload).
+
+    A new or lost environment can load the files in ``output`` and count the records again. The
+    query fails if a file read back is not a valid envelope.
+    """
+    folder = output or f"{work_dir(spark, 'topic-replay')}/incoming"
+    write_landing(read_table(spark, tables_dir, "metadata_records"), folder)
+    found = envelopes.judged(read_landing(spark, folder), ["path"])
+    fault = F.raise_error(F.concat_ws(": ", "path", "reason"))
+    hour = F.concat(F.translate(F.regexp_extract("path", r"([0-9]{4,}-[0-9]{2}-[0-9]{2}T[0-9]{2})\.json$", 1), "T", " "), F.lit(":00:00"))
+    return found.select(hour.alias("hour"), F.posexplode(F.when(F.col("valid"), F.col("payloads")).otherwise(fault)).alias("position", "payload"))
+
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 ENVELOPE_SQL = """
@@ -164,3 +188,12 @@ LANDING_TO_SERIES_SQL = ENVELOPE_SQL + _TYPED_SQL.replace(_TOPIC_RECORDS, _LANDI
 )
 SELECT series, CAST(row_number() OVER (PARTITION BY series ORDER BY "key") AS INT) AS position, "key", cnt
 FROM seeded"""
+
+TOPIC_REPLAY_EXPORT_SQL = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", value, timezone('UTC', "timestamp") AS arrival
+  FROM metadata_records WHERE value IS NOT NULL
+), timed AS (SELECT *, strftime(arrival, '%Y-%m-%d %H:00:00') AS hour FROM recs)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY arrival, "partition", "offset") - 1 AS INT) AS position,
+  value AS payload
+FROM timed"""

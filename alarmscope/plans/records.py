@@ -13,7 +13,7 @@ from alarmscope.operators import counts, envelopes, series
 from alarmscope.operators.records import distinct_records, typed_alarms
 from alarmscope.plans.common import typed_rows
 from alarmscope.plans.landing import DEFAULT_LANDING_DIR
-from alarmscope.session import small_side, work_dir
+from alarmscope.session import materialize, small_side, work_dir
 from alarmscope.sources.tables import read_table
 
 RECORDS = "metadata_records"
@@ -123,7 +123,7 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         "copies", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset")
     )
     texts = _records(spark, tables_dir).select("partition", "offset", "value")
-    picked = small_side(groups)
+    picked = small_side(materialize(groups))
     joined = texts.join(
         picked,
         (F.col("partition") == F.col("first_partition")) & (F.col("offset") == F.col("first_offset")),

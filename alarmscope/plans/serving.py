@@ -75,9 +75,9 @@ def merge_count_updates(spark: SparkSession, tables_dir: str, batches: int = MER
     takes later updates, the table ends equal to the latest totals. Each
     merge result is checkpointed, as a stored totals table would be.
     """
-    dec = decoded(spark, tables_dir).withColumn(
+    dec = materialize(decoded(spark, tables_dir).withColumn(
         "_batch", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(batches))
-    )
+    ))
     order = list(range(batches - 1, -1, -1)) + [batches - 1]
     totals = None
     for b in order:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from alarmscope.operators import counts, series
 from alarmscope.plans.common import typed_rows
 from alarmscope.operators.running import with_previous
-from alarmscope.session import small_side
+from alarmscope.session import small_side, work_dir
 from alarmscope.sources.tables import read_table
+from alarmscope.streaming.topics import folder_publisher, read_published
 
 # Consumer group and topic of the counting job's committed positions.
 COUNTER_GROUP = "alarm-counter"
@@ -57,8 +58,8 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def count_job_restart(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
-    """Totals after a restart: saved totals plus the records at or after each resume point."""
+def resumed_totals(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
+    """Saved totals plus the records at or after each resume point: (topic, key, cnt)."""
     typed = typed_rows(spark, tables_dir, ["node", "alarm", "hour12"], typed_table=typed_table)
     resume = small_side(resume_points(spark, tables_dir))
     fresh = typed.join(resume, "partition", "left").where(
@@ -73,6 +74,13 @@ def count_job_restart(spark: SparkSession, tables_dir: str, typed_table: str | N
     )
 
 
+def count_job_restart(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
+    """Resume the three counts after a stop, publish the new totals to their topics, and read them back."""
+    topics = f"{work_dir(spark, 'count-restart')}/topics"
+    folder_publisher(topics)(resumed_totals(spark, tables_dir, typed_table), 0)
+    return read_published(spark, topics).select("topic", "key", "cnt")
+
+
 def count_reconciliation(spark: SparkSession, tables_dir: str, typed_table: str | None = None) -> DataFrame:
     """Keys whose published total differs from a fresh recount of the raw records."""
     published = series.latest_values(series.decoded_updates(read_table(spark, tables_dir, "count_updates")))

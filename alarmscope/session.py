@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def open_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a task to read or write ``uri``, named as Hadoop does (``file:/x``, ``hdfs://...``, ``/x``)."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint so later branches read one fixed result."""
     checkpoint_dir(df.sparkSession)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.operators import envelopes
-from alarmscope.streaming.topics import RECORD_TOPIC
+from alarmscope.streaming.topics import PRODUCER_SETTINGS, RECORD_TOPIC
 
 PayloadPublisher = Callable[[DataFrame, int], None]
 
@@ -35,21 +35,31 @@ def kafka_payloads(servers: str) -> PayloadPublisher:
     """Publish payload records to the record topic on a Kafka cluster, null keys, array order."""
 
     def publish(records: DataFrame, batch_id: int) -> None:
-        (records.select("topic", "key", "value").write.format("kafka")
+        (records.select("topic", "key", "value").write.format("kafka").options(**PRODUCER_SETTINGS)
          .option("kafka.bootstrap.servers", servers).save())
 
     return publish
 
 
-def ingest_batch(files: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(payload records, quarantined files) of one batch of landing files."""
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """(path, position, payload) of all records written by ``folder_payloads``."""
+    records = spark.read.schema("topic STRING, key BINARY, value STRING, path STRING, position INT").parquet(path)
+    return records.select("path", "position", F.col("value").alias("payload"))
+
+
+def ingest_batch(files: DataFrame, landing_dir: str, publish: PayloadPublisher, quarantine_path: str,
+                 batch_id: int) -> None:
+    """Publish the payloads of one batch of landing files and set its invalid files aside; each file is parsed once."""
     loaded = files.where(envelopes.directly_in(F.col("path"), landing_dir))
-    payloads = envelopes.unwrap(loaded).select(
-        F.lit(RECORD_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        F.col("payload").alias("value"), "path", "position",
-    )
-    quarantine = envelopes.rejected_files(loaded, landing_dir).select("path", "reason")
-    return payloads, quarantine
+    found = envelopes.judged(loaded, ["path"]).drop("content").persist()
+    try:
+        publish(envelopes.payload_rows(found, ["path"]).select(
+            F.lit(RECORD_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
+            F.col("payload").alias("value"), "path", "position"), batch_id)
+        found.where("not valid").select("path", "reason").write.mode("overwrite").parquet(
+            f"{quarantine_path}/batch_id={batch_id}")
+    finally:
+        found.unpersist()
 
 
 def backfill_landing(spark, landing_dir: str, publish: PayloadPublisher, quarantine_path: str,
@@ -63,10 +73,7 @@ def backfill_landing(spark, landing_dir: str, publish: PayloadPublisher, quarant
     """
     from alarmscope.sources.landing import read_landing
 
-    files = read_landing(spark, landing_dir)
-    payloads, quarantine = ingest_batch(files, qualified(spark, landing_dir))
-    publish(payloads, run_id)
-    quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={run_id}")
+    ingest_batch(read_landing(spark, landing_dir), qualified(spark, landing_dir), publish, quarantine_path, run_id)
 
 
 def qualified(spark, directory: str) -> str:
@@ -83,13 +90,7 @@ def start_landing_ingest(files: DataFrame, landing_dir: str, publish: PayloadPub
     """Start the ingest over a stream of landing files (path, modified_at, length, content)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            payloads, quarantine = ingest_batch(batch, landing_dir)
-            publish(payloads, batch_id)
-            quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        ingest_batch(batch, landing_dir, publish, quarantine_path, batch_id)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     if available_now:

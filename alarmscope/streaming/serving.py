@@ -28,14 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from alarmscope.operators import series
 from alarmscope.operators.counts import COUNT_TOPICS
 from alarmscope.session import hadoop_path
+from alarmscope.streaming.topics import batch_ids
 
 
 def finished_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the batches whose tables are complete, in order."""
-    fs, path = hadoop_path(spark, f"{root}/finished")
-    if not fs.exists(path):
-        return []
-    return sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path) if "=" in s.getPath().getName())
+    return batch_ids(spark, f"{root}/finished")
 
 
 def refresh_batch(root: str, topics: list[str] = COUNT_TOPICS):

@@ -11,13 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.functions.codecs import decode_key, decode_long, encode_key, encode_long
+from alarmscope.session import hadoop_path
 
 RECORD_TOPIC = "metadata"
+# How records are sent: each exactly once and acknowledged by all replicas, in compressed batches.
+PRODUCER_SETTINGS = {
+    "kafka.enable.idempotence": "true",
+    "kafka.acks": "all",
+    "kafka.retries": "2147483647",
+    "kafka.max.in.flight.requests.per.connection": "5",
+    "kafka.compression.type": "snappy",
+    "kafka.linger.ms": "20",
+    "kafka.batch.size": "32768",
+}
 
 Publisher = Callable[[DataFrame, int], None]
 
@@ -58,7 +68,7 @@ def kafka_publisher(servers: str) -> Publisher:
     """Publish each batch's totals to their topics on a Kafka cluster."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (encode_totals(batch).write.format("kafka")
+        (encode_totals(batch).write.format("kafka").options(**PRODUCER_SETTINGS)
          .option("kafka.bootstrap.servers", servers).save())
 
     return publish
@@ -81,13 +91,20 @@ def folder_publisher(path: str) -> Publisher:
 PUBLISHED_SCHEMA = "topic STRING, key BINARY, value BINARY, batch_id BIGINT"
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches that have a folder in ``path``, in order; none if ``path`` doesn't exist."""
+    fs, folder = hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Decoded (topic, key, cnt, batch_id) records written by ``folder_publisher``; empty if none."""
-    try:
-        published = spark.read.parquet(path)
-    except AnalysisException:
-        published = spark.createDataFrame([], PUBLISHED_SCHEMA)
-    return decode_totals(published)
+    if not batch_ids(spark, path):
+        return decode_totals(spark.createDataFrame([], PUBLISHED_SCHEMA))
+    return decode_totals(spark.read.schema(PUBLISHED_SCHEMA).parquet(path))
 
 
 def final_totals(published: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ def test_backfill_reads_a_real_folder_and_ignores_subfolders(spark, tmp_path):
     (landing / "archive").mkdir(parents=True)
     (landing / "day=20250302").mkdir()
     (landing / "a.json").write_text('[{"metadata":"p1"},{"metadata":"p2"}]')
+    (landing / "_under.json").write_text('[{"metadata":"p0"}]')
+    (landing / ".hidden").write_text('[{"metadata":"p5"}')
     (landing / "noext").write_text('[{"metadata":"p3"}]')
     (landing / "bad.json").write_text('[{"metadata":"p4"},{"metadata":null}]')
     (landing / "archive" / "old.json").write_text('[{"metadata":"x"}]')
@@ -72,6 +74,6 @@ def test_backfill_reads_a_real_folder_and_ignores_subfolders(spark, tmp_path):
     ingest.backfill_landing(spark, str(landing), ingest.folder_payloads(str(out / "records")), str(out / "quarantine"))
     got = sorted((r.path.rsplit("/", 1)[1], r.position, r.value)
                  for r in spark.read.parquet(str(out / "records")).collect())
-    assert got == [("a.json", 0, "p1"), ("a.json", 1, "p2"), ("noext", 0, "p3")]
+    assert got == [("_under.json", 0, "p0"), ("a.json", 0, "p1"), ("a.json", 1, "p2"), ("noext", 0, "p3")]
     bad = [r.path.rsplit("/", 1)[1] for r in spark.read.parquet(str(out / "quarantine")).collect()]
-    assert bad == ["bad.json"]
+    assert sorted(bad) == [".hidden", "bad.json"]

@@ -190,11 +190,8 @@ def test_changelog_stream_equals_the_batch_changelog(spark, data_root):
     root = tempfile.mkdtemp(prefix="changelog-out-")
     _chunks(f"{tables}/metadata_records.parquet", src, 4, "timestamp")
     stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    q = (count_job.changelog_stream(stream).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{root}/log").option("checkpointLocation", f"{root}/ckpt")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(f"{root}/log").toPandas()
+    count_job.start_changelog(stream, root, f"{root}/ckpt", available_now=True).awaitTermination()
+    got = count_job.read_changelog(spark, root).toPandas()
     want = counting.count_changelog(spark, tables).toPandas()
     assert diff(got[["topic", "partition", "offset", "key", "cnt"]], want) == ""
 
