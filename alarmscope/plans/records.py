@@ -194,6 +194,9 @@ def rejected_records(spark: SparkSession, tables_dir: str,
 _TYPED_SQL = (Path(__file__).parent / "typed_alarms.sql").read_text()
 PARSE_ALARMS_SQL = _TYPED_SQL + """
 SELECT "partition", "offset", parsed, node, alarm, event_time, utc_time, hour24, hour12 FROM typed_alarms"""
+TYPED_DAYS_SQL = _TYPED_SQL + """
+SELECT "partition", "offset", parsed, node, alarm, event_time, utc_time, hour24, hour12, CAST(utc_time AS DATE) AS day
+FROM typed_alarms"""
 PAYLOAD_QUALITY_REPORT_SQL = _TYPED_SQL + """
 SELECT parsed, node IS NOT NULL AS has_node, alarm IS NOT NULL AS has_alarm,
   CASE WHEN utc_time IS NOT NULL THEN 'valid' WHEN event_time IS NOT NULL THEN 'invalid' ELSE 'missing' END AS time_state,

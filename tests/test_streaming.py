@@ -269,3 +269,37 @@ def test_late_records_are_dropped_by_the_registered_hourly_run(spark, data_root)
     full = {r.key: r.cnt for r in counting.hourly_alarm_counts(spark, tables).collect()}
     assert got and all(n <= full[k] for k, n in got.items())
     assert any(n < full[k] for k, n in got.items()) and any(n == full[k] for k, n in got.items())
+
+
+def test_compaction_leaves_fewer_files_the_same_rows_and_room_for_appends(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="compact-src-")
+    root = tempfile.mkdtemp(prefix="compact-out-")
+    table = f"{root}/table"
+
+    def append(first, last):
+        _chunks(f"{tables}/metadata_records.parquet", src, 6, "timestamp", first, last)
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        typed_table.start_typed_table(stream, table, f"{root}/ckpt", available_now=True).awaitTermination()
+
+    append(0, 4)
+    stored = typed_table.read_typed_days(spark, table).toPandas()
+    before = typed_table.files_per_day(spark, table)
+    rewritten = typed_table.compact_typed_table(spark, table)
+    after = typed_table.files_per_day(spark, table)
+    assert typed_table.NO_DAY in before and rewritten == sorted(day for day, (files, _) in before.items() if files > 1)
+    assert all(after[day][0] == 1 for day in before)
+    assert diff(typed_table.read_typed_days(spark, table).toPandas(), stored) == ""
+    assert typed_table.compact_typed_table(spark, table) == [] and typed_table.replaced_folders(spark, table)
+    append(4, None)
+    typed_table.compact_typed_table(spark, table)
+    assert diff(typed_table.read_typed_table(spark, table).toPandas(), records.typed_records(spark, tables).toPandas()) == ""
+
+
+def test_registered_compaction_equals_its_sql(spark, data_root):
+    from alarmscope.plans import streaming_runs
+    from tests.compare import duckdb_result
+
+    tables = f"{data_root}/sf0.001"
+    want = duckdb_result(tables, records.TYPED_DAYS_SQL)
+    assert diff(streaming_runs.typed_table_compaction(spark, tables).toPandas(), want) == ""
