@@ -17,13 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmscope.llm.elias_fano import EliasFano
 from alarmscope.llm.words_encoder import encoder
-from alarmscope.session import materialize
+from alarmscope.session import materialize, open_path
 
 MAGIC = 0x31534449  # "IDS1"
 # Ids after which a task begins its next file.
@@ -70,13 +69,6 @@ class TokenFile:
         return [None] * self.missing + known.view(np.int64).tolist()
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder named as Hadoop does (``file:/x``, ``hdfs://...``, ``s3://...`` or a plain path)."""
-    if uri.startswith("file:"):
-        uri = "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Encode each text, append ``end_id``, and write all documents in ascending order of id to ``folder``.
@@ -93,7 +85,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         part, number = TaskContext.get().partitionId(), 0
         words = encoder(tokenizer)
         width = 2 if words.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
-        store, root = open_folder(folder)
+        store, root = open_path(folder)
         names: list[int | None] = []
         tokens: list[np.ndarray] = []
         held = 0
@@ -122,7 +114,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         if names:
             yield flush()
 
-    store, root = open_folder(folder)
+    store, root = open_path(folder)
     store.create_dir(root, recursive=True)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -137,7 +129,7 @@ def read_offsets(files: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = open_folder(folder)
+        store, _ = open_path(folder)
         for batch in batches:
             for path, before in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with store.open_input_file(path) as source:
