@@ -193,7 +193,7 @@ def test_changelog_stream_equals_the_batch_changelog(spark, data_root):
     count_job.start_changelog(stream, root, f"{root}/ckpt", available_now=True).awaitTermination()
     got = count_job.read_changelog(spark, root).toPandas()
     want = counting.count_changelog(spark, tables).toPandas()
-    assert diff(got[["topic", "partition", "offset", "key", "cnt"]], want) == ""
+    assert list(got.columns) == ["topic", "partition", "offset", "key", "cnt"] and diff(got, want) == ""
 
 
 def test_count_job_on_the_rocksdb_state_store(spark, data_root):
