@@ -54,7 +54,7 @@ class WordsEncoder:
 
     def _spelled(self, word: bytes) -> str | None:
         """The word as the model spells it, if it is one run of Latin letters and so one piece for the splitter."""
-        if word.isalpha():  # ASCII, in small letters already
+        if word.isalpha() and word.islower():  # ASCII
             return word.decode()
         text = word.decode().lower()
         if not text.isascii() and text.isalpha() and max(text) <= LAST_LATIN:

@@ -17,8 +17,9 @@ from alarmscope.llm.elias_fano import EliasFano
 from alarmscope.llm.order_minhash import likeness, order_minhash
 
 DOCS = "doc_id long, text string, source string, lang string"
-# Invented sentences; "simhash" and "size" stand in for clashing columns.
-ODD = [None, "", " \n\t", "one", "one two", "a" * 5000, "word " * 3000, "Tab\tand\x0bmore", "été naïve ünder", "one two", "日本語 text"]
+# Invented sentences, one with the name of a special token; "simhash" and "size" stand in for clashing columns.
+ODD = [None, "", " \n\t", "one", "one two", "a" * 5000, "word " * 3000, "Tab\tand\x0bmore", "été naïve ünder", "one two", "日本語 text",
+       "The End <|endoftext|> Hello, École."]
 
 
 def vocabulary() -> str:
