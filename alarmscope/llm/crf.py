@@ -115,3 +115,22 @@ class ShapeCrf:
         for t in range(scores.shape[1] - 1, 0, -1):
             found[:, t - 1] = np.take_along_axis(origin[:, t], found[:, t, None].astype(int), 1)[:, 0]
         return [row[:len(s)] for row, s in zip(found, sequences)]
+
+    def decode_long(self, tokens: list[str], block: int = 1 << 14) -> np.ndarray:
+        """As ``decode`` for one sequence of any length; features are held for a block of tokens at a time."""
+        origin = np.zeros((len(tokens), self.labels), np.int8)
+        best = np.zeros(self.labels)
+        for start in range(0, len(tokens), block):
+            # Features reach one token to each side.
+            before = min(start, 1)
+            rows = self._rows(tokens[start - before:start + block + 1], False)[before:before + block]
+            for t, found in enumerate(rows, start):
+                if t:
+                    paths = best[:, None] + self.moves
+                    origin[t], best = paths.argmax(0), paths.max(0)
+                best = best + self.weights[found].sum(0)
+        labels = np.zeros(len(tokens), np.int8)
+        labels[-1:] = best.argmax()
+        for t in range(len(tokens) - 1, 0, -1):
+            labels[t - 1] = origin[t, labels[t]]
+        return labels

@@ -36,8 +36,9 @@ SIGNS = re.compile(r"[0-9@]")
 DIGITS = {"email": (0, 99), "ip": (1, 39), "card": (12, 19), "phone": (7, 15)}
 # Words read on each side of one with a digit or an @.
 CONTEXT = 3
-# Windows decoded together.
+# Windows decoded together, and the most words of one; a longer window is decoded alone.
 BATCH = 4096
+SHORT = 64
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -105,21 +106,44 @@ def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
             yield [words[j] for j in run]
 
 
+def _apart(text: str, words: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """The words of a list of numbers, by number: one begins at ( or +, and ends at a comma, a semicolon or a lone mark."""
+    number: list[tuple[int, int]] = []
+    for start, end in words:
+        lone = not any(map(str.isalnum, text[start:end]))
+        if number and (lone or text[start] == "+" or text[start] == "(" and text[number[-1][0]] != "+"):
+            yield number
+            number = []
+        if not lone:
+            number.append((start, end))
+            if text[end - 1] in ",;":
+                yield number
+                number = []
+    if number:
+        yield number
+
+
 def _merged(text: str, words: list[tuple[int, int]], labels) -> Iterator[tuple[str, int, int]]:
-    """Neighbouring words of one label as a span, without outer marks, if it passes the checks of its kind."""
+    """Neighbouring words of one label as a span, without outer marks, if it passes the checks of its kind.
+
+    If it does not, it may be a list, and each of its numbers that passes is a span.
+    """
+    def span(kind: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+        piece = text[start:end]
+        start += len(piece) - len(piece.lstrip(EDGES.replace("(", "")))
+        end -= len(piece) - len(piece.rstrip(EDGES))
+        if start < end and _plausible(kind, text[start:end]):
+            yield kind, start, end
+
     i = 0
     while i < len(words):
         j = i + 1
         while j < len(words) and labels[j] == labels[i]:
             j += 1
         if labels[i]:
-            start, end = words[i][0], words[j - 1][1]
-            piece = text[start:end]
-            start += len(piece) - len(piece.lstrip(EDGES.replace("(", "")))
-            end -= len(piece) - len(piece.rstrip(EDGES))
             kind = KINDS[labels[i] - 1]
-            if start < end and _plausible(kind, text[start:end]):
-                yield kind, start, end
+            whole = list(span(kind, words[i][0], words[j - 1][1]))
+            yield from whole or (s for n in _apart(text, words[i:j]) for s in span(kind, n[0][0], n[-1][1]))
         i = j
 
 
@@ -142,19 +166,24 @@ def all_spans(texts: list[str], model: ShapeCrf) -> list[list[tuple[str, int, in
     found = [[(*span, True) for span in regular_spans(t)] for t in texts]
     waiting: list[tuple[int, list[tuple[int, int]]]] = []
 
+    def add(i: int, words: list[tuple[int, int]], labels) -> None:
+        for kind, start, end in _merged(texts[i], words, labels):
+            if not any(a < end and start < b for _, a, b, regular in found[i] if regular):
+                found[i].append((kind, start, end, False))
+
     def decode() -> None:
         labels = model.decode([[texts[i][a:b] for a, b in words] for i, words in waiting])
         for (i, words), given in zip(waiting, labels):
-            for kind, start, end in _merged(texts[i], words, given):
-                if not any(a < end and start < b for _, a, b, regular in found[i] if regular):
-                    found[i].append((kind, start, end, False))
+            add(i, words, given)
         waiting.clear()
 
     for i, text in enumerate(texts):
         if SIGNS.search(text):
             for words in _windows(text):
-                for k in range(0, len(words), 64):
-                    waiting.append((i, words[k:k + 64]))
+                if len(words) > SHORT:
+                    add(i, words, model.decode_long([text[a:b] for a, b in words]))
+                    continue
+                waiting.append((i, words))
                 if len(waiting) >= BATCH:
                     decode()
     decode()

@@ -108,6 +108,18 @@ def test_regular_forms_and_what_the_model_adds():
     assert named[4] == named[5] == []
 
 
+def test_long_lines_of_numbers_are_read_whole():
+    model = personal_data.train_model()
+    text = " ".join(f"call me at (555) 010-{n} after six" for n in range(2000, 2300))
+    found = [text[a:b] for _, a, b, _ in personal_data.all_spans([text], model)[0]]
+    assert found == [f"(555) 010-{n}" for n in range(2000, 2300)]
+    for mark in (" ", ", ", " | "):
+        table = mark.join(found)
+        assert [table[a:b] for _, a, b, _ in personal_data.all_spans([table], model)[0]] == found
+    words = text.split()
+    assert model.decode_long(words, block=50).tolist() == model.decode([words])[0].tolist()
+
+
 def test_patterns_take_linear_time_on_hostile_texts():
     for text in ("a" * 300_000, "1" * 300_000, "@" * 300_000, "1." * 150_000, "+1" * 150_000, "a@" * 150_000):
         personal_data.regular_spans(text)
