@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alarmscope.operators.graph import edge_components
-from alarmscope.session import materialize
+from alarmscope.session import materialize, numbered_rows
 
 HASH_SEED = 42
 # Shingles hashed at a time, so that very long texts need little memory.
@@ -110,10 +110,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
                             max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Of rows that repeat this id, one stays. A row without an id stays only if no row of its group has one.
     """
-    copies = near_duplicates(docs, doc_id, text, words, max_bits).where("doc_id != component_id").select(
-        F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col(doc_id) == F.col("_copy"), "left_anti")
+    rows = numbered_rows(docs, "_row")
+    # Rows without an id come last.
+    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    placed = rows.select(place.alias("place"), F.col(text).alias("text"))
+    copies = near_duplicates(placed, "place", "text", words, max_bits).where("doc_id.row != component_id.row").select(
+        F.col("doc_id.row").alias("_copy"))
+    return rows.join(copies, F.col("_row") == F.col("_copy"), "left_anti").drop("_row")

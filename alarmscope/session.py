@@ -58,6 +58,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def numbered_rows(df: DataFrame, number: str) -> DataFrame:
+    """``df`` with a unique ``number`` for each row, stored so that all later branches read the same numbers.
+
+    The rows are stored as Parquet, which takes less room than a checkpoint when they hold long texts.
+    """
+    path = work_dir(df.sparkSession, "rows")
+    df.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``limit`` rows.
 

@@ -73,6 +73,13 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in simhash.without_near_duplicates(docs).collect()} == {1, 2, None}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "same text here"), (2, "same text here"), (2, "other words stand there"), (None, "no id"), (None, "same text here")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    got = sorted((r.text, r.doc_id) for r in simhash.without_near_duplicates(docs).collect())
+    assert got == [("no id", None), ("other words stand there", 2), ("same text here", 1)]
+
+
 # --- URL rules
 
 def test_longest_rule_decides_on_hosts_and_subdomains(spark):
