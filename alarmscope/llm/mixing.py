@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmscope.session import materialize, small_side
+from alarmscope.session import materialize, numbered_rows, small_side
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranges of the sampling hash; the border range of a source holds about this part of its documents.
@@ -61,8 +61,14 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: flo
     takes: whole repetitions, plus all or the first words of one more. Reruns
     with equal ``seed`` agree. Texts that are null or empty take nothing.
     """
-    sized = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                                    word_count(F.col(text)).alias("size")))
+    return _shares(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")),
+                   weights, share, max_epochs, seed)
+
+
+def _shares(sized: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int) -> DataFrame:
+    """``mix`` for (doc_id, source, size), and ``row`` if there is one: a number that tells rows with equal ids apart."""
+    sized = materialize(sized)
+    row = [c for c in sized.columns if c == "row"]
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.toDF("_weighed", "weight")
     sources = totals.join(weights, F.col("source").eqNullSafe(F.col("_weighed")), "left").select(
@@ -73,7 +79,8 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: flo
         F.col("source").alias("_source"), "source_size", "target", whole.alias("whole")).withColumn(
         "wanted", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
 
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    # Nulls leave the hash as it is, so the row number only counts where there is no id.
+    order = F.xxhash64(F.lit(seed), F.col("doc_id"), *[F.when(F.col("doc_id").isNull(), F.col(c)) for c in row])
     placed = sized.withColumn("order", order).withColumn("range", F.pmod(order, F.lit(HASH_RANGES)).cast("int"))
     by_range = placed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,10 +92,10 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: flo
     plan = small_side(materialize(
         planned.join(border, F.col("_source").eqNullSafe(F.col("_bordered")), "left").drop("_bordered")))
     docs_planned = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    inside = Window.partitionBy("source").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source").orderBy("order", "doc_id", "size", *row).rowsBetween(Window.unboundedPreceding, -1)
     on_border = F.col("range") == F.col("border")
     left = F.col("wanted") - F.col("before") - F.coalesce(F.sum("size").over(inside), F.lit(0))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = ["doc_id", "source", "size", *row, "source_size", "target"]
     ends = docs_planned.where(on_border).withColumn("extra", F.greatest(F.least(F.col("size"), left), F.lit(0)))
     rest = docs_planned.where(~F.coalesce(on_border, F.lit(False))).withColumn(
         "extra", F.when(F.col("range") < F.col("border"), F.col("size")).otherwise(F.lit(0)))
@@ -111,12 +118,16 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, max
 
     A document taken in part has the text up to its last word taken. Documents
     that the mix leaves out, and those without words, are missing. Rows that
-    repeat an id are taken equally often. ``doc_id`` must not be null.
+    repeat an id, or have none, get a share of their own; which of them are in
+    the sample may differ between reruns.
     """
-    taken = mix(docs, weights, share, max_epochs, seed, doc_id, text, source).where("taken > 0").groupBy("doc_id").agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")).withColumnRenamed("doc_id", "_id")
+    rows = numbered_rows(docs, "_row")
+    sized = rows.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                        F.col("_row").alias("row"))
+    taken = _shares(sized, weights, share, max_epochs, seed).where("taken > 0").select(
+        F.col("row").alias("_sized"), F.col("taken").alias("_taken"), F.col("size").alias("_size"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    repeated = docs.join(taken, F.col(doc_id) == F.col("_id")).withColumn("_copy", F.explode(copies))
+    repeated = rows.join(taken, F.col("_row") == F.col("_sized")).withColumn("_copy", F.explode(copies))
     words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
     first = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, words), "")
     part = F.when(words < F.col("_size"), first).otherwise(F.col(text))

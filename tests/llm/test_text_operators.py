@@ -161,6 +161,15 @@ def test_targets_fill_up_to_the_caps_and_are_met_to_the_word(spark):
     assert mixed.columns == docs.columns and mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == got.taken.sum()
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_get_their_own_share(spark):
+    rows = [(None if i % 3 else i // 9, "w " * (i % 7 + 1), "ab"[i % 2], None) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    weights = mixing.ranked_weights(docs, (5, 2))
+    targets = {r.source: r.target for r in mixing.mix(docs, weights).select("source", "target").distinct().collect()}
+    words = mixing.mixed_documents(docs, weights).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    assert {r.source: r.n for r in words} == pytest.approx(targets, abs=1)
+
+
 # --- token files and packing
 
 def plain_ids(text: str | None, end: int) -> list[int]:
