@@ -4,7 +4,7 @@ Each stage is written as Parquet to the shared checkpoint folder and read again
 the next, so a lost executor never repeats an earlier stage. All but the last stage
 return documents with the columns they had.
 
-1. Language: documents without a recognisable language go.
+1. Language: documents without a recognisable language go; in a corpus without language labels, those without letters.
 2. Near duplicates: one document of each group stays.
 3. Personal data: addresses and numbers are masked in the texts.
 4. Mixing: documents are repeated or left out so that sources meet their weights.
@@ -25,9 +25,14 @@ SURE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in one of the languages of the corpus; those without letters, or like no language, go."""
+    """Keep documents in one of the languages of the corpus; those without letters, or like no language, go.
+
+    If no document names its language, none can be recognised, and all documents with letters stay.
+    """
     named = docs.select("doc_id", F.col("text").alias("_text"), *[c for c in docs.columns if c not in ("doc_id", "text")])
     model = language.train_languages(named, text="_text")
+    if not model.names:
+        return docs.where(F.col("text").rlike(language.LETTER))
     found = language.identify_languages(named, model, "_text")
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE))
     return kept.select(*[F.col("_text").alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from alarmscope.llm import language, mixing, packing, permutation_index, personal_data, quality, simhash, token_files, url_rules
 from alarmscope.llm.elias_fano import EliasFano
 from alarmscope.llm.order_minhash import likeness, order_minhash
@@ -284,6 +285,13 @@ def test_language_and_quality_hold_on_new_texts(spark):
     assert quality.train_quality(noisy, labels.limit(0)) is None
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = odd_docs(spark)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(ODD) if any(map(str.isalpha, t or ""))]
+
+
 # --- odd and empty tables
 
 OPERATORS = {
