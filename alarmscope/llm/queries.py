@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmscope.llm import language, mixing, packing, permutation_index, personal_data, quality, simhash, token_files, url_rules
+from alarmscope.llm import hilbert_shards, language, mixing, packing, permutation_index, personal_data, quality, simhash, token_files, url_rules
 from alarmscope.session import work_dir
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -92,3 +92,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train_languages(docs.where(_fold("doc_id", 4) != 2))
     return language.identify_languages(docs, model).select(
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """The shard and slot of every document, sharded by source, language and range of ids."""
+    text = F.col("text").cast("binary")
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "lang", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"))
+    placed = hilbert_shards.hilbert_shards(docs, ["source", "lang", "doc_id"], shards, ties=["text_crc32", "doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
