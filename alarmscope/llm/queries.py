@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmscope.llm import hilbert_shards, language, mixing, packing, permutation_index, personal_data, quality, simhash, token_files, url_rules
+from alarmscope.llm import hilbert_shards, language, mixing, packing, permutation_index, personal_data, quality, simhash, token_files, url_rules, whitening
 from alarmscope.session import work_dir
 
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -102,3 +102,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
         F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"))
     placed = hilbert_shards.hilbert_shards(docs, ["source", "lang", "doc_id"], shards, ties=["text_crc32", "doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector; a deviation beyond 64 bits is null."""
+    found = whitening.whitened(_table(spark, tables_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
