@@ -103,20 +103,20 @@ def utc_to_instant(utc: Column) -> Column:
 
 
 def hour24_label(utc: Column) -> Column:
-    """'yyyy-MM-dd HH:00:00' of the hour holding a UTC ``TIMESTAMP_NTZ``."""
-    return F.concat(F.substring(utc.cast("string"), 1, 13), F.lit(":00:00"))
+    """'yyyy-MM-dd HH:00:00' of the hour holding a UTC ``TIMESTAMP_NTZ``; a year beyond four digits has its sign."""
+    return F.concat(F.substring_index(utc.cast("string"), ":", 1), F.lit(":00:00"))
 
 
 def hour12_label(utc: Column) -> Column:
     """The same label on a 12-hour clock without AM/PM: 00 and 12 give 12, 13 gives 01."""
     s = utc.cast("string")
-    hh = (_int(F.substring(s, 12, 2)) + 11) % 12 + 1
-    return F.concat(F.substring(s, 1, 11), F.lpad(hh.cast("string"), 2, "0"), F.lit(":00:00"))
+    hh = (_int(F.right(F.substring_index(s, ":", 1), F.lit(2))) + 11) % 12 + 1
+    return F.concat(F.substring_index(s, " ", 1), F.lit(" "), F.lpad(hh.cast("string"), 2, "0"), F.lit(":00:00"))
 
 
 def utc_day(utc: Column) -> Column:
     """UTC calendar date of a UTC ``TIMESTAMP_NTZ``."""
-    return F.to_date(F.substring(utc.cast("string"), 1, 10))
+    return F.to_date(F.substring_index(utc.cast("string"), " ", 1))
 
 
 def hour_start(utc: Column) -> Column:

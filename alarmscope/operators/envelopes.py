@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions.payload import framed, whole
+from alarmscope.functions.payload import JSON_OPTIONS, SEAL, sealed, whole
 
 # Fixed envelope schema: every element a map, so extra or missing properties stay visible.
-ENVELOPE_SCHEMA = "body array<map<string,variant>>, end int"
+ENVELOPE_SCHEMA = "array<array<map<string,variant>>>"
 ENVELOPE_PROPERTY = "metadata"
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An element like an envelope, so that both have one type.
+ENVELOPE_SEAL = f'[{{"{SEAL}":1}}]'
 
 
 def _element_fault(m: Column) -> Column:
@@ -39,15 +40,16 @@ def judged(files: DataFrame, keep: list[str]) -> DataFrame:
     are projections of their own and the verdict comes from a generator, so a
     later filter on it never repeats them.
     """
-    content, body = F.col("content"), F.col("_read.body")
-    read = files.select(*keep, "content", F.from_json(framed(content), ENVELOPE_SCHEMA, _OPTIONS).alias("_read"))
+    content, body = F.col("content"), F.get("_read", F.lit(0))
+    end = F.get(F.get("_read", F.lit(1)), F.lit(0))[SEAL]
+    read = files.select(*keep, "content", F.from_json(sealed(content, ENVELOPE_SEAL), ENVELOPE_SCHEMA, JSON_OPTIONS).alias("_read"))
     faults = F.filter(
         F.transform(body, lambda m, i: F.concat(F.lit("element "), i.cast("string"), F.lit(": "), _element_fault(m))),
         lambda r: r.isNotNull(),
     )
     reason = (
         F.when(content.isNull(), F.lit("no content"))
-        .when(~whole(F.col("_read"), content), F.lit("not a strict JSON array"))
+        .when(~whole(F.col("_read"), end), F.lit("not a strict JSON array"))
         .otherwise(F.get(faults, F.lit(0)))
     )
     found = read.select(*keep, "content", "_read", reason.alias("_reason"))

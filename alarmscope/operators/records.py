@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions.payload import READ_FIELDS, payload_fields, payload_json, payload_ok
+from alarmscope.functions.payload import READ_FIELDS, as_written, payload_fields, payload_json, payload_ok
 from alarmscope.functions.times import hour12_label, hour24_label, with_event_time
 
 TYPED_COLUMNS = ["parsed", "node", "alarm", "event_time", "utc_time", "hour24", "hour12"]
@@ -36,9 +36,9 @@ def typed_alarms(records: DataFrame, keep: list[str] | None = None,
     staged = records.select(*keep, *({"value"} - {*keep}), payload_json(F.col("value"), extra_fields).alias("_j"))
     value = "value" if "value" in keep else "_value"
     staged = staged.withColumnRenamed("value", value) if value != "value" else staged
-    checked = staged.select(*keep, *({value} - {*keep}), "_j", payload_ok(F.col("_j"), F.col(value)).alias("_ok"))
+    checked = staged.select(*keep, *({value} - {*keep}), "_j", payload_ok(F.col("_j")).alias("_ok"))
     fields = payload_fields(F.col("_j"), F.col("_ok"), F.col(value), extra_fields)
-    parsed = checked.select(*keep, F.inline(F.array(fields)))
+    parsed = as_written(checked.select(*keep, F.inline(F.array(fields))))
     out = with_event_time(parsed, "event_time", "utc_time")
     return out.select(
         *keep, "parsed", "node", "alarm", "event_time", "utc_time",

@@ -21,6 +21,10 @@ FILES = [
     ('[{"metadata":"a"},{"meta', None),
     ('[{"metadata":"a"},null]', None),
     ('[{"metadata":"a"}] trailing', None),
+    ('[{"metadata":"a"}],"z":1', None),
+    ('[{"metadata":"a"}],[{"end":1}]', None),
+    ('[{"metadata":"a"}],[{"end":1}]]', None),
+    ('[{"metadata":"a"}]]', None),
     ('["a"]', None),
     ("", None),
 ]

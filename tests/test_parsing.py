@@ -9,7 +9,7 @@ from alarmscope.functions.times import hour12_label, hour24_label, parse_event_t
 from alarmscope.operators import counts
 from alarmscope.operators.records import typed_alarms
 
-TS = '"2020-01-21T22:47:28+02:00"'
+TS = '"2021-06-03T22:20:05+02:00"'
 # (payload, counts by type, by node, by hour)
 PAYLOADS = [
     ('{"affectedNode":"N","vnocAlarmID":"ERA015","alarmEventTime":' + TS + ',"x":{"y":1}}', True, True, True),
@@ -29,6 +29,17 @@ PAYLOADS = [
     ('{"vnocAlarmID":"ERA015"}{"vnocAlarmID":"ERA015"}', False, False, False),
     ('{"vnocAlarmID":"ERA015"} }', False, False, False),
     ('{"vnocAlarmID":"ERA015","x":NaN}', False, False, False),
+    # Texts that would go on with whatever the parser puts around them.
+    ('{"vnocAlarmID":"ERA015"},"x":1', False, False, False),
+    ('{"vnocAlarmID":"ERA015"},"body":{"vnocAlarmID":"B"}', False, False, False),
+    ('{"vnocAlarmID":"ERA015"},{"vnocAlarmID":"B"}', False, False, False),
+    ('{"vnocAlarmID":"ERA015"},{"end":22}]', False, False, False),
+    ('{"vnocAlarmID":"ERA015"}]', False, False, False),
+    ('{"vnocAlarmID":"ERA015"},', False, False, False),
+    ('15', False, False, False),
+    ('"ERA015"', False, False, False),
+    ('null', False, False, False),
+    (' ', False, False, False),
     (' {"vnocAlarmID":"ERA015"} \n', True, False, False),
     ("", False, False, False),
     (None, False, False, False),
@@ -54,13 +65,23 @@ def test_numbers_keep_their_json_text_and_strings_stay_untrimmed(spark):
     texts = ["1.50", "1e3", "-0.10", "12345678901234567890"]
     df = spark.createDataFrame([('{"x":1.5,"vnocAlarmID": %s}' % t,) for t in texts], "value STRING")
     assert [r.alarm for r in typed_alarms(df, keep=[]).collect()] == texts
+    # Nested objects, arrays and strings hold numbers that look alike.
+    written = {
+        '{"vnocAlarmID":1.50,"o":{"vnocAlarmID":2.5}}': "1.50",
+        '{"o":{"vnocAlarmID":1.5},"vnocAlarmID" : 1.50,"p":[{"vnocAlarmID":1.500}]}': "1.50",
+        '{"s":"\\\\\\"vnocAlarmID\\\\\\":7.0","vnocAlarmID":7.00}': "7.00",
+        '{"vnocAlarmID":-0}': "-0", '{"vnocAlarmID":0}': "0", '{"vnocAlarmID":true}': "true",
+        '{"vnocAlarmID":2E+3,"t":"' + "long \\\\n text " * 5000 + '"}': "2E+3",
+    }
+    df = spark.createDataFrame([(v,) for v in written], "value STRING")
+    assert [r.alarm for r in typed_alarms(df, keep=[]).collect()] == [*written.values()]
 
 
 # (event time text, 24-hour label, 12-hour label)
 TIMES = [
     ("2011-12-03T10:15:30+01:00", "2011-12-03 09:00:00", "2011-12-03 09:00:00"),
     ("2011-12-03T10:15:30+04:00", "2011-12-03 06:00:00", "2011-12-03 06:00:00"),
-    ("2020-01-21T22:47:28+02:00", "2020-01-21 20:00:00", "2020-01-21 08:00:00"),
+    ("2021-06-03T22:20:05+02:00", "2021-06-03 20:00:00", "2021-06-03 08:00:00"),
     ("2020-01-21T00:10:00Z", "2020-01-21 00:00:00", "2020-01-21 12:00:00"),
     ("2020-01-21T12:10:00Z", "2020-01-21 12:00:00", "2020-01-21 12:00:00"),
     ("2020-01-01T00:30:00+02:00", "2019-12-31 22:00:00", "2019-12-31 10:00:00"),
@@ -69,6 +90,9 @@ TIMES = [
     ("2020-01-21t10:15:30z", "2020-01-21 10:00:00", "2020-01-21 10:00:00"),
     ("2020-03-08T02:30:00Z", "2020-03-08 02:00:00", "2020-03-08 02:00:00"),
     ("2020-01-21T13:05:00-03:30", "2020-01-21 16:00:00", "2020-01-21 04:00:00"),
+    ("9999-12-31T23:30:00-02:00", "+10000-01-01 01:00:00", "+10000-01-01 01:00:00"),
+    ("9999-12-31T13:30:00-02:00", "9999-12-31 15:00:00", "9999-12-31 03:00:00"),
+    ("0000-01-01T00:30:00+02:00", "-0001-12-31 22:00:00", "-0001-12-31 10:00:00"),
     ("2020-01-21T10:15:30", None, None),
     ("2020-01-21 10:15:30Z", None, None),
     ("2020-01-21T10:15:30+0200", None, None),
