@@ -1,7 +1,7 @@
 """Streaming job that keeps the typed alarm table current, and the rewrite of its small files.
 
 Each new record is parsed once and appended to a Parquet table partitioned by UTC
-day. The stream remembers every position it has taken, so records that arrive out
+day. The stream remembers which positions it has taken, at one bit each, so records that arrive out
 of order are kept and re-delivered ones are dropped, whatever the batch split.
 
 A table is a folder with two parts:
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alarmscope.functions.times import utc_day
 from alarmscope.operators.records import POSITION, TYPED_COLUMNS, typed_alarms
 from alarmscope.session import hadoop_path, small_side
+from alarmscope.streaming.positions import take_new, taken_positions
 from alarmscope.streaming.topics import batch_ids
 
 # Day partition value of rows without a valid event time.
@@ -40,12 +41,17 @@ FILE_BYTES = 256 << 20
 
 def start_typed_table(records: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the job that parses each new raw record once into ``table``."""
-    typed = typed_alarms(records, keep=POSITION).select(*POSITION, *TYPED_COLUMNS).dropDuplicates(POSITION)
+    typed = typed_alarms(records, keep=POSITION).select(*POSITION, *TYPED_COLUMNS)
     rows = typed.withColumn("day", F.coalesce(utc_day(F.col("utc_time")).cast("string"), F.lit(NO_DAY)))
+    taken = taken_positions(f"{checkpoint}/tables/positions")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("part", F.lit(f"b{batch_id}")).write.partitionBy("day", "part").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(f"{table}/rows"))
+        batch = batch.persist()
+        try:
+            (take_new(batch, taken, batch_id).withColumn("part", F.lit(f"b{batch_id}")).write.partitionBy("day", "part").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(f"{table}/rows"))
+        finally:
+            batch.unpersist()
         store, marker = hadoop_path(batch.sparkSession, f"{table}/finished/batch_id={batch_id}")
         store.mkdirs(marker)
 

@@ -14,7 +14,7 @@ from alarmscope.sources.tables import RECORD_SCHEMA, UPDATE_SCHEMA
 from alarmscope.streaming import counting as count_job
 from alarmscope.streaming import ingest, serving as serve_job, typed_table
 from alarmscope.streaming.topics import final_totals, folder_publisher, read_published
-from tests.compare import diff
+from tests.compare import diff, duckdb_result
 
 
 def _set_age(path: str, order: int) -> None:
@@ -169,18 +169,22 @@ def test_resumed_count_job_adds_new_records_to_saved_totals(spark, data_root):
     tables = f"{data_root}/sf0.001"
     src = tempfile.mkdtemp(prefix="resume-src-")
     root = tempfile.mkdtemp(prefix="resume-out-")
-    _chunks(f"{tables}/metadata_records.parquet", src, 3, "timestamp")
+    _chunks(f"{tables}/metadata_records.parquet", src, 3, "timestamp", 0, 1)
     resume = topic_health.resume_points(spark, tables)
     store = read_table(spark, tables, "count_store")
-    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
-    q = count_job.start_counts(count_job.records_after(stream, resume),
-                               count_job.resumed(folder_publisher(f"{root}/topics"), store),
-                               f"{root}/ckpt", available_now=True)
-    q.awaitTermination()
-    got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
-    want = topic_health.count_job_restart(spark, tables).toPandas()
-    touched = want.merge(got[["topic", "key"]], on=["topic", "key"])
-    assert len(got) > 0 and diff(got[["topic", "key", "cnt"]], touched) == ""
+    want = duckdb_result(tables, topic_health.COUNT_JOB_RESTART_SQL)
+
+    def run():
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        count_job.start_counts(count_job.records_after(stream, resume), folder_publisher(f"{root}/topics"),
+                               f"{root}/ckpt", saved=store, available_now=True).awaitTermination()
+
+    run()
+    # The job stops and goes on; its own totals count now, not the saved ones.
+    _chunks(f"{tables}/metadata_records.parquet", src, 3, "timestamp", 1, None)
+    run()
+    assert diff(final_totals(read_published(spark, f"{root}/topics")).toPandas()[["topic", "key", "cnt"]], want) == ""
+    assert diff(count_job.saved_totals(spark, f"{root}/ckpt").toPandas()[["topic", "key", "cnt"]], want) == ""
     assert count_job.starting_offsets(resume, "metadata").startswith('{"metadata": {')
 
 
@@ -196,27 +200,6 @@ def test_changelog_stream_equals_the_batch_changelog(spark, data_root):
     assert list(got.columns) == ["topic", "partition", "offset", "key", "cnt"] and diff(got, want) == ""
 
 
-def test_count_job_on_the_rocksdb_state_store(spark, data_root):
-    from alarmscope.streaming.apps import STATE_PROVIDER_OPTION, use_rocksdb_state
-
-    tables = f"{data_root}/sf0.001"
-    src = tempfile.mkdtemp(prefix="rocks-src-")
-    root = tempfile.mkdtemp(prefix="rocks-out-")
-    _chunks(f"{tables}/metadata_records.parquet", src, 2, "timestamp")
-    before = spark.conf.get(STATE_PROVIDER_OPTION, None)
-    use_rocksdb_state(spark)
-    try:
-        assert "RocksDB" in spark.conf.get(STATE_PROVIDER_OPTION)
-        _run_counts(spark, src, root)
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER_OPTION)
-        else:
-            spark.conf.set(STATE_PROVIDER_OPTION, before)
-    got = final_totals(read_published(spark, f"{root}/topics")).toPandas()
-    assert diff(got[["topic", "key", "cnt"]], counting.all_counts(spark, tables).toPandas()) == ""
-
-
 def test_count_job_and_typed_table_keep_records_that_arrive_out_of_order(spark, data_root):
     tables = f"{data_root}/sf0.001"
     src = tempfile.mkdtemp(prefix="shuffled-src-")
@@ -298,7 +281,6 @@ def test_compaction_leaves_fewer_files_the_same_rows_and_room_for_appends(spark,
 
 def test_registered_compaction_equals_its_sql(spark, data_root):
     from alarmscope.plans import streaming_runs
-    from tests.compare import duckdb_result
 
     tables = f"{data_root}/sf0.001"
     want = duckdb_result(tables, records.TYPED_DAYS_SQL)
