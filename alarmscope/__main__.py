@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from alarmscope.plans import analytics, counting, incidents, landing, records, serving, topic_health
+from alarmscope.plans import analytics, counting, incidents, landing, records, serving, streaming_runs, topic_health
 
 # Batch queries by name; each takes (spark, tables_dir).
 BATCH_QUERIES = {
@@ -33,7 +33,7 @@ BATCH_QUERIES = {
     "padded_timeline": serving.padded_timeline,
     "sorted_histogram": serving.sorted_histogram,
     "series_export": serving.series_export,
-    "update_audit": serving.update_audit,
+    "update_audit": streaming_runs.update_audit,
     "counter_resets": serving.counter_resets,
     "merge_count_updates": serving.merge_count_updates,
     "envelope_scan": landing.envelope_scan,
@@ -64,7 +64,7 @@ BATCH_QUERIES = {
     "node_alarm_profile_clusters": analytics.node_alarm_profile_clusters,
     "consumer_lag": topic_health.consumer_lag,
     "offset_gaps": topic_health.offset_gaps,
-    "count_job_restart": topic_health.count_job_restart,
+    "count_job_restart": streaming_runs.count_job_restart,
     "count_reconciliation": topic_health.count_reconciliation,
 }
 

@@ -86,20 +86,6 @@ def positioned(series: DataFrame) -> DataFrame:
     return ranked.select("series", F.col("position").cast("int").alias("position"), "key", "cnt")
 
 
-def merge_updates(totals: DataFrame | None, decoded: DataFrame, order: list[str] = UPDATE_ORDER) -> DataFrame:
-    """Upsert a batch of decoded updates into a totals table keyed by (topic, key).
-
-    ``totals`` holds (topic, key, cnt, *order) with the order key of the update
-    each row came from. A row changes only for a later valid update in that
-    order, so re-applying a batch, or applying batches out of order, leaves the
-    result unchanged.
-    """
-    fresh = latest_values(decoded, order, extra=tuple(order))
-    both = fresh if totals is None else totals.select(*fresh.columns).unionByName(fresh)
-    last = F.max_by(F.struct("cnt", *order), F.struct(*order)).alias("_last")
-    return both.groupBy("topic", "key").agg(last).select("topic", "key", "_last.*")
-
-
 def served_series(decoded: DataFrame, topics: list[str] = COUNT_TOPICS) -> DataFrame:
     """The served series: latest totals, the hour topic padded, '' seeded, then positioned."""
     return series_from_totals(materialize(latest_values(decoded)), topics)

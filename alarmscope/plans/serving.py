@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from alarmscope.operators import series
 from alarmscope.operators.counts import ALARMS_COUNT_TOPIC, HOUR_COUNT_TOPIC, NODES_ALARMS_COUNT_TOPIC
-from alarmscope.session import materialize
+from alarmscope.session import work_dir
 from alarmscope.sources.tables import read_table
+from alarmscope.streaming.serving import latest_table, merge_updates
 
 UPDATES = "count_updates"
 
@@ -46,13 +47,6 @@ def series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.export(served_series(spark, tables_dir))
 
 
-def update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every consumed update once, decoded, with whether it was usable."""
-    return decoded(spark, tables_dir).select(
-        "topic", "partition", "offset", "key", "cnt", "valid", "timestamp"
-    )
-
-
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates whose total fell below the key's previous total."""
     return series.counter_resets(decoded(spark, tables_dir))
@@ -63,26 +57,11 @@ def merged_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.latest_values(decoded(spark, tables_dir), extra=("partition", "offset"))
 
 
-# Batches the upsert plan splits the updates into.
-MERGE_BATCHES = 4
-
-
-def merge_count_updates(spark: SparkSession, tables_dir: str, batches: int = MERGE_BATCHES) -> DataFrame:
-    """Upsert the updates into a keyed totals table in ``batches`` batches, out of order.
-
-    Updates are split by a hash of their position, applied newest batch first,
-    and the first batch applied is replayed at the end; because the merge only
-    takes later updates, the table ends equal to the latest totals. Each
-    merge result is checkpointed, as a stored totals table would be.
-    """
-    dec = materialize(decoded(spark, tables_dir).withColumn(
-        "_batch", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(batches))
-    ))
-    order = list(range(batches - 1, -1, -1)) + [batches - 1]
-    totals = None
-    for b in order:
-        totals = materialize(series.merge_updates(totals, dec.where(F.col("_batch") == b)))
-    return totals.select("topic", "key", "cnt", "partition", "offset")
+def merge_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the updates into a new totals table: each key's total, and the position of the update it came from."""
+    table = latest_table(work_dir(spark, "latest-totals"))
+    merge_updates(table, decoded(spark, tables_dir), 0)
+    return table.read(spark).select("topic", "key", "last.cnt", "last.partition", "last.offset")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 from alarmscope.session import hadoop_path
 from alarmscope.streaming.topics import batch_ids
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 class KeyedTable:
     """``merge`` names the value columns, each with the aggregate that makes one value of a key's old and new ones.
 
-    ``schema`` is the DDL of keys and values. ``buckets`` stays the same for the life of the table.
+    ``schema`` is the DDL of keys and values. Rows with equal ``place`` columns, by default the whole key, share a
+    bucket, which is written as ``files`` files. ``buckets`` and ``place`` stay the same for the life of the table.
     """
 
-    def __init__(self, path: str, schema: str, keys: list[str], merge: dict[str, Callable[[str], Column]], buckets: int = BUCKETS) -> None:
-        self.path, self.schema, self.keys, self.merge, self.buckets = path, schema, keys, merge, buckets
+    def __init__(self, path: str, schema: str, keys: list[str], merge: dict[str, Callable[[str], Column]],
+                 place: list[str] | None = None, buckets: int = BUCKETS, files: int = 1) -> None:
+        self.path, self.schema, self.keys, self.merge = path, schema, keys, merge
+        self.place, self.buckets, self.files = place or keys, buckets, files
         self._stored = f"{schema}, updated BIGINT, bucket INT, batch_id BIGINT"
         self._written: set[str] = set()
         self._replaced: dict[int, list[str]] = {}
@@ -61,15 +64,24 @@ class KeyedTable:
         return self._read(spark, [*self.versions(spark).values()]).select(*self.keys, *self.merge)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.place), F.lit(self.buckets)).cast("int"))
 
     def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The rows before batch ``batch_id`` of all buckets that the keys of ``rows`` fall into."""
         spark = rows.sparkSession
         held = self.versions(spark, batch_id)
-        touched = [r["bucket"] for r in self._placed(rows).select("bucket").distinct().collect()] if held else []
+        touched = self.touched(rows) if held else []
         return self._read(spark, [held[b] for b in touched if b in held]).select(*self.keys, *self.merge)
 
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into."""
+        return [r["bucket"] for r in self._placed(rows).select("bucket").distinct().collect()]
+
+    def bucket_rows(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
+        """The rows of ``buckets`` as of the newest finished batch."""
+        now = self.versions(spark)
+        return self._read(spark, [now[b] for b in buckets if b in now]).select(*self.keys, *self.merge)
+
     def update(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Merge ``changes`` into the table as batch ``batch_id``; the new rows of their keys.
 
@@ -77,26 +89,36 @@ class KeyedTable:
         """
         spark = changes.sparkSession
         values = [how(name).alias(name) for name, how in self.merge.items()]
-        new = self._placed(changes.groupBy(*self.keys).agg(*values)).withColumn("updated", F.lit(batch_id)).persist()
+        new = changes.groupBy(*self.keys).agg(*values).withColumn("updated", F.lit(batch_id)).persist()
         try:
-            touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+            buckets = self.touched(new)
             held = self.versions(spark, batch_id)
-            old = [held[b] for b in touched if b in held]
-            if touched:
-                # One row a key on both sides, so buckets are even, and a bucket becomes one file.
-                both = self._read(spark, old).drop("batch_id").unionByName(new).repartition(min(len(touched), self.buckets), "bucket")
-                merged = both.groupBy("bucket", *self.keys).agg(*values, F.max("updated").alias("updated"))
-                (merged.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("bucket", "batch_id").mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows"))
+            both = self._read(spark, [held[b] for b in buckets if b in held]).select(*new.columns).unionByName(new)
+            # The file of a key is a column of the grouping, so that rows stay where they are dealt.
+            dealt = self._placed(both).withColumn("file", F.pmod(F.xxhash64(*self.keys), F.lit(self.files)))
+            dealt = dealt.repartition(max(1, len(buckets) * self.files), "bucket", "file")
+            merged = dealt.groupBy("bucket", "file", *self.keys).agg(*values, F.max("updated").alias("updated"))
+            self.replace(merged.drop("file"), buckets, batch_id)
         finally:
             new.unpersist()
+        now = self.versions(spark)
+        changed = self._read(spark, [now[b] for b in buckets]).where(F.col("updated") == batch_id)
+        return changed.select(*self.keys, *self.merge)
+
+    def replace(self, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
+        """Put ``rows`` in the place of all rows of ``buckets``, as batch ``batch_id``."""
+        spark = rows.sparkSession
+        held = self.versions(spark, batch_id)
+        if buckets:
+            placed = rows if "bucket" in rows.columns else self._placed(rows.withColumn("updated", F.lit(batch_id)))
+            (placed.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("bucket", "batch_id").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows"))
         store, marker = hadoop_path(spark, f"{self.path}/finished/batch_id={batch_id}")
         store.mkdirs(marker)
         # No batch before this one will be repeated, so what those replaced can go.
         for earlier in [b for b in self._replaced if b < batch_id]:
             for folder in self._replaced.pop(earlier):
                 store.delete(hadoop_path(spark, folder)[1], True)
-        self._replaced[batch_id] = [folder for folder in old if folder in self._written]
-        now = {bucket: folder for bucket, folder in self.versions(spark).items() if bucket in touched}
-        self._written.update(now.values())
-        return self._read(spark, [*now.values()]).where(F.col("updated") == batch_id).select(*self.keys, *self.merge)
+        now = self.versions(spark)
+        self._replaced[batch_id] = [held[b] for b in buckets if b in held and held[b] in self._written]
+        self._written.update(now[b] for b in buckets if b in now)

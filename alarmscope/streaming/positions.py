@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.operators.records import POSITION
 from alarmscope.session import small_side
 from alarmscope.streaming.keyed_table import KeyedTable
 
@@ -21,9 +20,10 @@ SLICE_BITS = 15
 BROADCAST_BITMAPS = 5_000
 
 
-def taken_positions(path: str) -> KeyedTable:
-    """The table of the positions taken so far."""
-    return KeyedTable(path, "partition INT, slice BIGINT, taken BINARY", ["partition", "slice"], {"taken": F.bitmap_or_agg})
+def taken_positions(path: str, topics: bool = False) -> KeyedTable:
+    """The table of the positions taken so far, in one topic or, with ``topics``, in several."""
+    log, keys = ("topic STRING, partition INT", ["topic", "partition"]) if topics else ("partition INT", ["partition"])
+    return KeyedTable(path, f"{log}, slice BIGINT, taken BINARY", [*keys, "slice"], {"taken": F.bitmap_or_agg})
 
 
 def take_new(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
@@ -32,8 +32,8 @@ def take_new(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
     Repeating a batch gives the same rows again.
     """
     bit = F.col("offset").bitwiseAND((1 << SLICE_BITS) - 1).cast("int")
-    placed = batch.dropDuplicates(POSITION).withColumn("slice", F.shiftright("offset", SLICE_BITS))
-    slices = placed.groupBy("partition", "slice").agg(F.bitmap_construct_agg(bit).alias("taken")).persist()
+    placed = batch.dropDuplicates([*table.keys[:-1], "offset"]).withColumn("slice", F.shiftright("offset", SLICE_BITS))
+    slices = placed.groupBy(*table.keys).agg(F.bitmap_construct_agg(bit).alias("taken")).persist()
     try:
         earlier = small_side(table.near(slices, batch_id), BROADCAST_BITMAPS)
         table.update(slices, batch_id)
@@ -41,4 +41,4 @@ def take_new(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
         slices.unpersist()
     byte = F.conv(F.hex(F.substring("taken", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
     known = F.getbit(byte, bit.bitwiseAND(7)) == 1
-    return placed.join(earlier, ["partition", "slice"], "left").where(F.col("taken").isNull() | ~known).select(*batch.columns)
+    return placed.join(earlier, table.keys, "left").where(F.col("taken").isNull() | ~known).select(*batch.columns)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alarmscope.functions.times import utc_day
 from alarmscope.operators.records import POSITION, TYPED_COLUMNS, typed_alarms
 from alarmscope.session import hadoop_path, small_side
+from alarmscope.sources.tables import spread
 from alarmscope.streaming.positions import take_new, taken_positions
 from alarmscope.streaming.topics import batch_ids
 
@@ -41,21 +42,20 @@ FILE_BYTES = 256 << 20
 
 def start_typed_table(records: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the job that parses each new raw record once into ``table``."""
-    typed = typed_alarms(records, keep=POSITION).select(*POSITION, *TYPED_COLUMNS)
-    rows = typed.withColumn("day", F.coalesce(utc_day(F.col("utc_time")).cast("string"), F.lit(NO_DAY)))
+    day = F.coalesce(utc_day(F.col("utc_time")).cast("string"), F.lit(NO_DAY))
     taken = taken_positions(f"{checkpoint}/tables/positions")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        typed = typed_alarms(spread(batch, POSITION), keep=POSITION).select(*POSITION, *TYPED_COLUMNS, day.alias("day")).persist()
         try:
-            (take_new(batch, taken, batch_id).withColumn("part", F.lit(f"b{batch_id}")).write.partitionBy("day", "part").mode("overwrite")
+            (take_new(typed, taken, batch_id).withColumn("part", F.lit(f"b{batch_id}")).write.partitionBy("day", "part").mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").parquet(f"{table}/rows"))
         finally:
-            batch.unpersist()
+            typed.unpersist()
         store, marker = hadoop_path(batch.sparkSession, f"{table}/finished/batch_id={batch_id}")
         store.mkdirs(marker)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

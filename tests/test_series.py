@@ -68,12 +68,14 @@ def test_long_codec_round_trips(spark):
     assert [bytes(r.b) for r in raw] == [struct.pack(">q", v) for v in values]
 
 
-def test_merge_is_idempotent_under_replays_and_order(spark):
+def test_merge_is_idempotent_under_replays_and_order(spark, tmp_path):
+    from alarmscope.streaming.serving import latest_table, merge_updates
+
     dec = _updates(spark, ALARMS_COUNT_TOPIC, [("a", 1), ("a", 2), ("b", 1), ("a", 1), ("b", 3)])
     first, second = dec.where("offset < 3"), dec.where("offset >= 3")
-    forward = series.merge_updates(series.merge_updates(None, first), second)
-    backward = series.merge_updates(series.merge_updates(series.merge_updates(None, second), first), second)
-    def rows(d):
-        return sorted((r.key, r.cnt, r.offset) for r in d.collect())
-
-    assert rows(forward) == rows(backward) == [("a", 1, 3), ("b", 3, 4)]
+    for name, batches in {"forward": (first, second), "backward": (second, first, second)}.items():
+        table = latest_table(str(tmp_path / name))
+        for batch_id, batch in enumerate(batches):
+            merge_updates(table, batch, batch_id)
+        found = table.read(spark).select("key", "last.cnt", "last.offset").collect()
+        assert sorted(r[:] for r in found) == [("a", 1, 3), ("b", 3, 4)]

@@ -123,7 +123,7 @@ def test_series_refresh_equals_batch_series(spark, data_root):
     want = serving.served_series(spark, tables).toPandas()
     assert diff(got, want) == ""
     audit = serve_job.read_audit(spark, f"{root}/out").toPandas()
-    assert diff(audit, serving.update_audit(spark, tables).toPandas()) == ""
+    assert diff(audit, duckdb_result(tables, serving.UPDATE_AUDIT_SQL)) == ""
 
 
 def test_watermarked_hours_close_and_drop_records_later_than_the_allowance(spark):

@@ -12,7 +12,7 @@ from tests.compare import diff
 PLANS = [
     counting.alarm_counts, counting.hourly_alarm_counts_12h, counting.count_changelog,
     counting.recount_arrival_window, records.late_records, records.payload_quality_report,
-    analytics.alarm_episodes, analytics.silent_nodes, analytics.incident_node_groups, topic_health.count_job_restart,
+    analytics.alarm_episodes, analytics.silent_nodes, analytics.incident_node_groups,
     topic_health.count_reconciliation,
 ]
 
