@@ -1,13 +1,12 @@
 """Landing directory: envelope files as (path, modified_at, length, content), read and written.
 
-Both readers list recursively and keep file lineage from ``_metadata``; the
+The reader lists recursively and keeps file lineage from ``_metadata``; the
 caller then keeps only files directly in the landing folder. Listing
 recursively matters: a ``name=value`` subfolder would otherwise switch on
 partition discovery and silently hide the top-level files.
 
-Spark's file sources pass over names that start with ``_`` or ``.``. The batch reader
-loads such files by itself. The stream leaves them out, so a writer can use such a name
-until its file is complete.
+Spark's file sources pass over names that start with ``_`` or ``.``; such files are
+loaded separately. ``landing_stream`` reads a folder as a stream.
 """
 
 from __future__ import annotations
@@ -66,18 +65,6 @@ def read_landing(spark: SparkSession, directory: str) -> DataFrame:
     return _as_files(df) if others is None else _as_files(df).unionByName(others)
 
 
-def watch_landing(spark: SparkSession, directory: str, max_files: int | None = None) -> DataFrame:
-    """A stream of files as they are created under ``directory``; each path is read once."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_files(reader.load(directory))
-
-
 def write_landing(records: DataFrame, directory: str) -> DataFrame:
     """Write raw records as envelope files, one per UTC hour of arrival, directly in ``directory``; (path, hour) of each.
 

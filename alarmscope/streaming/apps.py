@@ -16,29 +16,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.operators.counts import COUNT_TOPICS
+from alarmscope.sources.landing_stream import watch_landing
 from alarmscope.streaming import counting, ingest, serving
 from alarmscope.streaming.topics import kafka_publisher, kafka_records, kafka_stream
 
 
-# State store for long-running applications: state lives on local disk, not the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_OPTION = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the deployment already chose a state store.
-
-    Must run before a query first starts; a query keeps its provider across restarts.
-    """
-    if not spark.conf.get(STATE_PROVIDER_OPTION, None):
-        spark.conf.set(STATE_PROVIDER_OPTION, ROCKSDB_PROVIDER)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
 def run_counting(spark: SparkSession, servers: str, root: str) -> StreamingQuery:
     """The counting application: three running counts published to their topics, and a table of rejected records.
 
-    A live subscription never repeats a position, so none need be remembered.
+    A live subscription never repeats a position, so only the places that records were sent from are remembered.
     """
     records = kafka_records(spark, servers)
     return counting.start_counts(records, kafka_publisher(servers), f"{root}/{counting.JOB_NAME}",
@@ -53,10 +39,8 @@ def run_serving(spark: SparkSession, servers: str, root: str) -> StreamingQuery:
 
 def run_ingest(spark: SparkSession, servers: str, root: str, landing_dir: str) -> StreamingQuery:
     """The ingest application: each new landing file's payloads published to the record topic."""
-    from alarmscope.sources.landing import watch_landing
-
     return ingest.start_landing_ingest(
-        watch_landing(spark, landing_dir), ingest.qualified(spark, landing_dir), ingest.kafka_payloads(servers),
+        watch_landing(spark, landing_dir, f"{root}/landing-ledger"), ingest.qualified(spark, landing_dir), ingest.kafka_payloads(servers),
         f"{root}/quarantine", f"{root}/ingest-checkpoint",
     )
 
@@ -69,7 +53,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--landing", help="landing folder watched by the ingest application")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"alarmscope-{args.app}").getOrCreate()
-    use_rocksdb_state(spark)
     if args.app == "count":
         query = run_counting(spark, args.servers, args.root)
     elif args.app == "serve":

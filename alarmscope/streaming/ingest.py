@@ -1,7 +1,7 @@
 """Streaming ingest: watch the landing folder and publish each new file's payloads.
 
-Each path is read once: a file stream source remembers the files it listed
-in its checkpoint, so a restart neither reloads nor skips a file. Every
+Each path is read once: the stream of landing files keeps a ledger of what it
+took, so a restart neither reloads nor skips a file. Every
 micro-batch validates its files, quarantines invalid ones whole with a
 reason, and publishes the payloads of valid ones in array order with their
 file lineage. Outputs are written per batch id, so a replayed batch
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.operators import envelopes
-from alarmscope.streaming.topics import PRODUCER_SETTINGS, RECORD_TOPIC
+from alarmscope.streaming.topics import PRODUCER_SETTINGS, RECORD_TOPIC, origin_headers
 
 PayloadPublisher = Callable[[DataFrame, int], None]
 
@@ -31,11 +31,20 @@ def folder_payloads(path: str) -> PayloadPublisher:
     return publish
 
 
+def kafka_rows(records: DataFrame) -> DataFrame:
+    """Payload records as Kafka's writer takes them: (topic, key, value, headers)."""
+    return records.select("topic", "key", "value", origin_headers(F.col("path"), F.col("position")).alias("headers"))
+
+
 def kafka_payloads(servers: str) -> PayloadPublisher:
-    """Publish payload records to the record topic on a Kafka cluster, null keys, array order."""
+    """Publish payload records to the record topic on a Kafka cluster, null keys, array order.
+
+    A batch that is repeated after a failure sends its records again. Their headers name the file and
+    place they came from, by which the counting job drops repeats.
+    """
 
     def publish(records: DataFrame, batch_id: int) -> None:
-        (records.select("topic", "key", "value").write.format("kafka").options(**PRODUCER_SETTINGS)
+        (kafka_rows(records).write.format("kafka").options(**PRODUCER_SETTINGS)
          .option("kafka.bootstrap.servers", servers).save())
 
     return publish

@@ -20,19 +20,19 @@ SLICE_BITS = 15
 BROADCAST_BITMAPS = 5_000
 
 
-def taken_positions(path: str, topics: bool = False) -> KeyedTable:
-    """The table of the positions taken so far, in one topic or, with ``topics``, in several."""
-    log, keys = ("topic STRING, partition INT", ["topic", "partition"]) if topics else ("partition INT", ["partition"])
+def taken_positions(path: str, log: str = "partition INT") -> KeyedTable:
+    """The table of the positions taken so far; ``log`` is the DDL of the columns that tell one run of positions from another."""
+    keys = [column.split()[0] for column in log.split(",")]
     return KeyedTable(path, f"{log}, slice BIGINT, taken BINARY", [*keys, "slice"], {"taken": F.bitmap_or_agg})
 
 
-def take_new(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
+def take_new(batch: DataFrame, table: KeyedTable, batch_id: int, number: str = "offset") -> DataFrame:
     """The rows of ``batch`` at positions that no earlier batch took, one for each, which now count as taken.
 
-    Repeating a batch gives the same rows again.
+    ``number`` is the column that counts positions from 0. Repeating a batch gives the same rows again.
     """
-    bit = F.col("offset").bitwiseAND((1 << SLICE_BITS) - 1).cast("int")
-    placed = batch.dropDuplicates([*table.keys[:-1], "offset"]).withColumn("slice", F.shiftright("offset", SLICE_BITS))
+    bit = F.col(number).bitwiseAND((1 << SLICE_BITS) - 1).cast("int")
+    placed = batch.dropDuplicates([*table.keys[:-1], number]).withColumn("slice", F.shiftright(number, SLICE_BITS).cast("long"))
     slices = placed.groupBy(*table.keys).agg(F.bitmap_construct_agg(bit).alias("taken")).persist()
     try:
         earlier = small_side(table.near(slices, batch_id), BROADCAST_BITMAPS)

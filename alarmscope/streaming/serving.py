@@ -53,7 +53,7 @@ def merge_updates(table: KeyedTable, decoded: DataFrame, batch_id: int) -> DataF
 
 def audit_batch(root: str) -> Publisher:
     """foreachBatch body that appends each consumed update once to ``root/updates``."""
-    taken = taken_positions(f"{root}/positions", topics=True)
+    taken = taken_positions(f"{root}/positions", "topic STRING, partition INT")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = series.decoded_updates(batch).persist()

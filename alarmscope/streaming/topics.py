@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.functions.codecs import decode_key, decode_long, encode_key, encode_long
@@ -32,21 +32,42 @@ PRODUCER_SETTINGS = {
 Publisher = Callable[[DataFrame, int], None]
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:
-    """Subscribe to ``topics`` from the earliest offset: Kafka's record columns, value as bytes."""
+# Records that one batch takes at most, so that the first one doesn't read a whole topic.
+BATCH_RECORDS = 5_000_000
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], batch_records: int = BATCH_RECORDS) -> DataFrame:
+    """Subscribe to ``topics`` from the earliest offset: Kafka's record columns with headers, value as bytes."""
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", batch_records)
+        .option("includeHeaders", "true")
         .load()
-        .select("topic", "partition", "offset", "key", "value", "timestamp")
+        .select("topic", "partition", "offset", "key", "value", "timestamp", "headers")
     )
 
 
-def kafka_records(spark: SparkSession, servers: str, topic: str = RECORD_TOPIC) -> DataFrame:
-    """The raw record topic as (topic, partition, offset, key, value STRING, timestamp)."""
-    return kafka_stream(spark, servers, [topic]).withColumn("value", F.col("value").cast("string"))
+def kafka_records(spark: SparkSession, servers: str, topic: str = RECORD_TOPIC, batch_records: int = BATCH_RECORDS) -> DataFrame:
+    """The raw record topic as (topic, partition, offset, key, value STRING, timestamp, headers)."""
+    return kafka_stream(spark, servers, [topic], batch_records).withColumn("value", F.col("value").cast("string"))
+
+
+# Headers that say which element of which landing file a record came from.
+PATH_HEADER, POSITION_HEADER = "path", "position"
+
+
+def origin_headers(path: Column, position: Column) -> Column:
+    """Record headers that name the landing file and the place of the payload in it."""
+    texts = ((PATH_HEADER, path), (POSITION_HEADER, position.cast("string")))
+    return F.array(*[F.struct(F.lit(name).alias("key"), F.encode(text, "UTF-8").alias("value")) for name, text in texts])
+
+
+def header_text(headers: Column, name: str) -> Column:
+    """The text of a header; null if there is none of that name."""
+    return F.decode(F.get(F.filter(headers, lambda h: h["key"] == name), F.lit(0))["value"], "UTF-8")
 
 
 def encode_totals(totals: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -85,18 +86,18 @@ def test_landing_watch_loads_each_new_file_once(spark, data_root):
 
     def drop(rows):
         for r in rows:
-            name = r.path.rsplit("/", 1)[1].lstrip("_.")
+            name = r.path.rsplit("/", 1)[1]
             sub = "archive" if "/archive/" in r.path else ""
             with open(os.path.join(folder, sub, name), "w", encoding="utf-8") as fh:
                 fh.write(r.content)
 
     half = len(files) // 2
-    from alarmscope.sources.landing import watch_landing
+    from alarmscope.sources.landing_stream import watch_landing
 
     for batch in (files[:half], files[half:]):
         drop(batch)
         q = ingest.start_landing_ingest(
-            watch_landing(spark, folder, max_files=3), "file:" + folder,
+            watch_landing(spark, folder, f"{root}/ledger", max_files=30), "file:" + folder,
             ingest.folder_payloads(f"{root}/records"), f"{root}/quarantine", f"{root}/ckpt", available_now=True,
         )
         q.awaitTermination()
@@ -105,7 +106,7 @@ def test_landing_watch_loads_each_new_file_once(spark, data_root):
     ).toPandas()
     table = landing.files(spark, tables).where(~F.col("path").contains("/archive/"))
     want = envelopes.unwrap(table).select(
-        F.regexp_replace(F.regexp_extract("path", r"[^/]+$", 0), r"^[_.]+", "").alias("name"), "position", "payload"
+        F.regexp_extract("path", r"[^/]+$", 0).alias("name"), "position", "payload"
     ).toPandas()
     assert diff(got, want) == ""
 
@@ -285,3 +286,60 @@ def test_registered_compaction_equals_its_sql(spark, data_root):
     tables = f"{data_root}/sf0.001"
     want = duckdb_result(tables, records.TYPED_DAYS_SQL)
     assert diff(streaming_runs.typed_table_compaction(spark, tables).toPandas(), want) == ""
+
+
+def test_watched_folder_takes_files_of_any_name_once_across_restarts(spark, tmp_path):
+    from alarmscope.sources.landing_stream import watch_landing
+
+    folder = tmp_path / "incoming"
+    (folder / "archive").mkdir(parents=True)
+    (folder / "archive" / "old.json").write_text('[{"metadata":"old"}]')
+
+    def run():
+        files = watch_landing(spark, str(folder), str(tmp_path / "ledger"))
+        ingest.start_landing_ingest(files, "file:" + str(folder), ingest.folder_payloads(str(tmp_path / "records")), str(tmp_path / "bad"),
+                                    str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+
+    for names in (["_a.json", ".b", "c d.json"], [], ["é.json"]):
+        for name in names:
+            (folder / name).write_text(json.dumps([{"metadata": name}]))
+            # Older than all files before it, as after a move.
+            os.utime(folder / name, (1_500_000_000,) * 2)
+        run()
+    found = ingest.read_payloads(spark, str(tmp_path / "records")).collect()
+    assert sorted(r.payload for r in found) == sorted(["_a.json", ".b", "c d.json", "é.json"])
+
+
+def test_a_batch_published_twice_counts_once(spark, tmp_path):
+    payloads = [('{"vnocAlarmID":"A"}', "file:/in/a.json", 0), ('{"vnocAlarmID":"A"}', "file:/in/a.json", 1), ('{"vnocAlarmID":"B"}', "file:/in/b.json", 0)]
+    rows = ingest.kafka_rows(spark.createDataFrame([("metadata", None, *p) for p in payloads], "topic STRING, key BINARY, value STRING, path STRING, position INT"))
+    rows = rows.unionByName(rows.where("value like '%B%'").withColumn("headers", F.lit(None)))
+    schema = None
+    for n in range(2):
+        # What the topic holds after the same batch was sent once more.
+        captured = rows.coalesce(1).withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id() + 10 * n, "timestamp": F.current_timestamp()})
+        captured.write.mode("append").parquet(str(tmp_path / "topic"))
+        schema = captured.schema
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "topic"))
+        count_job.start_counts(stream, folder_publisher(str(tmp_path / "counts")), str(tmp_path / "checkpoint"), deduplicate=False,
+                               available_now=True).awaitTermination()
+    totals = {r.key: r.cnt for r in count_job.saved_totals(spark, str(tmp_path / "checkpoint")).collect()}
+    # The record that names no place is taken each time.
+    assert totals == {"A": 2, "B": 3}
+
+
+def test_subscriptions_start_at_the_earliest_record_and_limit_their_batches():
+    from unittest.mock import MagicMock
+
+    from alarmscope.streaming import apps, topics
+
+    options = {}
+    reader = MagicMock()
+    reader.format.return_value = reader
+    reader.option.side_effect = lambda name, value: (options.update({name: value}), reader)[1]
+    session = MagicMock(readStream=reader)
+    topics.kafka_stream(session, "broker:9092", ["a", "b"], batch_records=500)
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "earliest",
+                       "maxOffsetsPerTrigger": 500, "includeHeaders": "true"}
+    apps.kafka_stream(session, "broker:9092", ["a"])
+    assert options["maxOffsetsPerTrigger"] == topics.BATCH_RECORDS
