@@ -17,7 +17,7 @@ OFFSETS = (-1, 0, 1)
 
 def word_shape(token: str) -> str:
     """``a`` for a run of small letters, ``A`` for a run of capitals, one ``9`` for each digit up to 20."""
-    shape = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", token[:80])))
+    shape = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", token)))
     return re.sub(r"9{21,}", "9+", shape)
 
 
@@ -28,7 +28,7 @@ def token_features(token: str) -> list[str]:
     found = [f"shape {shape.strip(EDGES)}", f"form {re.sub(r'9+', '9', shape).strip(EDGES)}", f"digits {min(digits, 20)}",
              f"marks {''.join(sorted(set(re.sub(r'[9aA+]', '', shape.strip(EDGES)))))} {digits > 0}"]
     if not digits:
-        found.append(f"word {token.lower().strip(EDGES)[:40]}")
+        found.append(f"word {token.lower().strip(EDGES)}")
     return found
 
 

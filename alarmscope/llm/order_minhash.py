@@ -1,6 +1,6 @@
 """Order MinHash fingerprints, whose likeness follows the edit distance between texts.
 
-A text is the set of its k-mers, here runs of ``k`` words, each numbered by
+A text is the set of its k-mers, here runs of ``k`` words (characters, in scripts without spaces), each numbered by
 how often it has occurred so far. Their hashes fall into ``buckets`` ranges. In
 each, the ``tuple_size`` smallest hashes are selected, put back into the order in
 which they stand in the text, and hashed together. Texts share such an element only
@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A k-mer's place takes the low bits of its number, its hash the high ones.
-PLACE_BITS = 24
-# A run of 2^20 equal k-mers is numbered exactly.
-RUN_BITS = 20
+# A k-mer's place takes the low bits of its number, its hash the high ones. No array has more places than these bits tell apart.
+PLACE_BITS = 31
+# Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _hash_of(number: Column) -> Column:
@@ -42,7 +42,7 @@ def _occurrence(numbers: Column, i: Column) -> Column:
     def stride(first: Column, length: Column) -> Column:
         return F.when((first >= length) & (_hash_of(F.get(numbers, first - length)) == own), first - length).otherwise(first)
 
-    lengths = F.array(*[F.lit(1 << b) for b in reversed(range(RUN_BITS))])
+    lengths = F.array(*[F.lit(1 << b) for b in reversed(range(PLACE_BITS))])
     first = F.aggregate(lengths, i, stride)
     return F.when((i > 0) & (_hash_of(F.get(numbers, i - 1)) == own), i - first).otherwise(F.lit(0))
 
@@ -68,7 +68,7 @@ def order_minhash(docs: DataFrame, text: str = "text", out: str = "fingerprint",
         """Buckets in the order in which sorting puts them."""
         return F.shiftright(number, bucket_shift) if buckets > 1 else F.lit(0).cast("long")
 
-    split = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    split = F.filter(F.split(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), UNSPACED, " $1 "), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     kmer = lambda w, i: _packed(F.xxhash64(w, *[F.get(words, i + j) for j in range(1, k)]), i)
     number = lambda n, i: _packed(F.xxhash64(_hash_of(n), _occurrence(kmers, i)), n)
     # The first tuple_size numbers of each bucket: the one so many places before is in another bucket.

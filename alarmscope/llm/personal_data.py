@@ -34,6 +34,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNS = re.compile(r"[0-9@]")
 # Fewest and most digits of a span that the model may add.
 DIGITS = {"email": (0, 99), "ip": (1, 39), "card": (12, 19), "phone": (7, 15)}
+# Where text without spaces falls into words: after quotes and brackets of records, after a name before its value (not in an
+# IPv6 address, whose letters end at f), and between digits and letters or marks of scripts that put no spaces.
+WIDE = r"(?:[^\W\d_A-Za-z]|[\u3000-\u303F\uFF00-\uFFEF])"
+CUTS = re.compile(
+    r"""(?<=["'{}<>|;])(?=[A-Za-z0-9+(])|(?<=[A-Za-z_]=)|(?:(?<=[g-zG-Z_]:)|(?<=[g-zG-Z_][A-Za-z]:)|(?<=[g-zG-Z_][A-Za-z]{2}:))(?=[0-9+(])"""
+    rf"|(?<={WIDE})(?=[0-9+(])|(?<=[0-9)])(?={WIDE})")
 # Words read on each side of one with a digit or an @.
 CONTEXT = 3
 # Windows decoded together, and the most words of one; a longer window is decoded alone.
@@ -88,12 +94,24 @@ def _plausible(kind: str, found: str) -> bool:
     return "@" in found if kind == "email" else kind == "phone" or _luhn(digits)
 
 
+def _words(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans of the words between two places: text between spaces, cut further where it holds several things."""
+    for match in re.compile(r"\S+").finditer(text, start, end):
+        at = match.start()
+        for cut in CUTS.finditer(text, *match.span()):
+            if cut.start() > at:
+                yield at, cut.start()
+                at = cut.start()
+        if at < match.end():
+            yield at, match.end()
+
+
 def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
     """Spans of the words around digits and @, as runs of neighbouring words within a line."""
     for line in re.finditer(r"[^\n]+", text):
         if not SIGNS.search(text, *line.span()):
             continue
-        words = [m.span() for m in re.compile(r"\S+").finditer(text, *line.span())]
+        words = [*_words(text, *line.span())]
         run: list[int] = []
         for i, (start, end) in enumerate(words):
             if SIGNS.search(text, start, end):

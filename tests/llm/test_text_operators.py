@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import tempfile
 import zlib
 
@@ -33,8 +35,8 @@ def odd_docs(spark):
 
 
 def random_texts(count: int, seed: int = 0, words: int = 60) -> list[str]:
-    random = np.random.default_rng(seed)
-    return [" ".join(f"w{n}" for n in random.integers(0, 400, random.integers(1, words))) for _ in range(count)]
+    draw = np.random.default_rng(seed)
+    return [" ".join(f"w{n}" for n in draw.integers(0, 400, draw.integers(1, words))) for _ in range(count)]
 
 
 # --- near-duplicates
@@ -116,6 +118,41 @@ def test_regular_forms_and_what_the_model_adds():
     assert named[4] == named[5] == []
 
 
+def test_numbers_are_found_within_words_without_their_surroundings():
+    model = personal_data.train_model()
+    # Made-up numbers, in forms that records and scripts without spaces give them.
+    number, texts = "555-010-7788", ["Call tel:{} now", '{{"phone":"{}","id":7}}', "请致电{}，谢谢您的来电。", "x" * 120 + '="{}"', "a" * 5000 + " at:{}"]
+    for text in texts:
+        text = text.format(number)
+        found = personal_data.all_spans([text], model)[0]
+        assert [(kind, text[start:end]) for kind, start, end, _ in found] == [("phone", number)], text[-60:]
+    text = "phone=(555)010-7788;ref=12"
+    assert personal_data.mask(text, personal_data.all_spans([text], model)[0]) == "phone=[PHONE];ref=12"
+
+
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The regular forms as their plain patterns state them."""
+    def luhn(number: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    digits = lambda s: "".join(c for c in s if c in "0123456789")
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(part) <= 255 for part in s.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, check) in checks.items() for m in re.finditer(pattern, text) if check(m[0])]
+
+
+def test_regular_forms_equal_plain_patterns_on_random_texts():
+    pick = random.Random(11)
+    pieces = ["4111111111111111", "10.0.0.", "255", "256", "+", "1", "55", "@", "a.b", "-", " ", ".", "(", ")", "x", "é", "\n", "079"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(pieces, k=pick.randrange(1, 14)))
+        assert sorted(personal_data.regular_spans(text)) == sorted(plain_spans(text)), text
+
+
 def test_long_lines_of_numbers_are_read_whole():
     model = personal_data.train_model()
     text = " ".join(f"call me at (555) 010-{n} after six" for n in range(2000, 2300))
@@ -245,6 +282,15 @@ def test_order_minhash_follows_edits_and_order(spark):
 
 # --- neighbours
 
+def test_order_minhash_reads_scripts_without_spaces_by_character(spark):
+    pick = random.Random(2)
+    text = "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(580))
+    rows = [(1, text, text[:290] + "好" + text[291:]), (2, text, text[290:] + text[:290]), (3, text, "".join(pick.sample(text, 580)))]
+    both = order_minhash(order_minhash(spark.createDataFrame(rows, "id long, a string, b string"), "a", "x"), "b", "y")
+    near = {r.id: r.near for r in both.select("id", likeness(F.col("x"), F.col("y")).alias("near")).collect()}
+    assert near[1] > 0.9 and near[3] < 0.1 and near[2] < near[1]
+
+
 def test_neighbours_reach_the_recall_and_rank_by_score(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(1500, 32)) * random.uniform(0.5, 1.5, (1500, 1))
