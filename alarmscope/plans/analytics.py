@@ -158,11 +158,16 @@ def alarm_type_activity(spark: SparkSession, tables_dir: str, typed_table: str |
 
 def sliding_window_counts(spark: SparkSession, tables_dir: str,
                           length: int = WINDOW_MINUTES, slide: int = SLIDE_MINUTES, typed_table: str | None = None) -> DataFrame:
-    """Records per alarm type in event-time windows of ``length`` minutes every ``slide`` minutes."""
+    """Records per alarm type in event-time windows of ``length`` minutes every ``slide`` minutes.
+
+    Windows that slide begin and end on multiples of ``slide``, so records are counted for each slide first, and only
+    those counts are copied into the windows. ``length`` is a multiple of ``slide``.
+    """
     t = _typed(spark, tables_dir, ["alarm", "utc_time"], typed_table=typed_table)
     t = t.where(F.col("alarm").isNotNull() & F.col("utc_time").isNotNull())
-    w = F.window("utc_time", f"{length} minutes", f"{slide} minutes")
-    return t.groupBy("alarm", w.alias("w")).agg(F.count(F.lit(1)).alias("cnt")).select(
+    slides = t.groupBy("alarm", F.window("utc_time", f"{slide} minutes").start.alias("slide")).agg(F.count(F.lit(1)).alias("n"))
+    w = F.window("slide", f"{length} minutes", f"{slide} minutes")
+    return slides.groupBy("alarm", w.alias("w")).agg(F.sum("n").alias("cnt")).select(
         "alarm", F.col("w.start").alias("window_start"), "cnt"
     )
 

@@ -28,9 +28,12 @@ def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "metadata_records")
     rows = distinct_typed(records, ["timestamp", "node", "alarm", "utc_time", SITE_FIELD, GROUP_FIELD], (SITE_FIELD, GROUP_FIELD))
     rows = rows.withColumn("incident", incident_id(F.col(GROUP_FIELD))).dropna(subset=["incident", "node", "alarm", "utc_time"])
-    first = F.min(F.struct("utc_time", "timestamp", "partition", "offset", "node", "alarm"))
-    return rows.groupBy("incident").agg(
-        first.alias("first"), F.max("utc_time").alias("end_utc"), F.count("*").alias("alarms"),
+    first = F.struct("utc_time", "timestamp", "partition", "offset", "node", "alarm")
+    # Distinct counts copy each row they read once more, so they read one row for each node, site and type of an incident.
+    parts = rows.groupBy("incident", "node", SITE_FIELD, "alarm").agg(
+        F.min(first).alias("first"), F.max("utc_time").alias("end_utc"), F.count("*").alias("alarms"))
+    return parts.groupBy("incident").agg(
+        F.min("first").alias("first"), F.max("end_utc").alias("end_utc"), F.sum("alarms").alias("alarms"),
         F.countDistinct("node").alias("nodes"), F.countDistinct(SITE_FIELD).alias("sites"), F.countDistinct("alarm").alias("types"),
     ).select("incident", F.col("first.utc_time").alias("start_utc"), "end_utc", F.col("first.node").alias("first_node"),
              F.col("first.alarm").alias("first_alarm"), "alarms", "nodes", "sites", "types")
