@@ -109,19 +109,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
     of 64 dimensions, a fifth finds more than nine in ten of the true neighbours. Up
     to ``pivots`` vectors are chosen from four times as many rows, sampled by a hash of their id, and sent to all tasks.
     Vectors that are null or zero, have null or non-finite components, or another
-    length than the first pivot, take no part. Rows that repeat an id count as
+    length than most, take no part. Rows that repeat an id count as
     separate vectors. Too few vectors give fewer results; none give an empty table.
     """
     named = [F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector")]
     vectors, queries = (t.select(*named).where(F.col("vec_id").isNotNull() & usable(F.col("vector"))) for t in (vectors, queries))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
-    if not sample:
+    lengths = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if lengths is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(sample[0]["vector"])
-    vectors, queries = (t.where(F.size("vector") == size) for t in (vectors, queries))
+    vectors, queries = (t.where(F.size("vector") == lengths["size"]) for t in (vectors, queries))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = float(np.sqrt(vectors.agg(F.max(square)).first()[0]))
-    chosen = unlike(lifted(np.array([r["vector"] for r in sample if len(r["vector"]) == size]), longest), pivots)
+    chosen = unlike(lifted(np.array([r["vector"] for r in sample]), longest), pivots)
     depth = min(prefix, max(1, len(chosen) // 2))
     blocks, query_blocks = (max(1, -(-t.count() // BLOCK_ROWS)) for t in (vectors, queries))
     # Every block of vectors meets every block of queries once.

@@ -6,14 +6,12 @@ duplicates if their fingerprints differ in at most ``max_bits`` bits. Then at
 most ``max_bits`` of the eight bytes differ, so a pair must share at least
 ``8 - max_bits`` bytes at the same positions.
 
-The inverted index posts every distinct fingerprint under each choice of
-``8 - max_bits`` positions with their bytes. Two fingerprints with s bytes in
-common meet in C(s, 8 - max_bits) of these lists, so the number of lists in which
-a pair meets tells how many bytes it shares, and a pair below the guaranteed
-minimum meets in none. Lists over single bytes would hold a 256th of all
-fingerprints each; lists over several bytes stay short however many documents
-there are, since only ``max_bits`` bytes of a fingerprint are left to vary.
-Pairs that reach the minimum are verified on all bits.
+The inverted index posts every distinct fingerprint under each choice of one
+position fewer, with the bytes there. Two fingerprints with s bytes in common meet in
+C(s, 7 - max_bits) of these lists, so the number of lists in which a pair meets tells how many
+bytes it shares. Pairs below the guaranteed minimum are dropped by this count, and
+the others are verified on all bits. Lists over single bytes would hold a 256th of all
+fingerprints each; lists over several bytes stay short however many documents there are.
 """
 
 from __future__ import annotations
@@ -70,8 +68,9 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if not 1 <= max_bits <= 4:
         raise ValueError("max_bits must be from 1 to 4: beyond, too few bytes of a near pair need be equal")
     least = 8 - max_bits
+    posted_bytes = least - 1
     keys = []
-    for number, kept in enumerate(combinations(range(8), least)):
+    for number, kept in enumerate(combinations(range(8), posted_bytes)):
         mask = np.array([255 if i in kept else 0 for i in range(8)], np.uint8).view("<i8")[0]
         keys.append(F.struct(F.lit(number).cast("byte").alias("positions"),
                              F.col("simhash").bitwiseAND(F.lit(int(mask))).alias("bytes")))
@@ -79,9 +78,10 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         "simhash", "k.positions", "k.bytes")
     met = posted.withColumnRenamed("simhash", "a").join(posted.withColumnRenamed("simhash", "b"), ["positions", "bytes"])
     tallied = met.where("a < b").groupBy("a", "b").agg(F.count("*").alias("lists"))
-    shared = F.create_map(*[F.lit(x) for s in range(least, 8) for x in (comb(s, least), s)])[F.col("lists").cast("int")]
-    return (tallied.withColumn("shared_bytes", shared).where(F.col("shared_bytes") >= least)
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b", "shared_bytes"))
+    shared = F.create_map(*[F.lit(x) for s in range(posted_bytes, 8) for x in (comb(s, posted_bytes), s)])[F.col("lists").cast("int")]
+    # The verification names the tally, so that it stays behind it.
+    differing = F.when(F.col("shared_bytes") >= least, F.bit_count(F.col("a").bitwiseXOR(F.col("b"))))
+    return tallied.withColumn("shared_bytes", shared).where(differing <= max_bits).select("a", "b", "shared_bytes")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,

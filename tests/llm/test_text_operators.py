@@ -70,6 +70,17 @@ def test_near_pairs_equal_brute_force_with_many_close_fingerprints(spark, bits):
     assert got == {(a, b) for a in values for b in values if a < b and ((a ^ b) & (2 ** 64 - 1)).bit_count() <= bits}
 
 
+def test_pairs_are_tallied_before_their_bits_are_compared(spark, capsys):
+    # The first two share only five bytes of eight.
+    prints = spark.createDataFrame([(0,), (0x010101,), (0x0101,)], "simhash long")
+    found = simhash.near_pairs(prints, 2)
+    assert sorted((r.a, r.b, r.shared_bytes) for r in found.collect()) == [(0, 0x0101, 6), (0x0101, 0x010101, 7)]
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # Plans are printed from the last step to the first.
+    assert plan.index("bit_count") < plan.index("HashAggregate") and "bit_count" not in plan[plan.index("HashAggregate"):]
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "same text here"), (1, "same text here"), (2, "other words stand there"), (None, "no id")],
                                  "doc_id long, text string")
@@ -311,6 +322,16 @@ def test_neighbours_reach_the_recall_and_rank_by_score(spark):
 
 # --- classifiers
 
+def test_one_vector_of_another_length_changes_nothing(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(60)]
+    for odd in range(1000, 1003):
+        table = spark.createDataFrame([*rows, (odd, [1.0, 2.0])], "vec_id long, embedding array<double>")
+        if odd == 1000:
+            want = permutation_index.nearest(table.where("vec_id < 100"), table.where("vec_id < 3"), k=5).collect()
+        assert sorted(permutation_index.nearest(table, table.where("vec_id < 3"), k=5).collect()) == sorted(want)
+
+
 def test_language_and_quality_hold_on_new_texts(spark):
     random = np.random.default_rng(0)
     parts = {"aa": ["tha", "ing", "wor"], "bb": ["eau", "qui", "ère"], "cc": ["sch", "ung", "über"]}
