@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from alarmscope.plans import analytics, counting, incidents, landing, records, serving, streaming_runs, topic_health
+from alarmscope.plans import analytics, counting, delivery, incidents, landing, records, serving, streaming_runs, topic_health
 
 # Batch queries by name; each takes (spark, tables_dir).
 BATCH_QUERIES = {
@@ -45,6 +45,8 @@ BATCH_QUERIES = {
     "landing_to_series": landing.landing_to_series,
     "affected_site_counts": incidents.affected_site_counts,
     "incident_report": incidents.incident_report,
+    "node_downtime_report": incidents.node_downtime_report,
+    "ingest_delivery_audit": delivery.ingest_delivery_audit,
     "hourly_counts_by_type": analytics.hourly_counts_by_type,
     "node_type_counts": analytics.node_type_counts,
     "daily_node_counts": analytics.daily_node_counts,

@@ -37,7 +37,9 @@ class KeyedTable:
         self.path, self.schema, self.keys, self.merge = path, schema, keys, merge
         self.place, self.buckets, self.files = place or keys, buckets, files
         self._stored = f"{schema}, updated BIGINT, bucket INT, batch_id BIGINT"
+        # What this run wrote and may remove: bucket versions, those that each batch replaced, and markers.
         self._written: set[str] = set()
+        self._marked: list[int] = []
         self._replaced: dict[int, list[str]] = {}
 
     def versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
@@ -115,7 +117,10 @@ class KeyedTable:
              .option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows"))
         store, marker = hadoop_path(spark, f"{self.path}/finished/batch_id={batch_id}")
         store.mkdirs(marker)
-        # No batch before this one will be repeated, so what those replaced can go.
+        # Only this batch can be repeated, and needs the one before it. Earlier markers, and what earlier batches replaced, can go.
+        self._marked = sorted({*self._marked, batch_id})
+        while len(self._marked) > 2:
+            store.delete(hadoop_path(spark, f"{self.path}/finished/batch_id={self._marked.pop(0)}")[1], True)
         for earlier in [b for b in self._replaced if b < batch_id]:
             for folder in self._replaced.pop(earlier):
                 store.delete(hadoop_path(spark, folder)[1], True)

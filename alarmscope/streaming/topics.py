@@ -67,7 +67,8 @@ def origin_headers(path: Column, position: Column) -> Column:
 
 def header_text(headers: Column, name: str) -> Column:
     """The text of a header; null if there is none of that name."""
-    return F.decode(F.get(F.filter(headers, lambda h: h["key"] == name), F.lit(0))["value"], "UTF-8")
+    # A cast, unlike decoding, lets other producers' headers hold any bytes.
+    return F.get(F.filter(headers, lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
 
 
 def encode_totals(totals: DataFrame) -> DataFrame:

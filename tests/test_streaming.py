@@ -313,7 +313,9 @@ def test_watched_folder_takes_files_of_any_name_once_across_restarts(spark, tmp_
 def test_a_batch_published_twice_counts_once(spark, tmp_path):
     payloads = [('{"vnocAlarmID":"A"}', "file:/in/a.json", 0), ('{"vnocAlarmID":"A"}', "file:/in/a.json", 1), ('{"vnocAlarmID":"B"}', "file:/in/b.json", 0)]
     rows = ingest.kafka_rows(spark.createDataFrame([("metadata", None, *p) for p in payloads], "topic STRING, key BINARY, value STRING, path STRING, position INT"))
-    rows = rows.unionByName(rows.where("value like '%B%'").withColumn("headers", F.lit(None)))
+    strange = F.expr("array(struct('path' AS key, X'FF' AS value), struct('position' AS key, X'78' AS value))")
+    others = rows.where("value like '%B%'")
+    rows = rows.unionByName(others.withColumn("headers", F.lit(None))).unionByName(others.withColumn("headers", strange))
     schema = None
     for n in range(2):
         # What the topic holds after the same batch was sent once more.
@@ -324,8 +326,8 @@ def test_a_batch_published_twice_counts_once(spark, tmp_path):
         count_job.start_counts(stream, folder_publisher(str(tmp_path / "counts")), str(tmp_path / "checkpoint"), deduplicate=False,
                                available_now=True).awaitTermination()
     totals = {r.key: r.cnt for r in count_job.saved_totals(spark, str(tmp_path / "checkpoint")).collect()}
-    # The record that names no place is taken each time.
-    assert totals == {"A": 2, "B": 3}
+    # The two records that name no place are taken each time.
+    assert totals == {"A": 2, "B": 5}
 
 
 def test_subscriptions_start_at_the_earliest_record_and_limit_their_batches():
