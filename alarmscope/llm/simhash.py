@@ -76,7 +76,10 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
                              F.col("simhash").bitwiseAND(F.lit(int(mask))).alias("bytes")))
     posted = prints.select("simhash").distinct().select("simhash", F.explode(F.array(*keys)).alias("k")).select(
         "simhash", "k.positions", "k.bytes")
-    met = posted.withColumnRenamed("simhash", "a").join(posted.withColumnRenamed("simhash", "b"), ["positions", "bytes"])
+    # Spark estimates the size of the lists from the fingerprints before they are posted, and would broadcast lists that
+    # fit no driver. A merge join shuffles both sides whatever the estimate.
+    met = posted.withColumnRenamed("simhash", "a").join(
+        posted.withColumnRenamed("simhash", "b").hint("merge"), ["positions", "bytes"])
     tallied = met.where("a < b").groupBy("a", "b").agg(F.count("*").alias("lists"))
     shared = F.create_map(*[F.lit(x) for s in range(posted_bytes, 8) for x in (comb(s, posted_bytes), s)])[F.col("lists").cast("int")]
     # The verification names the tally, so that it stays behind it.

@@ -81,6 +81,13 @@ def test_pairs_are_tallied_before_their_bits_are_compared(spark, capsys):
     assert plan.index("bit_count") < plan.index("HashAggregate") and "bit_count" not in plan[plan.index("HashAggregate"):]
 
 
+def test_posting_lists_are_never_broadcast(spark, capsys):
+    # So few fingerprints that Spark would broadcast them if it were free to choose.
+    simhash.near_pairs(spark.range(20).withColumnRenamed("id", "simhash"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "same text here"), (1, "same text here"), (2, "other words stand there"), (None, "no id")],
                                  "doc_id long, text string")
