@@ -255,6 +255,21 @@ def test_late_records_are_dropped_by_the_registered_hourly_run(spark, data_root)
     assert any(n < full[k] for k, n in got.items()) and any(n == full[k] for k, n in got.items())
 
 
+def test_a_replay_deals_each_batch_over_more_files_the_larger_the_topic(spark, tmp_path, monkeypatch):
+    from alarmscope.plans import streaming_runs
+
+    monkeypatch.setattr(streaming_runs, "REPLAY_FILE_BYTES", 500, raising=False)
+    spark.range(600).selectExpr(
+        "'metadata' as topic", "int(id % 3) as partition", "id as offset", "binary(null) as key", "string(id) as value",
+        "timestamp_seconds(id) as timestamp").coalesce(1).write.parquet(f"{tmp_path}/metadata_records.parquet")
+    batches = []
+    stream = streaming_runs.replay(spark, str(tmp_path), f"{tmp_path}/replay", batches=2)
+    (stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(r.offset for r in batch.select("offset").collect())))
+     .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert len(list((tmp_path / "replay").glob("part-*"))) >= 8
+    assert len(batches) == 2 and batches[0] + batches[1] == [*range(600)]
+
+
 def test_compaction_leaves_fewer_files_the_same_rows_and_room_for_appends(spark, data_root):
     tables = f"{data_root}/sf0.001"
     src = tempfile.mkdtemp(prefix="compact-src-")
