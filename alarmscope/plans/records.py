@@ -14,7 +14,7 @@ from alarmscope.operators.records import distinct_records, typed_alarms
 from alarmscope.plans.common import typed_rows
 from alarmscope.plans.landing import DEFAULT_LANDING_DIR
 from alarmscope.session import materialize, small_side, work_dir
-from alarmscope.sources.tables import read_table
+from alarmscope.sources.tables import read_table, table_bytes
 
 RECORDS = "metadata_records"
 TYPED_OUTPUT = ["partition", "offset", "parsed", "node", "alarm", "event_time", "utc_time", "hour24", "hour12"]
@@ -39,24 +39,29 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
     typed.write.mode("errorifexists").partitionBy("utc_day").parquet(path)
 
 
-# Tasks among which the records of one day are dealt.
+# Tasks among which the records of one day are dealt, at least.
 DAY_BUCKETS = 16
+# Bytes of the record table whose typed rows one task sorts and writes.
+TASK_BYTES = 32 << 20
 
 
 def day_ordered_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per position, hash-partitioned by day and a bucket of the position.
 
-    Each day then lies in at most ``DAY_BUCKETS`` tasks, so writing by day opens few
-    files, and a busy day is split by position. Copies of a position share both,
-    so the de-duplication needs no further shuffle.
+    Each day then lies in few tasks, so writing by day opens few files, and a busy
+    day is split by position. Copies of a position share both, so the
+    de-duplication needs no further shuffle. Tasks and buckets grow in number with the
+    table, not in size; up to one task a core, adaptive execution chooses their number.
     """
-    bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(DAY_BUCKETS)).cast("int")
+    tasks = -(-table_bytes(spark, tables_dir, RECORDS) // TASK_BYTES)
+    number = [tasks] if tasks > spark.sparkContext.defaultParallelism else []
+    bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(max(DAY_BUCKETS, tasks // 8))).cast("int")
     typed = typed_alarms(_records(spark, tables_dir), keep=["partition", "offset", "timestamp"],
                          extra_fields=(GROUP_FIELD,)).select(
         *TYPED_OUTPUT, "timestamp", incident_id(F.col(GROUP_FIELD)).alias("incident"),
         utc_day(F.col("utc_time")).alias("utc_day"),
     )
-    return typed.withColumn("_bucket", bucket).repartition("utc_day", "_bucket").distinct().drop("_bucket")
+    return typed.withColumn("_bucket", bucket).repartition(*number, "utc_day", "_bucket").distinct().drop("_bucket")
 
 
 def parse_alarms(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
