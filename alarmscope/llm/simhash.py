@@ -102,12 +102,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prints = materialize(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", words)
                          .select("doc_id", "simhash"))
     first = prints.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    linked = edge_components(near_pairs(prints, max_bits), "a", "b")
+    # These tables grow with the documents. Merge joins keep them out of the driver, through which a broadcast would pass.
+    linked = edge_components(near_pairs(prints, max_bits), "a", "b").hint("merge")
     rooted = first.join(linked, F.col("simhash") == F.col("vertex"), "left").select(
         "simhash", "first", F.coalesce("component", "simhash").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("simhash", "component_id")
-    return prints.join(groups, "simhash").select(
+    groups = rooted.join(lowest.hint("merge"), "root").select("simhash", "component_id")
+    return prints.join(groups.hint("merge"), "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -5,7 +5,8 @@ every vertex links its larger neighbours, then its smaller ones, to the
 smallest vertex it sees. The edges shrink towards one star per component,
 centred on the smallest vertex, also for long chains. A vertex with very many
 neighbours costs one partial ``min`` row per task, and its edges are joined
-with a minimum per vertex, which adaptive execution can split. Edges are
+with a minimum per vertex, which adaptive execution can split. These are merge
+joins, so that no table of vertices passes through the driver. Edges are
 checkpointed each round, so lineage stays short and a lost executor redoes
 only the current round.
 """
@@ -23,13 +24,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
         edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+    return both.join(smallest.hint("merge"), "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("m"))
-    others = edges.join(smallest, "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+    others = edges.join(smallest.hint("merge"), "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
     return others.unionAll(smallest.select("high", F.col("m").alias("low"))).distinct()
 
 

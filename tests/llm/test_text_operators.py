@@ -88,6 +88,15 @@ def test_posting_lists_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_table_of_documents_is_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "same text here"), (2, "same text here"), (3, "other words stand there")], "doc_id long, text string")
+    groups = simhash.near_duplicates(docs)
+    groups.collect()
+    groups.explain()  # the plan as it ran: Spark may choose a broadcast as late as that
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "same text here"), (1, "same text here"), (2, "other words stand there"), (None, "no id")],
                                  "doc_id long, text string")

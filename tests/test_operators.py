@@ -92,3 +92,13 @@ def test_components_of_a_long_chain_in_random_order_settle_in_few_rounds(spark,
     found = {r.vertex: r.component for r in graph.edge_components(edges, "a", "b").collect()}
     assert found == {n: 0 for n in nodes} | {20_000: 20_000, 20_001: 20_000}
     assert len(rounds) <= 20
+
+
+def test_component_steps_broadcast_no_vertices(spark, capsys):
+    from alarmscope.operators import graph
+
+    edges = spark.range(1, 20).selectExpr("id AS high", "id - 1 AS low")
+    for step in (graph._large_star, graph._small_star):
+        step(edges).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
