@@ -255,6 +255,24 @@ def test_late_records_are_dropped_by_the_registered_hourly_run(spark, data_root)
     assert any(n < full[k] for k, n in got.items()) and any(n == full[k] for k, n in got.items())
 
 
+def test_watermarked_state_has_as_many_partitions_as_a_batch_has_files(spark, tmp_path, monkeypatch):
+    from alarmscope.plans import streaming_runs
+
+    # Payloads made up for the test: an alarm every ten minutes.
+    spark.range(600).selectExpr(
+        "'metadata' as topic", "int(id % 3) as partition", "id as offset", "binary(null) as key",
+        """concat('{"affectedNode":"N1","vnocAlarmID":"ERA015","alarmEventTime":"',
+           date_format(timestamp_seconds(1735689600 + 600 * id), "yyyy-MM-dd'T'HH:mm:ss'Z'"), '"}') as value""",
+        "timestamp_seconds(1735689600 + 600 * id) as timestamp").coalesce(1).write.parquet(f"{tmp_path}/metadata_records.parquet")
+    monkeypatch.setattr(streaming_runs, "work_dir", lambda *_: f"{tmp_path}/run")
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    got = streaming_runs.watermarked_hourly_counts(spark, str(tmp_path)).collect()
+    assert len(got) > 80 and {r.cnt for r in got} == {6}
+    for operator in (0, 1):
+        assert len([p for p in (tmp_path / f"run/checkpoint/state/{operator}").iterdir() if p.name.isdigit()]) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
 def test_a_replay_deals_each_batch_over_more_files_the_larger_the_topic(spark, tmp_path, monkeypatch):
     from alarmscope.plans import streaming_runs
 
